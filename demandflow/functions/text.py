@@ -11,8 +11,9 @@ MISSING_TEXTS = ["", "nan", "none"]
 # Leading and trailing white space of any kind (spaces, tabs, line breaks).
 _EDGE_SPACE = r"^\s+|\s+$"
 
-# A postal prefix is valid when it is an integer numeral, optionally followed by ".0".
-_ZIP_NUMERAL = r"^[0-9]+(\.0)?$"
+# A postal prefix is valid when it is an integer numeral, optionally followed by ".0";
+# the group captures its digits without leading zeros (at least one digit).
+_ZIP_DIGITS = r"^\s*0*([0-9]+?)(\.0)?\s*$"
 
 
 def _col(c: str | Column) -> Column:
@@ -34,14 +35,13 @@ def clean_zip(c: str | Column, width: int = 5) -> Column:
     """Postal prefix read as an integer and left-padded to ``width`` digits.
 
     Longer values are kept whole (unlike ``lpad``, which would truncate);
-    anything that is not an integer numeral becomes null.
+    anything that is not an integer numeral (optionally ``.0``, with white
+    space around it) becomes null. One anchored regular expression strips the
+    leading zeros and keeps at least one digit.
     """
-    v = strip_space(c)
-    digits = F.regexp_extract(v, r"^([0-9]+)", 1)
-    number = F.regexp_replace(digits, "^0+", "")
-    number = F.when(number == "", F.lit("0")).otherwise(number)
+    number = F.regexp_extract(_col(c), _ZIP_DIGITS, 1)
     padded = F.when(F.length(number) < width, F.lpad(number, width, "0")).otherwise(number)
-    return F.when(v.rlike(_ZIP_NUMERAL), padded).otherwise(F.lit(None).cast("string"))
+    return F.when(number != "", padded).otherwise(F.lit(None).cast("string"))
 
 
 def region_of_zip(c: str | Column, digits: int = 2) -> Column:
