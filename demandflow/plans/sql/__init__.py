@@ -1,22 +1,21 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs compute, used by the tests."""
+"""Reference SQL (DuckDB dialect) stating what some jobs compute, used by the tests.
+
+A file may use another file's query as a sub-query by writing its name
+between double underscores, e.g. ``__weekly_route_panel__``.
+"""
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
+_REF = re.compile(r"__([a-z][a-z0-9_]*)__")
 
-def load(name: str) -> str:
-    """Text of ``<name>.sql`` in this folder, with shared sub-queries spliced in.
 
-    ``__WEEKLY_ROUTE_PANEL__`` and ``__MODEL_SPLITS__`` stand for the queries of
-    those files, so later steps can be stated on top of them.
-    """
+def load(name: str) -> str:
+    """Text of ``<name>.sql`` in this folder, with referenced queries spliced in."""
     text = resources.files(__name__).joinpath(f"{name}.sql").read_text()
-    if "__WEEKLY_ROUTE_PANEL__" in text:
-        text = text.replace("__WEEKLY_ROUTE_PANEL__", _strip_comments(load("weekly_route_panel")))
-    if "__MODEL_SPLITS__" in text:
-        text = text.replace("__MODEL_SPLITS__", _strip_comments(load("model_splits")))
-    return text
+    return _REF.sub(lambda m: "\n" + _strip_comments(load(m.group(1))) + "\n", text)
 
 
 def _strip_comments(sql: str) -> str:

@@ -1,6 +1,6 @@
 -- Dense weekly route panel of the routes passing the sparsity filter, split by date.
 WITH panel AS (
-  SELECT * FROM (__WEEKLY_ROUTE_PANEL__)
+  SELECT * FROM (__weekly_route_panel__)
 ),
 g AS (SELECT max(ds) AS g FROM panel),
 activity AS (
