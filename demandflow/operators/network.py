@@ -298,6 +298,9 @@ def compare_plans(plans: DataFrame, baseline: DataFrame) -> DataFrame:
     p = plans.filter(F.col("status") == "Optimal").select(
         "month_idx", F.col("opened_hubs").alias("plan_hubs"), F.col("total_cost").alias("plan_cost"))
     b = baseline.select("month_idx", F.col("hubs").alias("baseline_hubs"), F.col("total_cost").alias("baseline_cost"))
-    gap = F.when(F.col("baseline_cost") != 0, 100.0 * (F.col("plan_cost") - F.col("baseline_cost")) / F.col("baseline_cost"))
+    diff = F.col("plan_cost") - F.col("baseline_cost")
+    # The capacity-limited optimum can never be cheaper; differences within float noise are zero.
+    diff = F.when(F.abs(diff) <= 1e-9 * F.greatest(F.lit(1.0), F.abs("baseline_cost")), F.lit(0.0)).otherwise(diff)
+    gap = F.when(F.col("baseline_cost") != 0, 100.0 * diff / F.col("baseline_cost"))
     return p.join(b, "month_idx").select(F.col("month_idx").cast("int"), "plan_hubs", "baseline_hubs", "plan_cost",
                                          "baseline_cost", gap.alias("gap_pct"))
