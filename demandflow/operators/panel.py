@@ -51,7 +51,7 @@ def filter_orders(orders: DataFrame, statuses: list[str] | None = None, before:
         & F.col("ts").isNotNull()
         & (F.col("ts") < _ts(before))
     )
-    return o.dropDuplicates().select("order_id", "customer_id", week_start("ts").alias("ds"))
+    return o.repartition("customer_id").dropDuplicates().select("order_id", "customer_id", week_start("ts").alias("ds"))
 
 
 def product_volume_cm3(products: DataFrame) -> Column:
@@ -99,14 +99,21 @@ def order_line_facts(
     Columns: ``order_id, product_id, origin, destination, ds, volume_cm3, filled``.
     Destination is the buyer's region, origin the seller's; lines whose product
     is missing from the catalogue or has no usable volume take the median.
+
+    Partitioning: kept orders are deduplicated on a ``customer_id`` hash
+    partitioning that their join to buyer regions reuses; lines are
+    deduplicated on an ``order_id`` partitioning that their join to orders
+    reuses. The catalogue (product ids are unique) and seller table are fixed
+    in size, so adaptive execution broadcasts them; the catalogue median is
+    one broadcast row.
     """
     kept = filter_orders(orders, statuses, before)
     buyers = entity_regions(shoppers, "customer_id", "customer_zip_code_prefix").withColumnRenamed(
         "region_id", "destination")
     sellers = entity_regions(merchants, "seller_id", "seller_zip_code_prefix").withColumnRenamed(
         "region_id", "origin")
-    med = volume_median(products.dropDuplicates(), approximate=approximate_median)
-    vols = product_volumes(products, med)
+    med = volume_median(products, approximate=approximate_median)
+    vols = products.select(clean_id("product_id").alias("product_id"), product_volume_cm3(products).alias("__v"))
 
     ln = lines.withColumns({c: clean_id(c) for c in ("order_id", "product_id", "seller_id")})
     ln = ln.filter(F.col("order_id").isNotNull()).repartition("order_id").dropDuplicates()
@@ -119,10 +126,11 @@ def order_line_facts(
         .join(vols, "product_id", "left")
         .crossJoin(F.broadcast(med.select("median_cm3")))
     )
+    usable = F.coalesce(F.col("__v") > 0, F.lit(False))
     return facts.select(
         "order_id", "product_id", "origin", "destination", "ds",
-        F.coalesce(F.col("volume_cm3"), F.col("median_cm3")).alias("volume_cm3"),
-        F.coalesce(F.col("filled"), F.lit(True)).alias("filled"),
+        F.when(usable, F.col("__v")).otherwise(F.col("median_cm3")).alias("volume_cm3"),
+        (~usable).alias("filled"),
     )
 
 

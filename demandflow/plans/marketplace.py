@@ -36,7 +36,7 @@ def panel_summary_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Panel rows, routes, total m3, lines that took the fallback volume and the fallback in cm3."""
     t = MarketplaceTables(spark, root)
     facts = materialize(line_facts(spark, root))
-    med = P.volume_median(t.products.dropDuplicates())
+    med = P.volume_median(t.products)
     return P.panel_summary(P.weekly_panel(facts), facts, med)
 
 
@@ -47,7 +47,7 @@ def run_weekly_route_panel(spark: SparkSession, root: str, out_dir: str) -> Data
     panel = P.weekly_panel(facts)
     write_table(panel, os.path.join(out_dir, "weekly_panel"), order_by=["unique_id", "ds"])
     written = spark.read.parquet(os.path.join(out_dir, "weekly_panel"))
-    med = P.volume_median(t.products.dropDuplicates())
+    med = P.volume_median(t.products)
     write_table(P.panel_summary(written, facts, med).coalesce(1), os.path.join(out_dir, "panel_summary"), fmt="csv")
     return written
 

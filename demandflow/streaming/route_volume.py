@@ -35,7 +35,7 @@ def _static_side(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame,
         "region_id", "destination")
     orders = kept.join(buyers, "customer_id").select("order_id", "ds", "destination")
     sellers = entity_regions(t.merchants, "seller_id", "seller_zip_code_prefix").withColumnRenamed("region_id", "origin")
-    med = P.volume_median(t.products.dropDuplicates())
+    med = P.volume_median(t.products)
     vols = P.product_volumes(t.products, med).select("product_id", "volume_cm3")
     return orders, sellers, vols, med.select("median_cm3")
 
