@@ -129,6 +129,20 @@ def set_bounds(sets: DataFrame, months: DataFrame, fixed_cost: float = FIXED_OPE
         "bound", F.col("n_hubs") * fixed_cost + F.col("transport_lb"))
 
 
+def top_k_per_group(df: DataFrame, group: list[str], order: list, k: int, buckets: int = 64) -> DataFrame:
+    """The ``k`` first rows per group by ``order``, in two bounded stages.
+
+    Rows are first ranked within (group, hash bucket), keeping ``k`` per bucket,
+    then the at most ``k * buckets`` survivors per group are ranked again, so no
+    task sorts a whole group.
+    """
+    b = F.abs(F.hash(*[F.col(c) for c in df.columns])) % buckets
+    w1 = Window.partitionBy(*group, "__bucket").orderBy(*order)
+    stage1 = df.withColumn("__bucket", b).withColumn("__r", F.row_number().over(w1)).filter(F.col("__r") <= k)
+    w2 = Window.partitionBy(*group).orderBy(*order)
+    return stage1.withColumn("__r", F.row_number().over(w2)).filter(F.col("__r") <= k).drop("__bucket", "__r")
+
+
 def plan_order_key(total: str = "total_cost"):
     """Ordering for plans: cost (to 1e-6), then fewer hubs, then the smaller ascending hub list."""
     return F.struct(F.round(F.col(total), 6).alias("c"), F.col("n_hubs").alias("n"), F.col("hubs").alias("h"))
@@ -208,9 +222,12 @@ def _with_matrices(sets_bounds: DataFrame, fvec: DataFrame) -> DataFrame:
 
 
 def locate_facilities(demand: DataFrame, costs: DataFrame, capacity: DataFrame, k: int = MAX_HUBS,
-                      fixed_cost: float = FIXED_OPEN_COST, tolerance: float = 1e-9):
+                      fixed_cost: float = FIXED_OPEN_COST, tolerance: float = 1e-9, first_priced: int = 8):
     """Cheapest set of at most ``k`` capacity-limited hubs per month, with optimal flows.
 
+    ``first_priced`` sets per month with the smallest ``w = 0`` bounds are
+    priced first to get the upper bound that prunes the rest.
+
     Returns ``(plans, flows, history)``:
 
     * ``plans``: ``month_idx, status, opened_hubs, n_hubs, transport_cost,
@@ -228,12 +245,12 @@ def locate_facilities(demand: DataFrame, costs: DataFrame, capacity: DataFrame,
         "month_idx", "hubs", "n_hubs", "bound", "dvec", "capacity", F.lit(float(fixed_cost)).alias("fixed"))
     bounds = bounds.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else bounds.cache()
 
-    # Round 1: price the best-bounded set of each month for an upper bound.
-    first = bounds.groupBy("month_idx").agg(F.min_by(F.struct(*bounds.columns), F.struct("bound", "n_hubs", "hubs")).alias("s")).select("s.*")
+    # Round 1: price the best-bounded sets of each month for an upper bound.
+    first = top_k_per_group(bounds, ["month_idx"], [F.col("bound"), F.col("n_hubs"), F.col("hubs")], first_priced)
     priced1 = _with_matrices(first, fvec).withColumn("budget", F.lit(None).cast("double")).mapInPandas(
         _price_sets(False, True), _PRICE_SCHEMA)
     priced1 = priced1.withColumn("total_cost", F.col("transport_cost") + F.col("n_hubs") * fixed_cost)
-    ub = priced1.select("month_idx", F.col("total_cost").alias("ub"))
+    ub = priced1.groupBy("month_idx").agg(F.min("total_cost").alias("ub"))
     lb1 = bounds.groupBy("month_idx").agg(F.min("bound").alias("lower_bound"), F.count(F.lit(1)).alias("open_sets"))
     hist1 = lb1.join(ub, "month_idx").select("month_idx", F.lit(1).alias("round"), "lower_bound",
                                              F.col("ub").alias("upper_bound"), "open_sets")
