@@ -130,18 +130,27 @@ def normalize_table(df: DataFrame, table: str) -> DataFrame:
     return drop_exact_duplicates(clean_table_rows(df, table))
 
 
-def quality_report(table: str, rows_in: DataFrame | int, cleaned: DataFrame, top: int = 8) -> DataFrame:
-    """One report row: rows in, rows out, duplicates removed and the ``top`` largest null shares.
+def distinct_with_counts(df: DataFrame) -> DataFrame:
+    """Whole-row distinct with each row's multiplicity in ``__rows`` (one shuffle, map-side combined)."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__rows"))
 
-    ``top_missing`` maps column name to its null percentage (0-100) over the
-    cleaned rows, keeping non-zero shares only, largest first and ties by name.
-    All counts come from one aggregate over ``cleaned`` plus one over the input.
+
+def quality_report_from_groups(table: str, groups: DataFrame, top: int = 8) -> DataFrame:
+    """The report of ``quality_report`` from ``distinct_with_counts`` output, in one aggregation.
+
+    ``rows_in`` is the summed multiplicity and ``rows_out`` the number of
+    distinct rows, so the raw table is read once.
     """
-    cols = cleaned.columns
-    agg = cleaned.agg(
+    cols = [c for c in groups.columns if c != "__rows"]
+    agg = groups.agg(
+        F.sum("__rows").alias("rows_in"),
         F.count(F.lit(1)).alias("rows_out"),
         *[F.count_if(F.col(c).isNull()).alias(f"__null_{i}") for i, c in enumerate(cols)],
     )
+    return _report_row(table, agg, cols, top)
+
+
+def _top_missing(cols: list[str], top: int):
     shares = F.array(*[
         F.struct(
             (F.lit(100.0) * F.col(f"__null_{i}") / F.col("rows_out")).alias("pct"), F.lit(c).alias("column")
@@ -156,21 +165,34 @@ def quality_report(table: str, rows_in: DataFrame | int, cleaned: DataFrame, top
         ),
         1, top,
     )
-    top_missing = F.map_from_arrays(
-        F.transform(ranked, lambda s: s["column"]), F.transform(ranked, lambda s: s["pct"])
+    return F.map_from_arrays(F.transform(ranked, lambda s: s["column"]), F.transform(ranked, lambda s: s["pct"]))
+
+
+def _report_row(table: str, agg: DataFrame, cols: list[str], top: int) -> DataFrame:
+    return agg.select(
+        F.lit(table).alias("table_name"),
+        F.col("rows_in").cast("bigint").alias("rows_in"),
+        F.col("rows_out").cast("bigint").alias("rows_out"),
+        (F.col("rows_in") - F.col("rows_out")).cast("bigint").alias("duplicates_removed"),
+        F.when(F.col("rows_out") > 0, _top_missing(cols, top))
+        .otherwise(F.create_map().cast("map<string,double>")).alias("top_missing"),
+    )
+
+
+def quality_report(table: str, rows_in: DataFrame | int, cleaned: DataFrame, top: int = 8) -> DataFrame:
+    """One report row: rows in, rows out, duplicates removed and the ``top`` largest null shares.
+
+    ``top_missing`` maps column name to its null percentage (0-100) over the
+    cleaned rows, keeping non-zero shares only, largest first and ties by name.
+    All counts come from one aggregate over ``cleaned`` plus one over the input.
+    """
+    cols = cleaned.columns
+    agg = cleaned.agg(
+        F.count(F.lit(1)).alias("rows_out"),
+        *[F.count_if(F.col(c).isNull()).alias(f"__null_{i}") for i, c in enumerate(cols)],
     )
     if isinstance(rows_in, DataFrame):
         n_in = rows_in.agg(F.count(F.lit(1)).alias("rows_in"))
     else:
         n_in = cleaned.sparkSession.range(1).select(F.lit(int(rows_in)).cast("bigint").alias("rows_in"))
-    return (
-        n_in.crossJoin(agg)
-        .select(
-            F.lit(table).alias("table_name"),
-            F.col("rows_in").cast("bigint").alias("rows_in"),
-            F.col("rows_out").cast("bigint").alias("rows_out"),
-            (F.col("rows_in") - F.col("rows_out")).cast("bigint").alias("duplicates_removed"),
-            F.when(F.col("rows_out") > 0, top_missing)
-            .otherwise(F.create_map().cast("map<string,double>")).alias("top_missing"),
-        )
-    )
+    return _report_row(table, n_in.crossJoin(agg), cols, top)

@@ -165,12 +165,17 @@ def route_distances(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cleaning_report(spark: SparkSession, root: str, tables: list[str] | None = None) -> DataFrame:
-    """Per raw table: rows in, rows out, duplicates removed and top null shares after cleaning."""
+    """Per raw table: rows in, rows out, duplicates removed and top null shares after cleaning.
+
+    Each table is read once: its cleaned rows are grouped by all columns with
+    their multiplicity, which gives both row counts and the null shares.
+    """
     found = _existing_tables(root, tables)
     reports = []
     for name in found:
         raw = read_table(spark, root, name)
-        reports.append(C.quality_report(name, raw, C.normalize_table(raw, name)))
+        groups = C.distinct_with_counts(C.clean_table_rows(raw, name))
+        reports.append(C.quality_report_from_groups(name, groups))
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
