@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandflow.functions.text import clean_city, clean_id, clean_state, clean_zip
+from demandflow.functions.text import clean_city, clean_id, clean_state, clean_zip, strip_space
 from demandflow.functions.time import parse_timestamp_text
 
 # Numeric columns of the product catalogue whose gaps take the column median.
@@ -35,8 +35,12 @@ def _replace(df: DataFrame, exprs: dict) -> DataFrame:
 
 
 def normalize_ids(df: DataFrame) -> DataFrame:
-    """Columns ending in ``_id``: trimmed and lower-cased; '', 'nan' and 'none' become null."""
-    return _replace(df, {c: clean_id(c) for c in df.columns if c.endswith("_id")})
+    """Text columns ending in ``_id``: trimmed and lower-cased; '', 'nan' and 'none' become null.
+
+    Numeric columns with such names (``order_item_id``) keep their type.
+    """
+    text = {f.name for f in df.schema.fields if f.dataType.simpleString() == "string"}
+    return _replace(df, {c: clean_id(c) for c in df.columns if c.endswith("_id") and c in text})
 
 
 def normalize_zip(df: DataFrame, width: int = 5) -> DataFrame:
@@ -84,7 +88,7 @@ def fill_category(df: DataFrame, col: str = "product_category_name", default: st
     """Trim and lower-case the category; null becomes ``default``."""
     if col not in df.columns:
         return df
-    return df.withColumn(col, F.coalesce(F.lower(F.trim(F.col(col))), F.lit(default)))
+    return df.withColumn(col, F.coalesce(F.lower(strip_space(col)), F.lit(default)))
 
 
 def impute_median(df: DataFrame, cols: list[str], approximate: bool = False, accuracy: int = 10000) -> DataFrame:
