@@ -62,13 +62,10 @@ def region_centroids(geo: DataFrame) -> DataFrame:
 
 def entity_regions(df: DataFrame, id_col: str, zip_col: str) -> DataFrame:
     """Distinct ``(id, region_id)`` pairs with cleaned ids; rows without a region are dropped.
-
-    Hash-partitioned by the id, which both the deduplication and a later join on the id reuse.
     """
     return (
         df.select(clean_id(id_col).alias(id_col), region_of_zip(zip_col).alias("region_id"))
         .filter(F.col("region_id").isNotNull())
-        .repartition(id_col)
         .distinct()
     )
 

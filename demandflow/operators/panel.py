@@ -1,10 +1,10 @@
 """Weekly demand panels per origin-destination route.
 
 The heavy step is ``order_line_facts``: it joins the line table (the largest
-input) to kept orders, buyer and seller regions and product volumes. Lines are
-hash-partitioned once by ``order_id``; the whole-row deduplication and the join
-to orders both reuse that partitioning. Regions (at most 100 rows) are
-broadcast. Everything after ``weekly_panel`` works on at most
+input) to kept orders, buyer and seller regions and product volumes. Exact
+repeats are dropped by whole-row hashing; joins are left to the planner and
+adaptive execution (broadcast of the fixed-size tables, skew splitting of hot
+keys). Everything after ``weekly_panel`` works on at most
 ``regions^2 x weeks`` rows, whatever the size of the line table.
 """
 
@@ -51,7 +51,7 @@ def filter_orders(orders: DataFrame, statuses: list[str] | None = None, before:
         & F.col("ts").isNotNull()
         & (F.col("ts") < _ts(before))
     )
-    return o.repartition("customer_id").dropDuplicates().select("order_id", "customer_id", week_start("ts").alias("ds"))
+    return o.dropDuplicates().select("order_id", "customer_id", week_start("ts").alias("ds"))
 
 
 def product_volume_cm3(products: DataFrame) -> Column:
@@ -100,12 +100,13 @@ def order_line_facts(
     Destination is the buyer's region, origin the seller's; lines whose product
     is missing from the catalogue or has no usable volume take the median.
 
-    Partitioning: kept orders are deduplicated on a ``customer_id`` hash
-    partitioning that their join to buyer regions reuses; lines are
-    deduplicated on an ``order_id`` partitioning that their join to orders
-    reuses. The catalogue (product ids are unique) and seller table are fixed
-    in size, so adaptive execution broadcasts them; the catalogue median is
-    one broadcast row.
+    Partitioning: whole-row deduplication hashes all columns (copies are
+    combined map-side, and no single key decides where rows go); the joins on
+    ``order_id`` and ``customer_id`` get their shuffles from the planner, so
+    adaptive execution can split a hot key across tasks. The catalogue
+    (product ids are unique) and seller table are fixed in size and are
+    broadcast under the planner's size threshold; the catalogue median is one
+    broadcast row.
     """
     kept = filter_orders(orders, statuses, before)
     buyers = entity_regions(shoppers, "customer_id", "customer_zip_code_prefix").withColumnRenamed(
@@ -116,7 +117,7 @@ def order_line_facts(
     vols = products.select(clean_id("product_id").alias("product_id"), product_volume_cm3(products).alias("__v"))
 
     ln = lines.withColumns({c: clean_id(c) for c in ("order_id", "product_id", "seller_id")})
-    ln = ln.filter(F.col("order_id").isNotNull()).repartition("order_id").dropDuplicates()
+    ln = ln.filter(F.col("order_id").isNotNull()).dropDuplicates()
 
     kept_orders = kept.join(buyers, "customer_id", "inner").select("order_id", "ds", "destination")
     facts = (
