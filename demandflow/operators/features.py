@@ -28,17 +28,21 @@ def cyclic_encoding(values: dict[str, Column], components=None) -> Column:
     return F.array(*parts)
 
 
-def cyclic_time_features(panel: DataFrame, keys: list[str] | None = None, horizon_years: int = 10) -> DataFrame:
+def cyclic_time_features(panel: DataFrame, keys: list[str] | None = None, horizon_years: int = 10,
+                         sub_day: bool = False) -> DataFrame:
     """Adds ``enc``: 36 sine and cosine values of year distance, month, day of month and weekday.
 
     The year value is ``clamp(Y - year(ds), 0, 10)`` with ``Y`` the year of the
-    series' latest date.
+    series' latest date. With ``sub_day`` minute (60, 4) and hour (24, 6)
+    come first, giving 56 values.
     """
     keys = keys or ["unique_id"]
     last_year = F.year(F.max("ds").over(Window.partitionBy(*keys)))
     year_v = F.least(F.lit(horizon_years), F.greatest(F.lit(0), last_year - F.year("ds")))
-    vals = {"year": year_v, "month": F.month("ds"), "day": F.dayofmonth("ds"), "weekday": F.weekday("ds") + 1}
-    return panel.withColumn("enc", cyclic_encoding(vals))
+    vals = {"year": year_v, "month": F.month("ds"), "day": F.dayofmonth("ds"), "weekday": F.weekday("ds") + 1,
+            "minute": F.minute("ds"), "hour": F.hour("ds")}
+    comps = (SUB_DAY_COMPONENTS + CYCLIC_COMPONENTS) if sub_day else CYCLIC_COMPONENTS
+    return panel.withColumn("enc", cyclic_encoding(vals, comps))
 
 
 def position_features(panel: DataFrame, dim: int = 36, base: float = 10000.0, keys: list[str] | None = None,

@@ -238,6 +238,44 @@ def forecast_with(history: DataFrame, targets: DataFrame, predictor: Predictor,
     return h.groupBy(*keys).cogroup(t.groupBy(*keys)).applyInPandas(run, schema)
 
 
+def forecast_recursive(history: DataFrame, targets: DataFrame, predictor: Predictor, keys: list[str] | None = None,
+                       eps: float = 1e-3, floor: float | None = 0.0) -> DataFrame:
+    """A caller's one-step model applied step by step, each prediction appended in original units.
+
+    Per series and step: rescale the whole (growing) history by its min and
+    max, ask ``predictor`` for one step, map it back and append it unclipped.
+    Runs in the same co-grouped task per series as ``forecast_with``.
+    """
+    keys = keys or ["unique_id"]
+    key_types = ", ".join(f"{k} {dict(targets.dtypes)[k]}" for k in keys)
+    schema = f"{key_types}, ds {dict(targets.dtypes)['ds']}, step int, yhat double"
+
+    def run(h: pd.DataFrame, t: pd.DataFrame) -> pd.DataFrame:
+        if h.empty or t.empty:
+            return pd.DataFrame(columns=keys + ["ds", "step", "yhat"])
+        h, t = h.sort_values("ds"), t.sort_values("ds")
+        vals = [float(v) for v in h["y"] if v == v]
+        if not vals:
+            return pd.DataFrame(columns=keys + ["ds", "step", "yhat"])
+        hist_cal = _calendar(h["ds"])
+        out = []
+        for i in range(len(t)):
+            lo, hi = min(vals) - eps, max(vals) + eps
+            z = (np.asarray(vals) - lo) / (hi - lo)
+            p = float(np.asarray(predictor(z, hist_cal, _calendar(t["ds"].iloc[i:i + 1])), dtype=float)[0])
+            v = lo + (hi - lo) * p
+            vals.append(v)
+            out.append(v if floor is None else max(v, floor))
+        res = t[keys + ["ds"]].copy()
+        res["step"] = np.arange(1, len(t) + 1, dtype="int32")
+        res["yhat"] = out
+        return res
+
+    hs = history.select(*[F.col(c).alias(c) for c in keys + ["ds", "y"]])
+    ts = targets.select(*[F.col(c).alias(c) for c in keys + ["ds"]])
+    return hs.groupBy(*keys).cogroup(ts.groupBy(*keys)).applyInPandas(run, schema)
+
+
 def _calendar(ds: pd.Series) -> pd.DataFrame:
     d = pd.to_datetime(ds)
     return pd.DataFrame({

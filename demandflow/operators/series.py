@@ -56,14 +56,32 @@ def unpack_series(packs: DataFrame, first_pos: Column | None = None, values: Col
                      time_at(F.col("start"), F.col("freq"), pos).alias("ds"), "y")
 
 
-def tail_values(packs: DataFrame, n: int) -> DataFrame:
-    """The last ``n`` positions of every series (a shorter series whole), nulls counted as positions."""
+def tail_values(packs: DataFrame, n: int, pad: bool = False, pad_to: int | None = None) -> DataFrame:
+    """The last ``n`` positions of every series (a shorter series whole), nulls counted as positions.
+
+    With ``pad`` a shorter series is left-filled with zeros at negative
+    positions (null timestamps) up to ``min(pad_to, n)`` values, where
+    ``pad_to`` defaults to the longest series length.
+    """
     size = F.size("target")
     first = F.greatest(size - n, F.lit(0))
-    return unpack_series(packs, first, F.slice("target", first + 1, F.least(size, F.lit(n))))
-
-
-def holdout_windows(packs: DataFrame, horizon: int = 24, context: int = 512, eval_steps: int | None = None) -> DataFrame:
+    out = unpack_series(packs, first, F.slice("target", first + 1, F.least(size, F.lit(n))))
+    if not pad:
+        return out
+    longest = packs.agg(F.max(F.size("target")).alias("__longest")) if pad_to is None else \
+        packs.sparkSession.range(1).select(F.lit(pad_to).alias("__longest"))
+    want = F.least(F.col("__longest"), F.lit(n))
+    fill = packs.crossJoin(F.broadcast(longest)).select(
+        "series_id", "dataset", "item_id",
+        F.explode(F.sequence(F.lit(1), F.greatest(want - size, F.lit(0)))).alias("__k"),
+    ).filter(F.col("__k") > 0)
+    pads = fill.select("series_id", "dataset", "item_id", (-F.col("__k")).cast("int").alias("pos"),
+                       F.lit(None).cast("timestamp_ntz").alias("ds"), F.lit(0.0).alias("y"))
+    return out.unionByName(pads)
+
+
+def holdout_windows(packs: DataFrame, horizon: int = 24, context: int = 512, eval_steps: int | None = None,
+                    require_full: bool = False) -> DataFrame:
     """Targets (last ``horizon`` values) and up to ``context`` history values before them.
 
     ``step`` = 1-based position minus ``n - horizon``: 1..horizon on targets, 0 for
@@ -142,6 +160,11 @@ def array_errors(actual: Column, forecast: Column) -> dict[str, Column]:
     return {"mae": s_abs / n, "rmse": F.sqrt(s_sq / n), "smape": s_sm / n}
 
 
+def clamp(c: Column, limit: float | None) -> Column:
+    """Symmetric clamp to ``[-limit, limit]`` (no-op without a limit)."""
+    return c if limit is None else F.least(F.lit(float(limit)), F.greatest(F.lit(-float(limit)), c))
+
+
 def robust_stats(hist: Column, eps: float = 1e-3) -> dict[str, Column]:
     """Lower-middle median and ``q3 - q1 + eps`` (interpolated quartiles) over non-null history values."""
     vals = F.array_sort(F.filter(hist, lambda x: x.isNotNull()))

@@ -138,15 +138,19 @@ def resumed_sweep(spark: SparkSession, root: str, stored: DataFrame | None = Non
 
 
 def robust_scaled_windows(spark: SparkSession, root: str, horizon: int = 24, context: int = 512,
-                          eps: float = 1e-3) -> DataFrame:
-    """Holdout window rows scaled by the lower-middle median and IQR of the series' history."""
+                          eps: float = 1e-3, clamp: float | None = None) -> DataFrame:
+    """Holdout window rows scaled by the lower-middle median and IQR of the series' history.
+
+    Missing values scale to 0; ``clamp`` optionally bounds scaled values symmetrically.
+    """
     p = packs(spark, root).filter(F.size("target") > horizon)
     p = S.window_arrays(p, horizon, context)
     st = S.robust_stats(F.col("hist"), eps)
     stats = p.select("series_id", *[v.alias(k) for k, v in st.items()]).filter(F.col("n_valid") > 0)
     win = S.holdout_windows(p.drop("hist", "tgt"), horizon, context)
     j = win.join(stats, "series_id")
-    y_scaled = F.when(F.col("y").isNull(), F.lit(0.0)).otherwise((F.col("y") - F.col("center")) / F.col("scale"))
+    y_scaled = F.when(F.col("y").isNull(), F.lit(0.0)).otherwise(
+        S.clamp((F.col("y") - F.col("center")) / F.col("scale"), clamp))
     return j.select("series_id", "step", "y", y_scaled.alias("y_scaled"), "center", "scale")
 
 

@@ -89,3 +89,19 @@ def test_mix_sources_batches(spark):
         assert sum(r.source == "a" for r in got) == 44 and sum(r.source == "b" for r in got) == 10
         assert len({r.series_key for r in got}) == len(got)
         assert sorted(r.slot for r in got) == list(range(1, len(got) + 1))
+
+
+def test_cyclic_sub_day_has_56_values(spark):
+    r = X.cyclic_time_features(weekly(spark, [1, 2]), sub_day=True).first()
+    assert len(r.enc) == 56
+
+
+def test_tail_padding(spark):
+    import datetime as _dt
+    packs = spark.createDataFrame(
+        [(1, "d", "a", _dt.datetime(2020, 1, 1), "D", [1.0, 2.0, 3.0]), (2, "d", "b", _dt.datetime(2020, 1, 1), "D", [1.0])],
+        "series_id bigint, dataset string, item_id string, start timestamp_ntz, freq string, target array<double>")
+    rows = S.tail_values(packs, 5, pad=True).collect()
+    short = sorted((r.pos, r.y, r.ds) for r in rows if r.series_id == 2)
+    assert [p for p, _, _ in short] == [-2, -1, 0] and short[0][1] == 0.0 and short[0][2] is None
+    assert S.holdout_windows(packs, 1, 2, require_full=True).select("series_id").distinct().count() == 1

@@ -114,3 +114,18 @@ def test_sample_quantiles_interpolate(spark):
     rows = [("a", dt.date(2018, 1, 1), 1, float(v)) for v in range(20)]
     s = spark.createDataFrame(rows, "unique_id string, ds date, step int, value double")
     assert FC.sample_quantiles(s, 0.5).first().yhat == float(np.quantile(np.arange(20.0), 0.5))
+
+
+def test_recursive_with_caller_model_matches_linear_recursion(spark):
+    w = [0.1, -0.2, 0.05, 0.3, 0.0, 0.1, 0.2, 0.4]
+    vals = [3.0, 1.0, 4.0, 1.0, 5.0, 9.0, 2.0, 6.0, 5.0, 3.0]
+    h = weekly(spark, vals)
+    t = targets(spark, "a", 4, dt.date(2018, 3, 5)).drop("step")
+
+    def one_step(z, hist_cal, target_cal):
+        return np.array([0.05 + float(np.dot(w, z[-8:]))])
+
+    got = [r.yhat for r in FC.forecast_recursive(h, t, one_step, floor=None).orderBy("step").collect()]
+    arr = spark.createDataFrame([(vals,)], "h array<double>")
+    want = arr.select(FC.recursive_linear(F.col("h"), 0.05, w, 4).alias("e")).first().e[len(vals):]
+    assert np.allclose(got, want)
