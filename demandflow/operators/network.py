@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from demandflow.functions.geo import haversine_km
 from demandflow.functions.text import route_part
-from demandflow.operators.transport import improve_bound, solve_transport
+from demandflow.operators.transport import improve_bounds_batch, solve_transport
 
 FIXED_OPEN_COST = 500.0
 MAX_HUBS = 4
@@ -196,20 +196,28 @@ _PRICE_SCHEMA = ("month_idx int, hubs array<string>, n_hubs int, bound double, i
 
 
 def _price_sets(with_budget: bool, solve: bool):
+    """Per Arrow batch of sets: Lagrangian bounds for all sets at once, exact pricing of those that can win."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
+            if pdf.empty:
+                continue
+            lbs = np.empty(len(pdf))
+            for n_hubs, idx in pdf.groupby("n_hubs").indices.items():
+                sub = pdf.iloc[idx]
+                cm = np.stack([np.stack([np.asarray(v, dtype=float) for v in mat]) for mat in sub["cmat"]])
+                d = np.stack([np.asarray(v, dtype=float) for v in sub["dvec"]])
+                cap = sub["capacity"].to_numpy(dtype=float)
+                tgt = sub["budget"].to_numpy(dtype=float) if with_budget else None
+                lbs[idx] = improve_bounds_batch(cm, d, cap, tgt) + sub["n_hubs"].to_numpy() * sub["fixed"].to_numpy()
             rows = []
-            for r in pdf.itertuples(index=False):
-                cm = np.array([np.asarray(v, dtype=float) for v in r.cmat])
-                d = np.asarray(r.dvec, dtype=float)
-                target = r.budget if with_budget else None
-                lb = improve_bound(cm, d, float(r.capacity), target) + r.n_hubs * r.fixed
-                lb = max(lb, r.bound)
+            for i, r in enumerate(pdf.itertuples(index=False)):
+                lb = max(float(lbs[i]), float(r.bound))
                 cost, flows = (None, None)
                 if solve and (not with_budget or lb <= r.budget + r.n_hubs * r.fixed + 1e-9 * max(1.0, abs(r.budget))):
-                    cost, x = solve_transport(cm, d, float(r.capacity))
+                    cm = np.array([np.asarray(v, dtype=float) for v in r.cmat])
+                    cost, x = solve_transport(cm, np.asarray(r.dvec, dtype=float), float(r.capacity))
                     flows = None if x is None else [list(map(float, row)) for row in x]
-                rows.append((int(r.month_idx), list(r.hubs), int(r.n_hubs), float(r.bound), float(lb), cost, flows))
+                rows.append((int(r.month_idx), list(r.hubs), int(r.n_hubs), float(r.bound), lb, cost, flows))
             yield pd.DataFrame(rows, columns=["month_idx", "hubs", "n_hubs", "bound", "improved_bound",
                                               "transport_cost", "flows"])
     return run

@@ -120,3 +120,40 @@ def improve_bound(cost: np.ndarray, demand: np.ndarray, capacity: float, target:
             step = step0 / (1 + it) / np.sqrt(norm)
         w = np.maximum(0.0, w + step * g)
     return max(best, lagrangian_bound(cost, demand, capacity, w))
+
+
+def improve_bounds_batch(cost: np.ndarray, demand: np.ndarray, capacity: np.ndarray, target: np.ndarray | None = None,
+                         iterations: int = 60) -> np.ndarray:
+    """``improve_bound`` for a batch of sets at once: ``cost`` is (sets, hubs, destinations).
+
+    ``demand`` is (sets, destinations), ``capacity`` and ``target`` are per set.
+    All sets take their subgradient steps together as array operations.
+    """
+    b, h, m = cost.shape
+    w = np.zeros((b, h))
+
+    def value(w):
+        return (demand * (cost + w[:, :, None]).min(axis=1)).sum(axis=1) - capacity * w.sum(axis=1)
+
+    best = value(w)
+    step0 = np.abs(cost).reshape(b, -1).max(axis=1)
+    step0 = np.where(step0 > 0, step0, 1.0)
+    for it in range(iterations):
+        assign = np.argmin(cost + w[:, :, None], axis=1)
+        slot = assign + h * np.arange(b)[:, None]
+        load = np.bincount(slot.ravel(), weights=demand.ravel(), minlength=b * h).reshape(b, h)
+        g = load - capacity[:, None]
+        g = np.where((w <= 0) & (g < 0), 0.0, g)
+        norm = (g * g).sum(axis=1)
+        val = value(w)
+        best = np.maximum(best, val)
+        active = norm > 1e-18
+        if not active.any():
+            break
+        if target is not None:
+            step = np.where(target > val, (target - val) / np.where(active, norm, 1.0), step0 / (1 + it) / np.sqrt(np.where(active, norm, 1.0)))
+        else:
+            step = step0 / (1 + it) / np.sqrt(np.where(active, norm, 1.0))
+        step = np.where(active, step, 0.0)
+        w = np.maximum(0.0, w + step[:, None] * g)
+    return np.maximum(best, value(w))
