@@ -129,3 +129,21 @@ def test_recursive_with_caller_model_matches_linear_recursion(spark):
     arr = spark.createDataFrame([(vals,)], "h array<double>")
     want = arr.select(FC.recursive_linear(F.col("h"), 0.05, w, 4).alias("e")).first().e[len(vals):]
     assert np.allclose(got, want)
+
+
+def test_series_metrics_long_form(spark):
+    hist = spark.createDataFrame([("a", i, float(v)) for i, v in enumerate([1, 3, 2, 5, 4])],
+                                 "unique_id string, pos int, y double")
+    pred = spark.createDataFrame([("a", 4.0, 6.0), ("a", 2.0, 2.0)], "unique_id string, y_true double, yhat double")
+    r = E.series_metrics(pred, hist, ["unique_id"], season=2).first()
+    scale = np.mean([abs(2 - 1), abs(5 - 3), abs(4 - 2)])
+    assert abs(r.mae - 1.0) < 1e-12 and abs(r.mase - 1.0 / scale) < 1e-12
+    assert abs(r.rmse - np.sqrt(2.0)) < 1e-12 and abs(r.smape - (2 / 10) / 2) < 1e-12
+
+
+def test_score_long_melts_matrix(spark):
+    m = spark.createDataFrame([("d", "m", 64, 8, 1, 1.0, 2.0, 3.0, 0.4)],
+                              "dataset string, model string, context int, horizon int, runs bigint, mase double, "
+                              "mae double, rmse double, smape double")
+    got = {r.metric: r.value for r in E.score_long(m).collect()}
+    assert got == {"mase": 1.0, "mae": 2.0, "rmse": 3.0, "smape": 0.4}
