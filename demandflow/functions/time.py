@@ -13,9 +13,6 @@ TIMESTAMP_TEXT_FORMATS = [
     "yyyy/MM/dd HH:mm",
 ]
 
-# Frequency codes of packed series and the step each one stands for.
-FREQ_STEPS = {"h": "1 hour", "D": "1 day", "W": "7 days", "M": "1 month", "Q": "3 months"}
-
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -35,16 +32,17 @@ def parse_timestamp_text(c: str | Column, formats: list[str] | None = None) -> C
 
 
 def add_freq_steps(start: str | Column, freq: str | Column, steps: str | Column) -> Column:
-    """``start + steps * freq`` for the codes h, D, W (seven days), M (month) and Q (quarter)."""
-    s, f, n = _col(start), _col(freq), _col(steps)
-    hours = F.make_dt_interval(F.lit(0), n.cast("int"))
-    days = F.make_dt_interval(n.cast("int"))
+    """``start + steps * freq`` for the codes h (hour), D (day), W (seven days), M (month) and Q (quarter).
+
+    Calendar months keep the time of day and clamp to the month's last day.
+    """
+    s, f, n = _col(start), _col(freq), _col(steps).cast("int")
     return (
-        F.when(f == "h", s + hours)
-        .when(f == "D", s + days)
-        .when(f == "W", s + F.make_dt_interval(n.cast("int") * 7))
-        .when(f == "M", F.add_months(s, n.cast("int")).cast("timestamp_ntz") + (s - F.date_trunc("day", s)))
-        .when(f == "Q", F.add_months(s, n.cast("int") * 3).cast("timestamp_ntz") + (s - F.date_trunc("day", s)))
+        F.when(f == "h", F.timestamp_add("HOUR", n, s))
+        .when(f == "D", F.timestamp_add("DAY", n, s))
+        .when(f == "W", F.timestamp_add("DAY", n * 7, s))
+        .when(f == "M", F.timestamp_add("MONTH", n, s))
+        .when(f == "Q", F.timestamp_add("MONTH", n * 3, s))
     )
 
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demandflow.functions.time import add_freq_steps
+
 # Seasonal period per frequency code, used by seasonal naive forecasts and MASE.
 SEASON_BY_FREQ = {"h": 24, "D": 7, "W": 1, "M": 12, "Q": 4}
 
@@ -29,14 +31,7 @@ def distinct_series(packs: DataFrame) -> DataFrame:
 
 def time_at(start: Column, freq: Column, steps: Column) -> Column:
     """``start + steps * freq`` (h hour, D day, W seven days, M month, Q three months), time of day kept."""
-    n = steps.cast("int")
-    return (
-        F.when(freq == "h", F.timestamp_add("HOUR", n, start))
-        .when(freq == "D", F.timestamp_add("DAY", n, start))
-        .when(freq == "W", F.timestamp_add("DAY", n * 7, start))
-        .when(freq == "M", F.timestamp_add("MONTH", n, start))
-        .when(freq == "Q", F.timestamp_add("MONTH", n * 3, start))
-    )
+    return add_freq_steps(start, freq, steps)
 
 
 def unpack_series(packs: DataFrame, first_pos: Column | None = None, values: Column | None = None) -> DataFrame:
