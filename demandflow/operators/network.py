@@ -16,6 +16,7 @@ hub prices, and price exactly (a per-set transportation solve in
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -229,12 +230,20 @@ def _with_matrices(sets_bounds: DataFrame, fvec: DataFrame) -> DataFrame:
     return j.withColumn("cmat", F.transform("hubs", lambda h: F.element_at(F.col("__cmap"), h))).drop("__cmap")
 
 
+def count_sets(n_candidates: int, k: int) -> int:
+    """Number of non-empty hub sets of at most ``k`` out of ``n_candidates``."""
+    return sum(math.comb(n_candidates, i) for i in range(1, min(k, n_candidates) + 1))
+
+
 def locate_facilities(demand: DataFrame, costs: DataFrame, capacity: DataFrame, k: int = MAX_HUBS,
-                      fixed_cost: float = FIXED_OPEN_COST, tolerance: float = 1e-9, first_priced: int = 8):
+                      fixed_cost: float = FIXED_OPEN_COST, tolerance: float = 1e-9, first_priced: int = 8,
+                      max_sets: int | None = 5_000_000, swap_rounds: int = 20):
     """Cheapest set of at most ``k`` capacity-limited hubs per month, with optimal flows.
 
     ``first_priced`` sets per month with the smallest ``w = 0`` bounds are
-    priced first to get the upper bound that prunes the rest.
+    priced first to get the upper bound that prunes the rest. When there are
+    more than ``max_sets`` candidate sets per month, a greedy-add and swap
+    search (``search_facilities``) runs instead and plans are ``Heuristic``.
 
     Returns ``(plans, flows, history)``:
 
@@ -247,6 +256,8 @@ def locate_facilities(demand: DataFrame, costs: DataFrame, capacity: DataFrame,
     """
     spark = demand.sparkSession
     fvec = facility_vectors(costs)
+    if max_sets is not None and count_sets(fvec.count(), k) > max_sets:
+        return search_facilities(demand, costs, capacity, k, fixed_cost, swap_rounds)
     months = month_vectors(demand, costs, capacity)
     sets = candidate_sets(fvec, k)
     bounds = set_bounds(sets, months, fixed_cost).select(
@@ -282,8 +293,13 @@ def locate_facilities(demand: DataFrame, costs: DataFrame, capacity: DataFrame,
                         F.col("total_cost").alias("upper_bound"), F.lit(0).cast("bigint").alias("open_sets"))
     history = hist1.unionByName(hist2).unionByName(hist3)
 
+    plans, flows = _plans_and_flows(best, costs, capacity, fixed_cost, "Optimal")
+    return plans, flows, history
+
+
+def _plans_and_flows(best: DataFrame, costs: DataFrame, capacity: DataFrame, fixed_cost: float, status: str):
     plans_ok = best.join(F.broadcast(capacity.select("month_idx", "capacity")), "month_idx").select(
-        "month_idx", F.lit("Optimal").alias("status"), F.col("hubs").alias("opened_hubs"), "n_hubs",
+        "month_idx", F.lit(status).alias("status"), F.col("hubs").alias("opened_hubs"), "n_hubs",
         "transport_cost", (F.col("n_hubs") * fixed_cost).alias("fixed_cost"), "total_cost",
         F.col("capacity").alias("s_cap"))
     infeasible = capacity.join(best.select("month_idx"), "month_idx", "left_anti").select(
@@ -294,7 +310,6 @@ def locate_facilities(demand: DataFrame, costs: DataFrame, capacity: DataFrame,
     plans = plans_ok.unionByName(infeasible).select(
         F.col("month_idx").cast("int"), "status", "opened_hubs", F.col("n_hubs").cast("int"), "transport_cost",
         "fixed_cost", "total_cost", "s_cap")
-
     dests = F.broadcast(_destinations(costs).agg(F.array_sort(F.collect_list("destination")).alias("__d")))
     fl = best.crossJoin(dests).select(
         "month_idx", F.posexplode(F.arrays_zip(F.col("hubs").alias("hub"), F.col("flows").alias("row"))).alias("__i", "__h"), "__d")
@@ -302,7 +317,92 @@ def locate_facilities(demand: DataFrame, costs: DataFrame, capacity: DataFrame,
                    F.explode(F.arrays_zip(F.col("__d").alias("destination"), F.col("__h.row").alias("flow"))).alias("__f"))
     flows = fl.select(F.col("month_idx").cast("int"), "hub", F.col("__f.destination").alias("destination"),
                       F.col("__f.flow").alias("flow")).filter(F.col("flow") > 0)
-    return plans, flows, history
+    return plans, flows
+
+
+def search_facilities(demand: DataFrame, costs: DataFrame, capacity: DataFrame, k: int = MAX_HUBS,
+                      fixed_cost: float = FIXED_OPEN_COST, swap_rounds: int = 20):
+    """Greedy-add then swap search for the hub sets when exact enumeration is too large.
+
+    Greedy: grow each month's set one hub at a time by the smallest ``w = 0``
+    bound up to ``k`` hubs. Swap: price exactly every neighbour (one member
+    replaced by a non-member, or dropped) and move to the cheapest while it
+    improves. Each round prices at most ``k * n`` sets per month, in one
+    ``mapInPandas`` job. ``history`` reports, per round, the plan cost and a
+    valid lower bound for any set: every destination at its cheapest
+    candidate plus the fixed cost of the fewest hubs whose capacity covers the
+    demand. Returns ``(plans, flows, history)`` like ``locate_facilities``.
+    """
+    fvec = facility_vectors(costs)
+    months = month_vectors(demand, costs, capacity)
+    cand = F.broadcast(fvec.select(F.col("facility").alias("__f"), F.col("cvec").alias("__c")))
+    best_all = fvec.agg(F.array_agg("cvec").alias("__all"))
+    lb = months.crossJoin(F.broadcast(best_all)).select(
+        "month_idx",
+        (F.aggregate(F.zip_with("dvec", F.transform(F.sequence(F.lit(1), F.size("dvec")),
+                                                     lambda j: F.array_min(F.transform("__all", lambda v: F.element_at(v, j)))),
+                                 lambda d, c: d * c), F.lit(0.0), lambda a, x: a + x)
+         + fixed_cost * F.ceil(F.col("total_demand") / F.col("capacity"))).alias("lower_bound"))
+
+    def bounded(sets: DataFrame) -> DataFrame:
+        """Month-specific sets ``(month_idx, hubs, mins)`` with their ``w = 0`` bound."""
+        j = sets.join(F.broadcast(months), "month_idx")
+        return j.withColumn("n_hubs", F.size("hubs")).withColumn(
+            "bound", F.col("n_hubs") * fixed_cost + _dot(F.col("mins"), F.col("dvec")))
+
+    start = months.select("month_idx").crossJoin(cand).select(
+        "month_idx", F.array("__f").alias("hubs"), F.col("__c").alias("mins"))
+    current = bounded(start).groupBy("month_idx").agg(F.min_by(F.struct("hubs", "mins"), F.struct("bound", "hubs")).alias("s")) \
+        .select("month_idx", "s.hubs", "s.mins")
+    for _ in range(k - 1):
+        grown = current.crossJoin(cand).filter(~F.array_contains("hubs", F.col("__f"))).select(
+            "month_idx", F.array_sort(F.concat("hubs", F.array("__f"))).alias("hubs"),
+            F.zip_with("mins", "__c", lambda a, b: F.least(a, b)).alias("mins"))
+        current = bounded(grown).groupBy("month_idx").agg(
+            F.min_by(F.struct("hubs", "mins"), F.struct("bound", "hubs")).alias("s")).select("month_idx", "s.hubs", "s.mins")
+        current = current.checkpoint(eager=True) if demand.sparkSession.sparkContext.getCheckpointDir() else current.cache()
+
+    def price(sets: DataFrame) -> DataFrame:
+        b = bounded(sets).select("month_idx", "hubs", "n_hubs", "bound", "dvec", "capacity",
+                                 F.lit(float(fixed_cost)).alias("fixed"))
+        out = _with_matrices(b, fvec).withColumn("budget", F.lit(None).cast("double")).mapInPandas(
+            _price_sets(False, True), _PRICE_SCHEMA)
+        return out.filter(F.col("transport_cost").isNotNull()).withColumn(
+            "total_cost", F.col("transport_cost") + F.col("n_hubs") * fixed_cost)
+
+    def with_mins(sets: DataFrame) -> DataFrame:
+        m = fvec.agg(F.map_from_entries(F.collect_list(F.struct("facility", "cvec"))).alias("__m"))
+        j = sets.crossJoin(F.broadcast(m))
+        vecs = F.transform("hubs", lambda h: F.element_at(F.col("__m"), h))
+        mins = F.aggregate(F.slice(vecs, 2, k), F.element_at(vecs, 1), lambda a, v: F.zip_with(a, v, lambda x, y: F.least(x, y)))
+        return j.select("month_idx", "hubs", mins.alias("mins"))
+
+    best = price(current.select("month_idx", "hubs", "mins"))
+    best = best.checkpoint(eager=True) if demand.sparkSession.sparkContext.getCheckpointDir() else best.cache()
+    history = [best.select("month_idx", F.lit(1).alias("round"), "total_cost")]
+    for rnd in range(swap_rounds):
+        cur = best.select("month_idx", "hubs")
+        members = cur.select("month_idx", "hubs", F.explode("hubs").alias("__out"))
+        swapped = members.crossJoin(cand.select("__f")).filter(~F.array_contains("hubs", F.col("__f"))).select(
+            "month_idx", F.array_sort(F.concat(F.array_remove("hubs", F.col("__out")), F.array("__f"))).alias("hubs"))
+        dropped = members.filter(F.size("hubs") > 1).select(
+            "month_idx", F.array_sort(F.array_remove("hubs", F.col("__out"))).alias("hubs"))
+        neigh = with_mins(swapped.unionByName(dropped).distinct())
+        priced = price(neigh).unionByName(best.select(*price(neigh).columns))
+        nxt = priced.groupBy("month_idx").agg(F.min_by(F.struct(*priced.columns), plan_order_key()).alias("p")).select("p.*")
+        nxt = nxt.checkpoint(eager=True) if demand.sparkSession.sparkContext.getCheckpointDir() else nxt.cache()
+        history.append(nxt.select("month_idx", F.lit(rnd + 2).alias("round"), "total_cost"))
+        moved = nxt.alias("n").join(best.alias("b"), "month_idx").filter(F.col("n.hubs") != F.col("b.hubs")).limit(1).count()
+        best = nxt
+        if moved == 0:
+            break
+    hist = history[0]
+    for h in history[1:]:
+        hist = hist.unionByName(h)
+    hist = hist.join(lb, "month_idx").select("month_idx", "round", "lower_bound", F.col("total_cost").alias("upper_bound"),
+                                             F.lit(None).cast("bigint").alias("open_sets"))
+    plans, flows = _plans_and_flows(best, costs, capacity, fixed_cost, "Heuristic")
+    return plans, flows, hist
 
 
 def uncapacitated_plans(demand: DataFrame, costs: DataFrame, capacity: DataFrame, k: int = MAX_HUBS,

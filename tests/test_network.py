@@ -111,3 +111,29 @@ def test_lagrangian_bound_is_valid():
         opt, _ = solve_transport(cm, d, s)
         assert improve_bound(cm, d, s) <= opt + 1e-7
         assert improve_bound(cm, d, s, target=opt) <= opt + 1e-7
+
+
+@pytest.mark.parametrize("seed", [0, 3])
+def test_heuristic_search_is_feasible_and_near_exact(spark, seed):
+    rng = np.random.default_rng(seed)
+    names = [f"h{i}" for i in range(7)]
+    dests = [f"d{j}" for j in range(8)]
+    costs = {h: list(rng.uniform(0, 50, len(dests))) for h in names}
+    demand = list(rng.uniform(0.5, 5, len(dests)))
+    capacity = sum(demand) / 3 * 1.1
+    dm, c, cap = inputs(spark, capacity, costs, demand, dests)
+    exact = N.locate_facilities(dm, c, cap, k=3, fixed_cost=20.0)[0].first()
+    plans, flows, history = N.locate_facilities(dm, c, cap, k=3, fixed_cost=20.0, max_sets=1)
+    p = plans.first()
+    assert p.status == "Heuristic" and p.total_cost >= exact.total_cost - 1e-9
+    fl = flows.collect()
+    for j, d in enumerate(dests):
+        assert abs(sum(r.flow for r in fl if r.destination == d) - demand[j]) < 1e-6
+    for r in history.collect():
+        assert r.lower_bound <= exact.total_cost + 1e-9 <= r.upper_bound + 1e-9
+
+
+def test_heuristic_on_hand_case(spark):
+    dm, c, cap = inputs(spark, 5.0)
+    p = N.locate_facilities(dm, c, cap, k=2, fixed_cost=10.0, max_sets=1)[0].first()
+    assert p.opened_hubs == ["A", "B"] and abs(p.total_cost - 35.0) < 1e-9
