@@ -420,7 +420,7 @@ def uncapacitated_plans(demand: DataFrame, costs: DataFrame, capacity: DataFrame
 
 def compare_plans(plans: DataFrame, baseline: DataFrame) -> DataFrame:
     """Hubs and total cost of two plans per month with ``gap_pct = 100 (plan - baseline) / baseline``."""
-    p = plans.filter(F.col("status") == "Optimal").select(
+    p = plans.filter(F.col("status") != "Infeasible").select(
         "month_idx", F.col("opened_hubs").alias("plan_hubs"), F.col("total_cost").alias("plan_cost"))
     b = baseline.select("month_idx", F.col("hubs").alias("baseline_hubs"), F.col("total_cost").alias("baseline_cost"))
     diff = F.col("plan_cost") - F.col("baseline_cost")
