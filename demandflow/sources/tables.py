@@ -86,10 +86,14 @@ class MarketplaceTables:
 
 
 def write_table(
-    df: DataFrame, path: str, fmt: str = "parquet", order_by: list[str] | None = None, mode: str = "overwrite",
+    df: DataFrame, path: str, fmt: str = "parquet", order_by: list[str] | None = None, mode: str = "errorifexists",
     partition_by: list[str] | None = None,
 ) -> None:
-    """Write ``df``; with ``order_by`` the files are globally sorted by range partitioning."""
+    """Write ``df``; with ``order_by`` the files are globally sorted by range partitioning.
+
+    By default an existing ``path`` is an error: outputs never replace data
+    the job did not write.
+    """
     out = df
     if order_by:
         out = out.repartitionByRange(*order_by).sortWithinPartitions(*order_by)

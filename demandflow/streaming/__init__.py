@@ -1,5 +1,5 @@
 """Structured Streaming jobs."""
 
-from demandflow.streaming.route_volume import start_route_volume_stream, stream_weekly_route_volume
+from demandflow.streaming.route_volume import read_panel, start_route_volume_stream, stream_weekly_route_volume
 
-__all__ = ["start_route_volume_stream", "stream_weekly_route_volume"]
+__all__ = ["read_panel", "start_route_volume_stream", "stream_weekly_route_volume"]

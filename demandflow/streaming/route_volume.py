@@ -7,7 +7,10 @@ counts once), joins the static kept-order, region and volume tables, and
 updates a running aggregate per (route, week). No watermark closes a week:
 late lines for old weeks still update them. The aggregate has at most
 ``regions^2 x weeks`` groups, so each trigger rewrites the whole panel table
-in place. Progress, the deduplication state and the aggregate live in the
+as a new version: ``<table>/epoch=<n>/attempt=<id>``, so the table's
+content is replaced without deleting anything and a retried trigger simply
+writes another identical attempt. ``read_panel`` returns the latest committed
+version. Progress, the deduplication state and the aggregate live in the
 query's checkpoint folder, so a restart after a stop neither loses nor
 double-counts lines.
 """
@@ -16,6 +19,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,7 +80,7 @@ def start_route_volume_stream(spark: SparkSession, root: str, lines_path: str, t
 
     def write_panel(batch: DataFrame, epoch: int) -> None:
         panel = batch.select("unique_id", "ds", (F.col("volume_cm3") / 1e6).alias("y"), "total_items")
-        panel.write.mode("overwrite").parquet(table)
+        panel.write.parquet(os.path.join(table, f"epoch={epoch:012d}", f"attempt={uuid.uuid4().hex}"))
 
     return (
         agg.writeStream.outputMode("complete")
@@ -87,6 +91,17 @@ def start_route_volume_stream(spark: SparkSession, root: str, lines_path: str, t
     )
 
 
+def read_panel(spark: SparkSession, table: str) -> DataFrame:
+    """The latest committed version of a streaming panel table."""
+    epochs = sorted((d for d in os.listdir(table) if d.startswith("epoch=")), reverse=True) if os.path.isdir(table) else []
+    for e in epochs:
+        folder = os.path.join(table, e)
+        for a in sorted(os.listdir(folder)):
+            if os.path.exists(os.path.join(folder, a, "_SUCCESS")):
+                return spark.read.parquet(os.path.join(folder, a))
+    raise FileNotFoundError(f"no committed panel version under {table}")
+
+
 def stream_weekly_route_volume(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Run the streaming panel over the order lines under ``root`` to completion and return the panel.
 
@@ -101,7 +116,7 @@ def stream_weekly_route_volume(spark: SparkSession, root: str, work_dir: str | N
         src = os.path.join(root, "order_lines")
     q = start_route_volume_stream(spark, root, src, table, ck)
     q.awaitTermination()
-    return spark.read.parquet(table)
+    return read_panel(spark, table)
 
 
 def _work_folder(spark: SparkSession) -> str:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from demandflow.plans.marketplace import weekly_route_panel
-from demandflow.streaming.route_volume import start_route_volume_stream
+from demandflow.streaming.route_volume import read_panel, start_route_volume_stream
 
 
 def norm(rows):
@@ -36,6 +36,6 @@ def test_stream_with_restart_matches_batch(spark, sf001, out_dir):
     q.stop()
     q = start_route_volume_stream(spark, sf001, flat, table, ck, trigger={"availableNow": True}, max_files_per_trigger=1)
     q.awaitTermination()
-    got = norm(spark.read.parquet(table).collect())
+    got = norm(read_panel(spark, table).collect())
     want = norm(weekly_route_panel(spark, sf001).collect())
     assert got == want
