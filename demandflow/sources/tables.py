@@ -20,6 +20,17 @@ def _table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def find_table(root: str, name: str, extensions: tuple[str, ...] = (".parquet", ".csv")) -> str | None:
+    """First path under ``root`` (searched depth-first, in name order) named ``name`` plus an extension."""
+    wanted = {name + e for e in extensions}
+    for folder, dirs, files in os.walk(root):
+        dirs.sort()
+        for entry in sorted(files + dirs):
+            if entry in wanted:
+                return os.path.join(folder, entry)
+    return None
+
+
 def read_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
     """Read table ``name`` stored under ``root`` as Parquet, projected onto its declared schema.
 
@@ -55,16 +66,17 @@ def read_csv(
 def read_tables(
     spark: SparkSession, root: str, names: Iterable[str] | None = None, fmt: str = "parquet",
 ) -> dict[str, DataFrame]:
-    """Load every named table found under ``root``; raise when none is found."""
+    """Load every named table found anywhere under ``root`` (first match by name); raise when none is found."""
     names = list(names or RAW_SCHEMAS)
     found: dict[str, DataFrame] = {}
     for name in names:
+        p = find_table(root, name, (f".{fmt}",))
+        if p is None:
+            continue
         if fmt == "csv":
-            p = os.path.join(root, f"{name}.csv")
-            if os.path.exists(p):
-                found[name] = read_csv(spark, p, RAW_SCHEMAS.get(name), multiline=True)
-        elif os.path.exists(_table_path(root, name)):
-            found[name] = read_table(spark, root, name)
+            found[name] = read_csv(spark, p, RAW_SCHEMAS.get(name), multiline=True)
+        else:
+            found[name] = read_table(spark, os.path.dirname(p), name)
     if not found:
         raise FileNotFoundError(f"no input table among {names} under {root}")
     return found
