@@ -75,7 +75,7 @@ def model_splits(
         P.require_rows(kept, "route sparsity filter kept no route")
     dense = P.fill_gaps(sparse.join(kept.select("unique_id"), "unique_id", "left_semi"), kept, end)
     split = P.split_by_date(dense, end, val_weeks, test_weeks)
-    return P.keep_common_series(split).select("unique_id", "ds", "y", "split")
+    return materialize(P.keep_common_series(split).select("unique_id", "ds", "y", "split"))
 
 
 def run_model_splits(spark: SparkSession, root: str, out_dir: str, **kw) -> DataFrame:
@@ -83,7 +83,7 @@ def run_model_splits(spark: SparkSession, root: str, out_dir: str, **kw) -> Data
 
     Raises when no route survives. Returns the per-split statistics.
     """
-    splits = materialize(model_splits(spark, root, **kw))
+    splits = model_splits(spark, root, **kw)
     for name in P.SPLITS:
         write_table(splits.filter(F.col("split") == name).drop("split"), os.path.join(out_dir, name),
                     order_by=["unique_id", "ds"])
