@@ -174,4 +174,5 @@ def robust_stats(hist: Column, eps: float = 1e-3) -> dict[str, Column]:
         return a + frac * (b - a)
 
     median = F.element_at(vals, (F.floor((m - 1) / 2) + 1).cast("int"))
-    return {"n_valid": m, "center": median, "scale": quantile(0.75) - quantile(0.25) + eps}
+    # Without a non-null value there is no statistic (and no valid array index).
+    return {"n_valid": m, "center": F.when(m > 0, median), "scale": F.when(m > 0, quantile(0.75) - quantile(0.25) + eps)}

@@ -105,3 +105,10 @@ def test_tail_padding(spark):
     short = sorted((r.pos, r.y, r.ds) for r in rows if r.series_id == 2)
     assert [p for p, _, _ in short] == [-2, -1, 0] and short[0][1] == 0.0 and short[0][2] is None
     assert S.holdout_windows(packs, 1, 2, require_full=True).select("series_id").distinct().count() == 1
+
+
+def test_robust_stats_without_values_is_null(spark):
+    df = spark.createDataFrame([([None, None],), ([],)], "h array<double>")
+    st = S.robust_stats(F.col("h"))
+    rows = df.select(*[v.alias(k) for k, v in st.items()]).collect()
+    assert all(r["center"] is None and r["scale"] is None and r["n_valid"] == 0 for r in rows)
