@@ -24,3 +24,18 @@ def test_backtest_windows_are_partitioned(spark, sf001):
     for line in text.splitlines():
         if "Window [" in line:
             assert "unique_id" in line
+
+
+def test_packed_series_forecast_needs_one_shuffle(spark, sf001):
+    from demandflow.plans import benchmark as B
+    text = plan_text(B.seasonal_naive_forecast(spark, sf001))
+    # The only exchange is the deduplication of copies by series id.
+    assert text.count("Exchange hashpartitioning") == 1 and "series_id" in text.split("Exchange hashpartitioning")[1][:80]
+
+
+def test_no_row_at_a_time_python_anywhere_in_core_jobs(spark, sf001):
+    from demandflow.plans import benchmark as B
+    from demandflow.plans import warehouses as W
+    for df in (M.model_splits(spark, sf001), R.backtest_kpis(spark, sf001), B.backtest_grid(spark, sf001),
+               W.freight_ratios(spark, sf001), R.global_linear_forecast(spark, sf001)):
+        assert "BatchEvalPython" not in plan_text(df)
