@@ -15,6 +15,23 @@ from pyspark.sql import functions as F
 from demandflow.functions.draws import int_between, keyed_hash_int, keyed_normal, keyed_uniform, uniform_between
 
 
+def global_row_number(df: DataFrame, order: list, name: str = "rn", partitions: int | None = None) -> DataFrame:
+    """Adds ``name``: 1-based position of each row in the total ``order``, without a single-task window.
+
+    Rows are range-partitioned by ``order``, numbered within each partition,
+    and shifted by the row counts of all earlier partitions (a table with one
+    row per partition). ``order`` must be a total order (break ties explicitly).
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    ranged = df.repartitionByRange(n, *order).withColumn("__pid", F.spark_partition_id())
+    local = ranged.withColumn("__local", F.row_number().over(Window.partitionBy("__pid").orderBy(*order)))
+    counts = local.groupBy("__pid").agg(F.count(F.lit(1)).alias("__c"))
+    offsets = counts.withColumn(
+        "__off", F.coalesce(F.sum("__c").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    return local.join(F.broadcast(offsets.select("__pid", "__off")), "__pid").withColumn(
+        name, F.col("__off") + F.col("__local")).drop("__pid", "__local", "__off")
+
+
 def _w(keys: list[str]) -> Window:
     return Window.partitionBy(*keys)
 
@@ -113,11 +130,11 @@ def transition_weight(t: Column, n: Column) -> Column:
 def blend_pairs(panel: DataFrame) -> DataFrame:
     """Pair series in id order (1st with 2nd, 3rd with 4th) and blend ``c s1 + (1 - c) s2`` by position.
 
-    The pairing numbers distinct series ids in one ordered window; the number of
-    series (routes) is bounded by the number of region pairs.
+    Series ids are numbered by a distributed global row number, so no task
+    holds all series.
     """
-    ids = panel.select("unique_id").distinct()
-    ids = ids.withColumn("__r", F.row_number().over(Window.orderBy("unique_id")) - 1)
+    ids = global_row_number(panel.select("unique_id").distinct(), [F.col("unique_id")], "__r")
+    ids = ids.withColumn("__r", F.col("__r") - 1)
     pairs = ids.withColumn("__pair", F.floor(F.col("__r") / 2)).withColumn("__side", F.col("__r") % 2)
     first = pairs.filter(F.col("__side") == 0).select("__pair", F.col("unique_id").alias("first_id"))
     second = pairs.filter(F.col("__side") == 1).select("__pair", F.col("unique_id").alias("second_id"))
@@ -143,9 +160,9 @@ def mixup_groups(panel: DataFrame, group_size: int = 4, seed: int = 0, length: i
     pos = positions(panel)
     if length is not None:
         pos = pos.filter(F.col("n") >= length).withColumn("t", F.col("t") - (F.col("n") - length)).filter(F.col("t") >= 0)
-    ids = pos.select("unique_id").distinct()
-    order = keyed_hash_int(seed, "mixup_order", F.col("unique_id"))
-    ids = ids.withColumn("group_id", (F.floor((F.row_number().over(Window.orderBy(order, "unique_id")) - 1) / group_size)).cast("int"))
+    ids = pos.select("unique_id").distinct().withColumn("__h", keyed_hash_int(seed, "mixup_order", F.col("unique_id")))
+    ids = global_row_number(ids, [F.col("__h"), F.col("unique_id")], "__r")
+    ids = ids.withColumn("group_id", (F.floor((F.col("__r") - 1) / group_size)).cast("int")).drop("__h", "__r")
     members = ids.select("group_id", F.col("unique_id").alias("partner"))
     wts = ids.join(members, "group_id")
     e = -F.log(keyed_uniform(seed, "mixup_weight", F.col("unique_id"), F.col("partner")))

@@ -70,3 +70,9 @@ def test_spikes_modes(spark):
     assert any(r.spike != 0 for r in add)
     rep = A.add_spikes(p, "regular", period=5, width=1, mode="replace", seed=0).collect()
     assert all(r.y_aug == r.y for r in rep if r.spike == 0)
+
+
+def test_global_row_number_is_dense_and_ordered(spark):
+    df = spark.range(1000).select(((F.col("id") * 7919) % 1000).alias("k")).repartition(13)
+    got = sorted((r.rn, r.k) for r in A.global_row_number(df, [F.col("k")], partitions=5).collect())
+    assert [rn for rn, _ in got] == list(range(1, 1001)) and [k for _, k in got] == sorted(k for _, k in got)
