@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandflow.functions.draws import keyed_hash_int
+from demandflow.operators.ordering import global_row_number
 
 
 def block_totals(history: DataFrame, size: int = 4, keys: list[str] | None = None, order: str = "ds",
@@ -115,8 +116,8 @@ def error_by_group(pred: DataFrame, key: Column, name: str = "origin") -> DataFr
         F.count_if(F.col("y_true") > 0).alias("n_nonzero"),
     )
     err = F.when(F.col("actual") != 0, F.bround(100.0 * (F.col("forecast") - F.col("actual")) / F.col("actual"), 1))
-    rank = F.row_number().over(Window.orderBy(F.col("actual").desc(), F.col(name).asc()))
-    return agg.withColumn("error_pct", err).withColumn("rank", rank.cast("int"))
+    ranked = global_row_number(agg, [F.col("actual").desc(), F.col(name).asc()], "rank")
+    return ranked.withColumn("error_pct", err).withColumn("rank", F.col("rank").cast("int"))
 
 
 def series_metrics(pred: DataFrame, history: DataFrame, keys: list[str], season: Column | int = 1,

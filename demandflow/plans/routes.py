@@ -20,7 +20,7 @@ from demandflow.operators import features as X
 from demandflow.operators import forecast as FC
 from demandflow.plans.benchmark import packs
 from demandflow.plans.marketplace import model_splits
-from demandflow.sources.tables import materialize, write_table
+from demandflow.sources.tables import write_table
 
 KPI_COLUMNS = ["n", "n_nonzero", "zero_pct", "mae_pct", "rmse_pct", "smape", "smape_nonzero", "mase"]
 

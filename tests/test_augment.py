@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from demandflow.operators import augment as A
+from demandflow.operators.ordering import global_row_number
 
 
 def panel(spark, n_series=5, n=30):
@@ -74,5 +75,5 @@ def test_spikes_modes(spark):
 
 def test_global_row_number_is_dense_and_ordered(spark):
     df = spark.range(1000).select(((F.col("id") * 7919) % 1000).alias("k")).repartition(13)
-    got = sorted((r.rn, r.k) for r in A.global_row_number(df, [F.col("k")], partitions=5).collect())
+    got = sorted((r.rn, r.k) for r in global_row_number(df, [F.col("k")], partitions=5).collect())
     assert [rn for rn, _ in got] == list(range(1, 1001)) and [k for _, k in got] == sorted(k for _, k in got)

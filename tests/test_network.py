@@ -6,7 +6,6 @@ import itertools
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from demandflow.operators import network as N
 from demandflow.operators.transport import improve_bound, solve_transport
