@@ -77,3 +77,10 @@ def test_global_row_number_is_dense_and_ordered(spark):
     df = spark.range(1000).select(((F.col("id") * 7919) % 1000).alias("k")).repartition(13)
     got = sorted((r.rn, r.k) for r in global_row_number(df, [F.col("k")], partitions=5).collect())
     assert [rn for rn, _ in got] == list(range(1, 1001)) and [k for _, k in got] == sorted(k for _, k in got)
+
+
+def test_random_spikes_are_keyed(spark):
+    p = panel(spark, 3, 60)
+    a = sorted(map(tuple, A.add_spikes(p, "random", period=6, width=2, seed=5).collect()))
+    b = sorted(map(tuple, A.add_spikes(p.repartition(4), "random", period=6, width=2, seed=5).collect()))
+    assert a == b and any(r[-2] != 0 for r in a)

@@ -147,3 +147,10 @@ def test_score_long_melts_matrix(spark):
                               "mae double, rmse double, smape double")
     got = {r.metric: r.value for r in E.score_long(m).collect()}
     assert got == {"mase": 1.0, "mae": 2.0, "rmse": 3.0, "smape": 0.4}
+
+
+def test_combine_members_mean_and_median(spark):
+    rows = [("a", dt.date(2018, 1, 1), 1, m, float(v)) for m, v in enumerate([1, 2, 10, 3])]
+    pred = spark.createDataFrame(rows, "unique_id string, ds date, step int, member int, yhat double")
+    assert FC.combine_members(pred, ["unique_id"], "mean").first().yhat == 4.0
+    assert FC.combine_members(pred, ["unique_id"], "median").first().yhat == 2.5
