@@ -100,3 +100,12 @@ def test_plan_job_writes_plans_and_flows(spark, sf001, out_dir):
         assert all(r.hub in p.opened_hubs for r in f)
         for h in p.opened_hubs:
             assert sum(r.flow for r in f if r.hub == h) <= p.s_cap + 1e-6
+
+
+def test_region_job_writes_regions_and_maps(spark, sf001, out_dir):
+    regions = M.run_region_nodes(spark, sf001, out_dir)
+    assert sorted(map(tuple, regions.collect())) == sorted(map(tuple, M.region_nodes(spark, sf001).collect()))
+    for name, key in (("customer_regions", "customer_id"), ("seller_regions", "seller_id")):
+        t = spark.read.parquet(os.path.join(out_dir, name))
+        assert t.columns == [key, "region_id"] and t.count() == t.distinct().count() > 0
+        assert t.filter(F.col(key) != F.lower(F.trim(F.col(key)))).count() == 0
