@@ -196,14 +196,27 @@ def mean_scores(scores: DataFrame) -> DataFrame:
     )
 
 
-def score_matrix(scores: DataFrame, metric: str = "mase", negate: list[str] | None = None) -> DataFrame:
+def score_matrix(scores: DataFrame, metric: str = "mase", negate: list[str] | None = None,
+                 fill: float | None = None) -> DataFrame:
     """Mean scores, keeping per (context, horizon) only datasets every model there has a mean for.
 
-    ``negate`` lists metrics whose sign is flipped (scores where higher is better).
+    ``negate`` lists metrics whose sign is flipped (scores where higher is
+    better). With ``fill`` missing cells (a model without a mean for a dataset
+    of its cell) are filled with that value and no dataset is dropped; by
+    default nothing is filled.
     """
     m = mean_scores(scores)
     for c in negate or []:
         m = m.withColumn(c, -F.col(c))
+    cols = ["dataset", "model", "context", "horizon", "runs", "mase", "mae", "rmse", "smape"]
+    if fill is not None:
+        cells = m.select("context", "horizon", "dataset").distinct()
+        models = m.select("context", "horizon", "model").distinct()
+        grid = cells.join(models, ["context", "horizon"])
+        full = grid.join(m, ["context", "horizon", "dataset", "model"], "left")
+        return full.select(
+            "dataset", "model", "context", "horizon", F.coalesce("runs", F.lit(0)).cast("bigint").alias("runs"),
+            *[F.coalesce(F.col(c), F.lit(float(fill))).alias(c) for c in ("mase", "mae", "rmse", "smape")])
     w_cell = Window.partitionBy("context", "horizon")
     w_ds = Window.partitionBy("context", "horizon", "dataset")
     models_in_cell = F.size(F.collect_set("model").over(w_cell))
@@ -212,7 +225,7 @@ def score_matrix(scores: DataFrame, metric: str = "mase", negate: list[str] | No
         m.withColumn("__need", models_in_cell).withColumn("__have", models_with_value)
         .filter(F.col("__have") == F.col("__need"))
         .drop("__need", "__have")
-        .select("dataset", "model", "context", "horizon", "runs", "mase", "mae", "rmse", "smape")
+        .select(*cols)
     )
 
 
@@ -235,9 +248,15 @@ def compare_models(means: DataFrame, baseline: str, metric: str = "mase") -> Dat
     return j.select("model", *keys, diff.alias("diff"), verdict.alias("verdict"))
 
 
-def score_summary(values: DataFrame, by: list[str], metric: str = "mase") -> DataFrame:
-    """Count, mean, sample deviation and interpolated quartiles of ``metric`` per group."""
+def score_summary(values: DataFrame, by: list[str], metric: str = "mase",
+                  datasets: list[str] | None = None) -> DataFrame:
+    """Count, mean, sample deviation and interpolated quartiles of ``metric`` per group.
+
+    ``datasets`` restricts the summary to a subset of data sets.
+    """
     v = values.filter(F.col(metric).isNotNull())
+    if datasets is not None:
+        v = v.filter(F.col("dataset").isin(datasets))
     return v.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n_datasets"),
         F.avg(metric).alias("mean"),

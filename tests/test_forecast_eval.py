@@ -154,3 +154,16 @@ def test_combine_members_mean_and_median(spark):
     pred = spark.createDataFrame(rows, "unique_id string, ds date, step int, member int, yhat double")
     assert FC.combine_members(pred, ["unique_id"], "mean").first().yhat == 4.0
     assert FC.combine_members(pred, ["unique_id"], "median").first().yhat == 2.5
+
+
+def test_score_matrix_fill_and_summary_subset(spark):
+    rows = [(1, "m1", "d1", "64_8", 1.0, 1.0, 1.0, 0.1), (2, "m2", "d1", "64_8", 2.0, 1.0, 1.0, 0.1),
+            (3, "m1", "d2", "64_8_2", 3.0, 1.0, 1.0, 0.1), (4, "m1", "d2", "bad", 9.0, 1.0, 1.0, 0.1)]
+    s = spark.createDataFrame(rows, "run_id bigint, model string, dataset string, setting string, mase double, "
+                                    "mae double, rmse double, smape double")
+    kept = {(r.dataset, r.model) for r in E.score_matrix(s).collect()}
+    assert kept == {("d1", "m1"), ("d1", "m2")}
+    filled = {(r.dataset, r.model): r.mase for r in E.score_matrix(s, fill=0.99).collect()}
+    assert filled == {("d1", "m1"): 1.0, ("d1", "m2"): 2.0, ("d2", "m1"): 3.0, ("d2", "m2"): 0.99}
+    summ = E.score_summary(E.score_matrix(s, fill=0.99), ["model"], datasets=["d2"]).collect()
+    assert {r.model: r.mean for r in summ} == {"m1": 3.0, "m2": 0.99}
