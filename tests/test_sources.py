@@ -30,3 +30,21 @@ def test_tables_found_recursively(spark, sf001, out_dir):
     assert list(tables) == ["merchants"] and tables["merchants"].count() > 0
     with pytest.raises(FileNotFoundError):
         read_tables(spark, out_dir, ["products"])
+
+
+def test_report_union_of_record_keys(spark, out_dir):
+    from demandflow.sources.tables import write_report
+    a = spark.createDataFrame([("x", 1)], "name string, rows bigint")
+    b = spark.createDataFrame([("y", 0.5)], "name string, share double")
+    write_report([a, b], os.path.join(out_dir, "report"))
+    got = {r.name: (r.rows, r.share) for r in spark.read.json(os.path.join(out_dir, "report")).collect()}
+    assert got == {"x": (1, None), "y": (None, 0.5)}
+
+
+def test_split_outputs_sorted_per_split(spark, out_dir):
+    from demandflow.sources.tables import write_splits
+    df = spark.createDataFrame([("b", 2, "train"), ("a", 1, "train"), ("c", 3, "test")], "k string, v int, split string")
+    write_splits(df, os.path.join(out_dir, "panel"), order_by=["k"])
+    train = [r.k for r in spark.read.parquet(os.path.join(out_dir, "panel_train")).collect()]
+    test = [r.k for r in spark.read.parquet(os.path.join(out_dir, "panel_test")).collect()]
+    assert train == ["a", "b"] and test == ["c"]
