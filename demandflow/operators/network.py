@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from demandflow.functions.geo import haversine_km
 from demandflow.functions.text import route_part
 from demandflow.operators.transport import improve_bounds_batch, solve_transport
+from demandflow.sources.tables import materialize
 
 FIXED_OPEN_COST = 500.0
 MAX_HUBS = 4
@@ -255,10 +256,12 @@ def locate_facilities(demand: DataFrame, costs: DataFrame, capacity: DataFrame,
       each round of bounding and pricing.
     """
     spark = demand.sparkSession
-    fvec = facility_vectors(costs)
+    # Both are small (candidates and months, each with one vector over destinations)
+    # and feed every round, so they are computed once.
+    fvec = materialize(facility_vectors(costs))
     if max_sets is not None and count_sets(fvec.count(), k) > max_sets:
         return search_facilities(demand, costs, capacity, k, fixed_cost, swap_rounds)
-    months = month_vectors(demand, costs, capacity)
+    months = materialize(month_vectors(demand, costs, capacity))
     sets = candidate_sets(fvec, k)
     bounds = set_bounds(sets, months, fixed_cost).select(
         "month_idx", "hubs", "n_hubs", "bound", "dvec", "capacity", F.lit(float(fixed_cost)).alias("fixed"))
@@ -333,8 +336,8 @@ def search_facilities(demand: DataFrame, costs: DataFrame, capacity: DataFrame,
     candidate plus the fixed cost of the fewest hubs whose capacity covers the
     demand. Returns ``(plans, flows, history)`` like ``locate_facilities``.
     """
-    fvec = facility_vectors(costs)
-    months = month_vectors(demand, costs, capacity)
+    fvec = materialize(facility_vectors(costs))
+    months = materialize(month_vectors(demand, costs, capacity))
     cand = F.broadcast(fvec.select(F.col("facility").alias("__f"), F.col("cvec").alias("__c")))
     best_all = fvec.agg(F.array_agg("cvec").alias("__all"))
     lb = months.crossJoin(F.broadcast(best_all)).select(
