@@ -272,7 +272,7 @@ def locate_facilities(demand: DataFrame, costs: DataFrame, capacity: DataFrame,
     priced1 = _with_matrices(first, fvec).withColumn("budget", F.lit(None).cast("double")).mapInPandas(
         _price_sets(False, True), _PRICE_SCHEMA)
     priced1 = priced1.withColumn("total_cost", F.col("transport_cost") + F.col("n_hubs") * fixed_cost)
-    ub = priced1.groupBy("month_idx").agg(F.min("total_cost").alias("ub"))
+    ub = materialize(priced1.groupBy("month_idx").agg(F.min("total_cost").alias("ub")))
     lb1 = bounds.groupBy("month_idx").agg(F.min("bound").alias("lower_bound"), F.count(F.lit(1)).alias("open_sets"))
     hist1 = lb1.join(ub, "month_idx").select("month_idx", F.lit(1).alias("round"), "lower_bound",
                                              F.col("ub").alias("upper_bound"), "open_sets")
