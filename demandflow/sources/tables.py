@@ -159,24 +159,17 @@ def _read_if_exists(spark: SparkSession, path: str, fmt: str) -> DataFrame | Non
         return None
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The cluster's shared checkpoint folder: the context's setting, else ``spark.checkpoint.dir``."""
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder: the context's, else ``spark.checkpoint.dir``, else one in the warehouse."""
     current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir()
-    return None
+    if not current:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/checkpoints")
+        current = spark.sparkContext.getCheckpointDir()
+    return current
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` by a reliable checkpoint in the shared checkpoint folder.
-
-    Without a configured folder the plan is returned unchanged, so it is simply
-    recomputed where it is used again.
-    """
-    if checkpoint_dir(df.sparkSession) is None:
-        return df
+    """Cut the lineage of ``df`` by a reliable checkpoint in the shared checkpoint folder."""
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
