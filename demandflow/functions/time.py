@@ -6,12 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text layouts accepted for review dates, tried in this order.
-TIMESTAMP_TEXT_FORMATS = [
-    "yyyy-MM-dd HH:mm:ss",
-    "yyyy-MM-dd",
-    "yyyy-MM-dd'T'HH:mm:ss",
-    "yyyy/MM/dd HH:mm",
-]
+# Date texts of raw exports: "2017-03-01 00:00:00", "2017-03-01", "2017-03-01T10:00:00" and "2017/03/01 10:00".
+TIMESTAMP_TEXT = r"^(\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d)?|\d{4}/\d\d/\d\d \d\d:\d\d)$"
 
 
 def _col(c: str | Column) -> Column:
@@ -24,11 +20,13 @@ def week_start(c: str | Column) -> Column:
     return F.date_sub(F.to_date(v), F.weekday(v))
 
 
-def parse_timestamp_text(c: str | Column, formats: list[str] | None = None) -> Column:
-    """First layout that parses the whole trimmed text, as ``timestamp_ntz``; else null."""
+def parse_timestamp_text(c: str | Column) -> Column:
+    """The trimmed text as ``timestamp_ntz`` if it has one of the known layouts and is a real date; else null.
+
+    The wall-clock time is kept as written, whatever the session time zone.
+    """
     v = F.trim(_col(c))
-    parsed = [F.try_to_timestamp(v, F.lit(f)).cast("timestamp_ntz") for f in formats or TIMESTAMP_TEXT_FORMATS]
-    return F.coalesce(*parsed)
+    return F.when(v.rlike(TIMESTAMP_TEXT), F.translate(v, "/", "-").try_cast("timestamp_ntz"))
 
 
 def add_freq_steps(start: str | Column, freq: str | Column, steps: str | Column) -> Column:

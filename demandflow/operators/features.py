@@ -142,7 +142,8 @@ def sample_windows(panel: DataFrame, context=(30, 323), horizon=(10, 60), mode:
     """One random training window per series; draws are keyed by series and seed.
 
     ``horizon_len`` is drawn from ``horizon`` and ``context_len`` from
-    ``context``, then capped so that together they fit the series (series
+    ``context``, then capped so that together they fit the series: the horizon leaves room for
+    the shortest context, or is the shortest one where a series cannot hold both (series
     shorter than ``horizon[0] + 1`` rows give none). ``kept_steps``: all steps
     (``mode="all"``), one random step (``"one"``) or a random non-empty run of
     consecutive steps (``"slice"``).
@@ -150,7 +151,8 @@ def sample_windows(panel: DataFrame, context=(30, 323), horizon=(10, 60), mode:
     keys = keys or ["unique_id"]
     kc = [F.col(k) for k in keys]
     a = series_arrays(panel, keys).filter(F.col("n") >= horizon[0] + 1)
-    h = F.least(int_between(keyed_uniform(seed, "horizon", *kc), horizon[0], horizon[1]), F.col("n") - 1)
+    h = F.least(int_between(keyed_uniform(seed, "horizon", *kc), horizon[0], horizon[1]),
+                F.greatest(F.col("n") - context[0], F.lit(horizon[0])))
     a = a.withColumn("horizon_len", h.cast("int"))
     c = F.least(int_between(keyed_uniform(seed, "context", *kc), context[0], context[1]),
                 F.col("n") - F.col("horizon_len"))

@@ -8,8 +8,8 @@ bounded, and only the line table behind the freight rate grows with the data.
 Per month the problem is: minimise ``sum C_ij x_ij + f |H|`` over hub sets
 ``H`` of at most ``k`` candidates and flows ``x >= 0`` meeting every demand
 with at most ``S`` out of each open hub. The search runs as Spark jobs:
-enumerate sets with their ``w = 0`` bounds, price the best-bounded set per
-month for an upper bound, tighten the bounds of the survivors with Lagrangian
+price greedily grown sets for an upper bound, grow every set whose ``w = 0``
+bound can still beat it, tighten the bounds of the survivors with Lagrangian
 hub prices, and price exactly (a per-set transportation solve in
 ``mapInPandas``) only those whose bound does not exceed the upper bound.
 """
@@ -231,20 +231,72 @@ def _with_matrices(sets_bounds: DataFrame, fvec: DataFrame) -> DataFrame:
     return j.withColumn("cmat", F.transform("hubs", lambda h: F.element_at(F.col("__cmap"), h))).drop("__cmap")
 
 
-def count_sets(n_candidates: int, k: int) -> int:
-    """Number of non-empty hub sets of at most ``k`` out of ``n_candidates``."""
-    return sum(math.comb(n_candidates, i) for i in range(1, min(k, n_candidates) + 1))
+def _with_later(fvec: DataFrame) -> DataFrame:
+    """Add ``later``: per destination the cheapest cost among candidates after this one (infinite for the last)."""
+    cells = fvec.select("facility", "cvec", F.posexplode("cvec").alias("j", "c"))
+    after = Window.partitionBy("j").orderBy(F.desc("facility")).rowsBetween(Window.unboundedPreceding, -1)
+    cells = cells.withColumn("c", F.coalesce(F.min("c").over(after), F.lit(float("inf"))))
+    later = F.transform(F.array_sort(F.collect_list(F.struct("j", "c"))), lambda x: x["c"])
+    return cells.groupBy("facility", "cvec").agg(later.alias("later"))
+
+
+def _greedy_sets(fvec: DataFrame, months: DataFrame, k: int) -> DataFrame:
+    """One set per month and size up to ``k``, each grown from the last by the hub that saves most transport."""
+    cand = F.broadcast(fvec.select(F.col("facility").alias("__f"), F.col("cvec").alias("__c")))
+    vectors = F.broadcast(months.select("month_idx", "dvec"))
+    grown = months.select("month_idx").crossJoin(cand).select("month_idx", F.array("__f").alias("hubs"), F.col("__c").alias("mins"))
+    found = None
+    for size in range(k):
+        if size:
+            grown = level.crossJoin(cand).where(~F.array_contains("hubs", F.col("__f"))).select(
+                "month_idx", F.array_sort(F.concat("hubs", F.array("__f"))).alias("hubs"),
+                F.zip_with("mins", "__c", lambda a, b: F.least(a, b)).alias("mins"))
+        priced = grown.join(vectors, "month_idx").select("month_idx", "hubs", "mins", _dot(F.col("mins"), F.col("dvec")).alias("cost"))
+        level = materialize(priced.groupBy("month_idx").agg(F.min_by(F.struct("hubs", "mins"), F.struct("cost", "hubs")).alias("s"))
+                            .select("month_idx", "s.hubs", "s.mins"))
+        found = level if found is None else found.unionByName(level)
+    return found.select("month_idx", "hubs", F.size("hubs").alias("n_hubs"), "mins")
+
+
+def promising_sets(fvec: DataFrame, months: DataFrame, ub: DataFrame, k: int, fixed_cost: float, tolerance: float = 1e-9,
+                   require_capacity: bool = True) -> DataFrame:
+    """Every hub set whose bound does not exceed the month's best known cost ``ub``: ``(month_idx, hubs, n_hubs, bound)``.
+
+    Sets grow level by level in hub order. A set is grown only while its fixed costs with one more hub, and every
+    destination at the cheapest of its own and all later hubs, can still beat ``ub``; no set within the bound is lost.
+    From the second level on the sets are spread over all tasks.
+    """
+    cand = F.broadcast(_with_later(fvec).select(F.col("facility").alias("__f"), F.col("cvec").alias("__c"), F.col("later").alias("__l")))
+    known = F.broadcast(months.join(ub, "month_idx").select("month_idx", "dvec", "capacity", "total_demand", "ub"))
+    grown = ub.select("month_idx").crossJoin(cand).select(
+        "month_idx", F.array("__f").alias("hubs"), F.col("__f").alias("__last"), F.col("__c").alias("mins"), F.col("__l").alias("later"))
+    levels = []
+    for size in range(1, k + 1):
+        if size > 1:
+            grown = levels[-1].where("grows").join(cand, F.col("__f") > F.col("__last")).select(
+                "month_idx", F.concat("hubs", F.array("__f")).alias("hubs"), F.col("__f").alias("__last"),
+                F.zip_with("mins", "__c", lambda a, b: F.least(a, b)).alias("mins"), F.col("__l").alias("later"))
+            grown = grown.repartition("month_idx", "hubs")
+        limit = F.col("ub") + tolerance * F.greatest(F.lit(1.0), F.abs("ub"))
+        best = F.zip_with("mins", "later", lambda a, b: F.least(a, b))
+        level = grown.join(known, "month_idx").withColumns({
+            "bound": fixed_cost * size + _dot(F.col("mins"), F.col("dvec")),
+            "grows": fixed_cost * (size + 1) + _dot(best, F.col("dvec")) <= limit,
+            "fits": (F.lit(not require_capacity) | (size * F.col("capacity") >= F.col("total_demand")))})
+        level = level.withColumn("fits", F.col("fits") & (F.col("bound") <= limit)).where(F.col("fits") | F.col("grows"))
+        levels.append(materialize(level.select("month_idx", "hubs", "__last", "mins", "bound", "grows", "fits")))
+    out = levels[0]
+    for level in levels[1:]:
+        out = out.unionByName(level)
+    return out.where("fits").select("month_idx", "hubs", F.size("hubs").alias("n_hubs"), "bound")
 
 
 def locate_facilities(demand: DataFrame, costs: DataFrame, capacity: DataFrame, k: int = MAX_HUBS,
-                      fixed_cost: float = FIXED_OPEN_COST, tolerance: float = 1e-9, first_priced: int = 8,
-                      max_sets: int | None = 5_000_000, swap_rounds: int = 20):
+                      fixed_cost: float = FIXED_OPEN_COST, tolerance: float = 1e-9):
     """Cheapest set of at most ``k`` capacity-limited hubs per month, with optimal flows.
 
-    ``first_priced`` sets per month with the smallest ``w = 0`` bounds are
-    priced first to get the upper bound that prunes the rest. When there are
-    more than ``max_sets`` candidate sets per month, a greedy-add and swap
-    search (``search_facilities``) runs instead and plans are ``Heuristic``.
+    Greedily grown sets are priced first; their cheapest plan prunes the search over all other sets, which
+    stays exact whatever the number of candidates.
 
     Returns ``(plans, flows, history)``:
 
@@ -255,35 +307,33 @@ def locate_facilities(demand: DataFrame, costs: DataFrame, capacity: DataFrame,
     * ``history``: ``month_idx, round, lower_bound, upper_bound, open_sets`` after
       each round of bounding and pricing.
     """
-    spark = demand.sparkSession
     # Both are small (candidates and months, each with one vector over destinations)
     # and feed every round, so they are computed once.
     fvec = materialize(facility_vectors(costs))
-    if max_sets is not None and count_sets(fvec.count(), k) > max_sets:
-        return search_facilities(demand, costs, capacity, k, fixed_cost, swap_rounds)
     months = materialize(month_vectors(demand, costs, capacity))
-    sets = candidate_sets(fvec, k)
-    bounds = set_bounds(sets, months, fixed_cost).select(
-        "month_idx", "hubs", "n_hubs", "bound", "dvec", "capacity", F.lit(float(fixed_cost)).alias("fixed"))
-    bounds = bounds.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else bounds.cache()
-
-    # Round 1: price the best-bounded sets of each month for an upper bound.
-    first = top_k_per_group(bounds, ["month_idx"], [F.col("bound"), F.col("n_hubs"), F.col("hubs")], first_priced)
-    priced1 = _with_matrices(first, fvec).withColumn("budget", F.lit(None).cast("double")).mapInPandas(
+
+    def priceable(sets: DataFrame) -> DataFrame:
+        """Add the month's demand and capacity to the few sets that are priced."""
+        return sets.join(F.broadcast(months.select("month_idx", "dvec", "capacity")), "month_idx").withColumn("fixed", F.lit(float(fixed_cost)))
+
+    # Round 1: price greedy sets for an upper bound, then find every set that can still beat it.
+    greedy = set_bounds(_greedy_sets(fvec, months, k).drop("month_idx").distinct(), months, fixed_cost)
+    greedy = priceable(greedy.select("month_idx", "hubs", "n_hubs", "bound"))
+    priced1 = _with_matrices(greedy, fvec).withColumn("budget", F.lit(None).cast("double")).mapInPandas(
         _price_sets(False, True), _PRICE_SCHEMA)
     priced1 = priced1.withColumn("total_cost", F.col("transport_cost") + F.col("n_hubs") * fixed_cost)
-    ub = materialize(priced1.groupBy("month_idx").agg(F.min("total_cost").alias("ub")))
+    ub = materialize(priced1.groupBy("month_idx").agg(F.min("total_cost").alias("ub")).where("ub is not null"))
+    bounds = promising_sets(fvec, months, ub, k, fixed_cost, tolerance)
     lb1 = bounds.groupBy("month_idx").agg(F.min("bound").alias("lower_bound"), F.count(F.lit(1)).alias("open_sets"))
     hist1 = lb1.join(ub, "month_idx").select("month_idx", F.lit(1).alias("round"), "lower_bound",
                                              F.col("ub").alias("upper_bound"), "open_sets")
 
     # Round 2: tighten bounds of sets not already beaten, then price the survivors.
     slack = F.lit(tolerance) * F.greatest(F.lit(1.0), F.abs("ub"))
-    alive = bounds.join(F.broadcast(ub), "month_idx").filter(F.col("bound") <= F.col("ub") + slack)
+    alive = priceable(bounds).join(F.broadcast(ub), "month_idx")
     alive = alive.withColumn("budget", F.col("ub") - F.col("n_hubs") * fixed_cost)
     priced = _with_matrices(alive, fvec).mapInPandas(_price_sets(True, True), _PRICE_SCHEMA)
-    priced = priced.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else priced.cache()
-    priced = priced.join(F.broadcast(ub), "month_idx")
+    priced = materialize(priced).join(F.broadcast(ub), "month_idx")
     survivors = priced.filter(F.col("improved_bound") <= F.col("ub") + slack)
     lb2 = survivors.groupBy("month_idx").agg(F.min("improved_bound").alias("lower_bound"),
                                              F.count(F.lit(1)).alias("open_sets"))
@@ -296,13 +346,13 @@ def locate_facilities(demand: DataFrame, costs: DataFrame, capacity: DataFrame,
                         F.col("total_cost").alias("upper_bound"), F.lit(0).cast("bigint").alias("open_sets"))
     history = hist1.unionByName(hist2).unionByName(hist3)
 
-    plans, flows = _plans_and_flows(best, costs, capacity, fixed_cost, "Optimal")
+    plans, flows = _plans_and_flows(best, costs, capacity, fixed_cost)
     return plans, flows, history
 
 
-def _plans_and_flows(best: DataFrame, costs: DataFrame, capacity: DataFrame, fixed_cost: float, status: str):
+def _plans_and_flows(best: DataFrame, costs: DataFrame, capacity: DataFrame, fixed_cost: float):
     plans_ok = best.join(F.broadcast(capacity.select("month_idx", "capacity")), "month_idx").select(
-        "month_idx", F.lit(status).alias("status"), F.col("hubs").alias("opened_hubs"), "n_hubs",
+        "month_idx", F.lit("Optimal").alias("status"), F.col("hubs").alias("opened_hubs"), "n_hubs",
         "transport_cost", (F.col("n_hubs") * fixed_cost).alias("fixed_cost"), "total_cost",
         F.col("capacity").alias("s_cap"))
     infeasible = capacity.join(best.select("month_idx"), "month_idx", "left_anti").select(
@@ -323,98 +373,16 @@ def _plans_and_flows(best: DataFrame, costs: DataFrame, capacity: DataFrame, fix
     return plans, flows
 
 
-def search_facilities(demand: DataFrame, costs: DataFrame, capacity: DataFrame, k: int = MAX_HUBS,
-                      fixed_cost: float = FIXED_OPEN_COST, swap_rounds: int = 20):
-    """Greedy-add then swap search for the hub sets when exact enumeration is too large.
-
-    Greedy: grow each month's set one hub at a time by the smallest ``w = 0``
-    bound up to ``k`` hubs. Swap: price exactly every neighbour (one member
-    replaced by a non-member, or dropped) and move to the cheapest while it
-    improves. Each round prices at most ``k * n`` sets per month, in one
-    ``mapInPandas`` job. ``history`` reports, per round, the plan cost and a
-    valid lower bound for any set: every destination at its cheapest
-    candidate plus the fixed cost of the fewest hubs whose capacity covers the
-    demand. Returns ``(plans, flows, history)`` like ``locate_facilities``.
-    """
-    fvec = materialize(facility_vectors(costs))
-    months = materialize(month_vectors(demand, costs, capacity))
-    cand = F.broadcast(fvec.select(F.col("facility").alias("__f"), F.col("cvec").alias("__c")))
-    best_all = fvec.agg(F.array_agg("cvec").alias("__all"))
-    lb = months.crossJoin(F.broadcast(best_all)).select(
-        "month_idx",
-        (F.aggregate(F.zip_with("dvec", F.transform(F.sequence(F.lit(1), F.size("dvec")),
-                                                     lambda j: F.array_min(F.transform("__all", lambda v: F.element_at(v, j)))),
-                                 lambda d, c: d * c), F.lit(0.0), lambda a, x: a + x)
-         + fixed_cost * F.ceil(F.col("total_demand") / F.col("capacity"))).alias("lower_bound"))
-
-    def bounded(sets: DataFrame) -> DataFrame:
-        """Month-specific sets ``(month_idx, hubs, mins)`` with their ``w = 0`` bound."""
-        j = sets.join(F.broadcast(months), "month_idx")
-        return j.withColumn("n_hubs", F.size("hubs")).withColumn(
-            "bound", F.col("n_hubs") * fixed_cost + _dot(F.col("mins"), F.col("dvec")))
-
-    start = months.select("month_idx").crossJoin(cand).select(
-        "month_idx", F.array("__f").alias("hubs"), F.col("__c").alias("mins"))
-    current = bounded(start).groupBy("month_idx").agg(F.min_by(F.struct("hubs", "mins"), F.struct("bound", "hubs")).alias("s")) \
-        .select("month_idx", "s.hubs", "s.mins")
-    for _ in range(k - 1):
-        grown = current.crossJoin(cand).filter(~F.array_contains("hubs", F.col("__f"))).select(
-            "month_idx", F.array_sort(F.concat("hubs", F.array("__f"))).alias("hubs"),
-            F.zip_with("mins", "__c", lambda a, b: F.least(a, b)).alias("mins"))
-        current = bounded(grown).groupBy("month_idx").agg(
-            F.min_by(F.struct("hubs", "mins"), F.struct("bound", "hubs")).alias("s")).select("month_idx", "s.hubs", "s.mins")
-        current = current.checkpoint(eager=True) if demand.sparkSession.sparkContext.getCheckpointDir() else current.cache()
-
-    def price(sets: DataFrame) -> DataFrame:
-        b = bounded(sets).select("month_idx", "hubs", "n_hubs", "bound", "dvec", "capacity",
-                                 F.lit(float(fixed_cost)).alias("fixed"))
-        out = _with_matrices(b, fvec).withColumn("budget", F.lit(None).cast("double")).mapInPandas(
-            _price_sets(False, True), _PRICE_SCHEMA)
-        return out.filter(F.col("transport_cost").isNotNull()).withColumn(
-            "total_cost", F.col("transport_cost") + F.col("n_hubs") * fixed_cost)
-
-    def with_mins(sets: DataFrame) -> DataFrame:
-        m = fvec.agg(F.map_from_entries(F.collect_list(F.struct("facility", "cvec"))).alias("__m"))
-        j = sets.crossJoin(F.broadcast(m))
-        vecs = F.transform("hubs", lambda h: F.element_at(F.col("__m"), h))
-        mins = F.aggregate(F.slice(vecs, 2, k), F.element_at(vecs, 1), lambda a, v: F.zip_with(a, v, lambda x, y: F.least(x, y)))
-        return j.select("month_idx", "hubs", mins.alias("mins"))
-
-    best = price(current.select("month_idx", "hubs", "mins"))
-    best = best.checkpoint(eager=True) if demand.sparkSession.sparkContext.getCheckpointDir() else best.cache()
-    history = [best.select("month_idx", F.lit(1).alias("round"), "total_cost")]
-    for rnd in range(swap_rounds):
-        cur = best.select("month_idx", "hubs")
-        members = cur.select("month_idx", "hubs", F.explode("hubs").alias("__out"))
-        swapped = members.crossJoin(cand.select("__f")).filter(~F.array_contains("hubs", F.col("__f"))).select(
-            "month_idx", F.array_sort(F.concat(F.array_remove("hubs", F.col("__out")), F.array("__f"))).alias("hubs"))
-        dropped = members.filter(F.size("hubs") > 1).select(
-            "month_idx", F.array_sort(F.array_remove("hubs", F.col("__out"))).alias("hubs"))
-        neigh = with_mins(swapped.unionByName(dropped).distinct())
-        priced = price(neigh).unionByName(best.select(*price(neigh).columns))
-        nxt = priced.groupBy("month_idx").agg(F.min_by(F.struct(*priced.columns), plan_order_key()).alias("p")).select("p.*")
-        nxt = nxt.checkpoint(eager=True) if demand.sparkSession.sparkContext.getCheckpointDir() else nxt.cache()
-        history.append(nxt.select("month_idx", F.lit(rnd + 2).alias("round"), "total_cost"))
-        moved = nxt.alias("n").join(best.alias("b"), "month_idx").filter(F.col("n.hubs") != F.col("b.hubs")).limit(1).count()
-        best = nxt
-        if moved == 0:
-            break
-    hist = history[0]
-    for h in history[1:]:
-        hist = hist.unionByName(h)
-    hist = hist.join(lb, "month_idx").select("month_idx", "round", "lower_bound", F.col("total_cost").alias("upper_bound"),
-                                             F.lit(None).cast("bigint").alias("open_sets"))
-    plans, flows = _plans_and_flows(best, costs, capacity, fixed_cost, "Heuristic")
-    return plans, flows, hist
-
-
 def uncapacitated_plans(demand: DataFrame, costs: DataFrame, capacity: DataFrame, k: int = MAX_HUBS,
                         fixed_cost: float = FIXED_OPEN_COST) -> DataFrame:
     """Cheapest set of at most ``k`` hubs per month when capacity is ignored (each destination to its nearest hub)."""
     fvec = facility_vectors(costs)
     months = month_vectors(demand, costs, capacity)
-    b = set_bounds(candidate_sets(fvec, k), months, fixed_cost, require_capacity=False)
-    b = b.withColumn("total_cost", F.col("bound"))
+    fvec, months = materialize(fvec), materialize(months)
+    greedy = set_bounds(_greedy_sets(fvec, months, k).drop("month_idx").distinct(), months, fixed_cost, require_capacity=False)
+    ub = materialize(greedy.groupBy("month_idx").agg(F.min("bound").alias("ub")))
+    b = promising_sets(fvec, months, ub, k, fixed_cost, require_capacity=False).withColumn("total_cost", F.col("bound"))
+    b = b.withColumn("transport_lb", F.col("bound") - F.col("n_hubs") * fixed_cost)
     best = b.groupBy("month_idx").agg(F.min_by(F.struct("hubs", "n_hubs", "total_cost", "transport_lb"),
                                                plan_order_key()).alias("p"))
     return best.select("month_idx", F.col("p.hubs").alias("hubs"), F.col("p.n_hubs").alias("n_hubs"),

@@ -1,109 +1,58 @@
 """Exact quantiles of a large column without gathering it into one task.
 
-Spark's exact ``percentile`` keeps every distinct value of a group in one
-aggregation buffer, which for a global quantile over a growing table means one
-task holding the whole column. Here the order statistics are found by
-distributed selection instead: each pass draws pivots from an approximate
-quantile sketch inside the current value interval, counts exactly how many
-values fall below each pivot (one distributed aggregate), and narrows the
-interval to the pivot gap holding the wanted rank. Once an interval holds at
-most ``gather_limit`` values, those few values are sorted in one small task.
+The distinct values are counted, spread over the tasks by value range and given the number of values up to and
+including each. An order statistic is then the one row whose counts enclose its rank, and all wanted ranks are
+read in one pass. Ties cost nothing, since equal values are one row.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandflow.sources.tables import materialize
 
-def order_statistics(df: DataFrame, col: str, ranks: list[int], pivots: int = 64, gather_limit: int = 50000,
-                     max_passes: int = 20) -> dict[int, float]:
-    """Values at 0-based ``ranks`` of ``col`` in ascending order (nulls excluded)."""
-    values = df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    out: dict[int, float] = {}
-    for r in sorted(set(ranks)):
-        lo, hi, below = -math.inf, math.inf, 0  # interval (lo, hi], with `below` values <= lo
-        for _ in range(max_passes):
-            sub = values.filter((F.col("v") > F.lit(lo)) & (F.col("v") <= F.lit(hi)))
-            n_sub = sub.count()
-            k = r - below
-            if n_sub <= gather_limit:
-                vals = sorted(x[0] for x in sub.orderBy("v").collect())
-                out[r] = vals[k]
-                break
-            probs = [(i + 1) / (pivots + 1) for i in range(pivots)]
-            piv = sub.agg(F.percentile_approx("v", probs, 10000).alias("p")).first()["p"]
-            piv = sorted(set(float(p) for p in piv))
-            counts = sub.agg(*[F.count_if(F.col("v") <= F.lit(p)).alias(f"c{i}") for i, p in enumerate(piv)]).first()
-            new_lo, new_hi, new_below = lo, hi, below
-            for i, p in enumerate(piv):
-                c = counts[f"c{i}"]
-                if c <= k:
-                    new_lo, new_below = p, below + c
-                else:
-                    new_hi = p
-                    break
-            if (new_lo, new_hi) == (lo, hi):
-                # All remaining values share a pivot: that value is the answer.
-                out[r] = new_hi if math.isfinite(new_hi) else new_lo
-                break
-            lo, hi, below = new_lo, new_hi, new_below
-        else:
-            raise RuntimeError("order statistic selection did not converge")
-    return out
 
+def counted_values(df: DataFrame, col: str) -> DataFrame:
+    """Distinct values ``v`` of ``col`` (nulls left out), their count ``n`` and the number of values ``upto`` each."""
+    values = df.select(F.col(col).cast("double").alias("v")).where("v is not null").groupBy("v").agg(F.count("*").alias("n"))
+    spread = materialize(values.repartitionByRange("v").withColumn("part", F.spark_partition_id()))
+    sizes = spread.groupBy("part").agg(F.sum("n").alias("size"))  # one row per task
+    before = sizes.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("before"))
+    running = F.sum("n").over(Window.partitionBy("part").orderBy("v"))
+    return spread.join(F.broadcast(before), "part").select("v", "n", (F.col("before") + running).alias("upto"))
 
-def interpolate(sorted_values: list[float], q: float) -> float:
-    """Quantile ``q`` of an ascending list by the usual ``(n - 1) q`` linear rule."""
-    h = q * (len(sorted_values) - 1)
-    a, b = math.floor(h), math.ceil(h)
-    return sorted_values[a] + (h - a) * (sorted_values[b] - sorted_values[a])
 
+def order_statistics(counted: DataFrame, ranks: list[int]) -> dict[int, float]:
+    """Values at 0-based ``ranks`` in ascending order, from ``counted_values``."""
+    ranks = sorted(set(ranks))
+    at = [F.max(F.when((F.col("upto") > r) & (F.col("upto") - F.col("n") <= r), F.col("v"))) for r in ranks]
+    return dict(zip(ranks, counted.agg(*at).first(), strict=True))
 
-def exact_quantiles(df: DataFrame, col: str, probs: list[float], gather_limit: int = 50000,
-                    **kw) -> dict[float, float | None]:
-    """Linearly interpolated quantiles (the usual ``(n - 1) q`` rule) of ``col``; ``None`` when empty.
 
-    A column of at most ``gather_limit`` values is sorted in one small task;
-    larger ones go through distributed selection.
-    """
-    values = df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    n = values.count()
-    if n == 0:
-        return {q: None for q in probs}
-    if n <= gather_limit:
-        vals = sorted(r[0] for r in values.collect())
-        return {q: interpolate(vals, q) for q in probs}
-    need = {}
-    for q in probs:
-        h = q * (n - 1)
-        need[q] = (math.floor(h), math.ceil(h), h - math.floor(h))
-    stats = order_statistics(values, "v", [r for a, b, _ in need.values() for r in (a, b)],
-                             gather_limit=gather_limit, **kw)
-    return {q: stats[a] + f * (stats[b] - stats[a]) for q, (a, b, f) in need.items()}
+def _interpolated(counted: DataFrame, positions: list[float]) -> list[float]:
+    found = order_statistics(counted, [r for h in positions for r in (math.floor(h), math.ceil(h))])
+    return [found[math.floor(h)] + (h - math.floor(h)) * (found[math.ceil(h)] - found[math.floor(h)]) for h in positions]
 
 
-def trimmed_median(df: DataFrame, col: str, lo_q: float = 0.05, hi_q: float = 0.95,
-                   gather_limit: int = 50000) -> tuple[float | None, int]:
-    """Median of the values within the inclusive ``[lo_q, hi_q]`` quantiles, and how many there are.
+def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> dict[float, float | None]:
+    """Linearly interpolated quantiles (the usual ``(n - 1) q`` rule) of ``col``; ``None`` when empty."""
+    counted = materialize(counted_values(df, col))
+    n = counted.agg(F.max("upto")).first()[0]
+    return dict(zip(probs, _interpolated(counted, [q * (n - 1) for q in probs]) if n else [None] * len(probs), strict=True))
 
-    Small columns are trimmed in one small task; large ones by two rounds of
-    distributed selection and one distributed count.
-    """
-    values = df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    n = values.count()
-    if n == 0:
+
+def trimmed_median(df: DataFrame, col: str, lo_q: float = 0.05, hi_q: float = 0.95) -> tuple[float | None, int]:
+    """Median of the values within the inclusive ``[lo_q, hi_q]`` quantiles, and how many there are."""
+    counted = materialize(counted_values(df, col))
+    n = counted.agg(F.max("upto")).first()[0]
+    if not n:
         return None, 0
-    if n <= gather_limit:
-        vals = sorted(r[0] for r in values.collect())
-        lo, hi = interpolate(vals, lo_q), interpolate(vals, hi_q)
-        kept = [v for v in vals if lo <= v <= hi]
-        return (interpolate(kept, 0.5), len(kept)) if kept else (None, 0)
-    qs = exact_quantiles(values, "v", [lo_q, hi_q], gather_limit=gather_limit)
-    kept = values.filter((F.col("v") >= F.lit(qs[lo_q])) & (F.col("v") <= F.lit(qs[hi_q])))
-    med = exact_quantiles(kept, "v", [0.5], gather_limit=gather_limit)[0.5]
-    if med is None:
+    lo, hi = _interpolated(counted, [lo_q * (n - 1), hi_q * (n - 1)])
+    kept = counted.where(F.col("v").between(lo, hi)).agg(F.min(F.col("upto") - F.col("n")), F.max("upto")).first()
+    if kept[0] is None:
         return None, 0
-    return med, kept.count()
+    first, size = kept[0], kept[1] - kept[0]
+    return _interpolated(counted, [first + (size - 1) / 2])[0], size

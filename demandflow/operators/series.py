@@ -68,8 +68,7 @@ def tail_values(packs: DataFrame, n: int, pad: bool = False, pad_to: int | None
     want = F.least(F.col("__longest"), F.lit(n))
     fill = packs.crossJoin(F.broadcast(longest)).select(
         "series_id", "dataset", "item_id",
-        F.explode(F.sequence(F.lit(1), F.greatest(want - size, F.lit(0)))).alias("__k"),
-    ).filter(F.col("__k") > 0)
+        F.explode(F.when(want > size, F.sequence(F.lit(1), want - size))).alias("__k"))
     pads = fill.select("series_id", "dataset", "item_id", (-F.col("__k")).cast("int").alias("pos"),
                        F.lit(None).cast("timestamp_ntz").alias("ds"), F.lit(0.0).alias("y"))
     return out.unionByName(pads)
@@ -81,12 +80,13 @@ def holdout_windows(packs: DataFrame, horizon: int = 24, context: int = 512, eva
 
     ``step`` = 1-based position minus ``n - horizon``: 1..horizon on targets, 0 for
     the last history value, negative before. ``scored`` marks targets with
-    ``step <= eval_steps``. Series with ``n <= horizon`` give no rows.
+    ``step <= eval_steps``. Series with ``n <= horizon`` give no rows, nor, with
+    ``require_full``, those with less than the whole context.
     """
     eval_steps = horizon if eval_steps is None else eval_steps
     size = F.size("target")
     first = F.greatest(size - horizon - context, F.lit(0))
-    p = packs.filter(size > horizon).withColumns({"__n": size, "__first": first})
+    p = packs.filter(size >= horizon + context if require_full else size > horizon).withColumns({"__n": size, "__first": first})
     ex = p.select("series_id", "dataset", "start", "freq", "__n", "__first",
                   F.posexplode(F.slice("target", F.col("__first") + 1, F.col("__n") - F.col("__first")))
                   .alias("__i", "y"))

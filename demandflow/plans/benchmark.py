@@ -6,7 +6,7 @@ score jobs read ``model_scores`` (one row per stored evaluation run).
 
 from __future__ import annotations
 
-import os
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from demandflow.functions.time import calendar_columns
 from demandflow.operators import evaluate as E
 from demandflow.operators import series as S
-from demandflow.sources.tables import read_table
+from demandflow.sources.tables import checkpoint_dir, list_folder, materialize, read_table
 
 GRID_CONTEXTS = [64, 128, 256, 512]
 GRID_HORIZONS = [8, 24, 48]
@@ -71,18 +71,21 @@ def pooled_forecast_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backtest_grid(spark: SparkSession, root: str, contexts: list[int] | None = None,
-                  horizons: list[int] | None = None) -> DataFrame:
+                  horizons: list[int] | None = None, stored: DataFrame | None = None) -> DataFrame:
     """Seasonal naive scores per dataset for every (context, horizon) cell of the grid.
 
     Each series row is repeated once per grid cell (a fixed, small grid) and
     scored with array expressions; one aggregation per (dataset, context,
-    horizon) averages the defined per-series values.
+    horizon) averages the defined per-series values. Cells that ``stored`` already
+    holds for a dataset are left out before anything is scored.
     """
     contexts, horizons = contexts or GRID_CONTEXTS, horizons or GRID_HORIZONS
     cells = F.array(*[F.struct(F.lit(c).alias("context"), F.lit(h).alias("horizon"))
                       for c in contexts for h in horizons])
     p = packs(spark, root).withColumn("__cell", F.explode(cells))
     p = p.select("*", "__cell.context", "__cell.horizon").drop("__cell")
+    if stored is not None:
+        p = p.join(F.broadcast(stored.select("dataset", "context", "horizon").distinct()), ["dataset", "context", "horizon"], "left_anti")
     p = p.filter(F.size("target") > F.col("horizon"))
     p = S.window_arrays(p, F.col("horizon"), F.col("context"))
     p = p.filter(~F.exists("hist", lambda x: x.isNull()) & ~F.exists("tgt", lambda x: x.isNull()))
@@ -111,30 +114,22 @@ def run_resume_sweep(spark: SparkSession, root: str, store: str, contexts: list[
     last appended chunk without repeating a key.
     """
     contexts, horizons = contexts or GRID_CONTEXTS, horizons or GRID_HORIZONS
-    keys = ["dataset", "context", "horizon"]
     for c in contexts:
-        stored = _stored_scores(spark, store)
-        done_h = {r.horizon for r in stored.filter(F.col("context") == c).select("horizon").distinct().collect()}
-        todo = [h for h in horizons if h not in done_h]
-        if not todo:
-            continue
-        fresh = backtest_grid(spark, root, [c], todo).join(stored.select(*keys), keys, "left_anti")
-        fresh.write.mode("append").parquet(store)
+        fresh = materialize(backtest_grid(spark, root, [c], horizons, _stored_scores(spark, store)))
+        if not fresh.isEmpty():
+            fresh.write.mode("append").parquet(store)
     return _stored_scores(spark, store)
 
 
 def _stored_scores(spark: SparkSession, store: str) -> DataFrame:
-    if os.path.exists(store) and any(f.endswith(".parquet") for f in os.listdir(store)):
+    if any(f.endswith(".parquet") for f in list_folder(spark, store)):
         return spark.read.schema(GRID_SCHEMA).parquet(store)
     return spark.createDataFrame([], GRID_SCHEMA)
 
 
-def resumed_sweep(spark: SparkSession, root: str, stored: DataFrame | None = None) -> DataFrame:
-    """The stored score table plus grid rows for each key it lacks (no write; empty store by default)."""
-    keys = ["dataset", "context", "horizon"]
-    stored = stored if stored is not None else spark.createDataFrame([], GRID_SCHEMA)
-    fresh = backtest_grid(spark, root).join(stored.select(*keys), keys, "left_anti")
-    return stored.unionByName(fresh)
+def resumed_sweep(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The score table at ``store``, completed; by default a new table in the shared checkpoint folder."""
+    return run_resume_sweep(spark, root, store or f"{checkpoint_dir(spark)}/sweep-{uuid4().hex}")
 
 
 def robust_scaled_windows(spark: SparkSession, root: str, horizon: int = 24, context: int = 512,

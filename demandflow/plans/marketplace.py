@@ -17,7 +17,7 @@ from demandflow.operators import clean as C
 from demandflow.operators import geo as G
 from demandflow.operators import panel as P
 from demandflow.sources.schemas import MARKETPLACE_TABLES
-from demandflow.sources.tables import MarketplaceTables, materialize, read_table, write_table
+from demandflow.sources.tables import MarketplaceTables, materialize, read_table, write_table, table_path
 
 
 def line_facts(spark: SparkSession, root: str, approximate_median: bool = False) -> DataFrame:
@@ -203,8 +203,7 @@ def run_normalize_tables(spark: SparkSession, root: str, out_dir: str, tables: l
 
 def _existing_tables(root: str, tables: list[str] | None) -> list[str]:
     names = tables or MARKETPLACE_TABLES
-    found = [n for n in names if os.path.exists(os.path.join(root, f"{n}.parquet")) or
-             os.path.exists(os.path.join(root, n))]
+    found = [n for n in names if table_path(SparkSession.active(), root, n)]
     if not found:
         raise FileNotFoundError(f"no input table among {names} under {root}")
     return found

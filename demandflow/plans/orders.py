@@ -39,7 +39,7 @@ def route_delivery_lead_times(spark: SparkSession, root: str, accuracy: int = 10
     ln = t.order_lines.select(clean_id("order_id").alias("order_id"), clean_id("seller_id").alias("seller_id"))
     routes = ln.join(sellers, "seller_id").select("order_id", "origin").distinct()
     j = o.join(buyers, "customer_id").join(routes, "order_id")
-    lead = (F.unix_timestamp(F.col("delivered").cast("timestamp")) - F.unix_timestamp(F.col("bought").cast("timestamp"))) / SECONDS_PER_DAY
+    lead = F.timestamp_diff("SECOND", F.col("bought"), F.col("delivered")) / SECONDS_PER_DAY
     j = j.select(route_id("origin", "destination").alias("unique_id"), F.trunc(F.to_date("bought"), "month").alias("month"),
                  "order_id", lead.alias("lead_days"), (F.col("delivered") > F.col("estimated")).alias("late"))
     j = j.dropDuplicates(["unique_id", "order_id"])

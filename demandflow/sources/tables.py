@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,23 +11,33 @@ from pyspark.sql.types import StructType
 from demandflow.sources.schemas import RAW_SCHEMAS
 
 
-def _table_path(root: str, name: str) -> str:
-    for candidate in (f"{name}.parquet", name):
-        p = os.path.join(root, candidate)
-        if os.path.exists(p):
-            return p
-    return os.path.join(root, f"{name}.parquet")
+def list_folder(spark: SparkSession, path: str) -> dict[str, bool]:
+    """Names under ``path`` in any file system Spark can read, in order, and whether each is a folder.
+
+    A path that does not exist or is a file has none.
+    """
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(place) or not files.getFileStatus(place).isDirectory():
+        return {}
+    return dict(sorted((s.getPath().getName(), s.isDirectory()) for s in files.listStatus(place)))
+
+
+def table_path(spark: SparkSession, root: str, name: str) -> str | None:
+    """Where table ``name`` lies under ``root``: ``<name>.parquet`` or a folder ``<name>``; None if neither exists."""
+    names = list_folder(spark, root)
+    return next((f"{root}/{n}" for n in (f"{name}.parquet", name) if n in names), None)
 
 
 def find_table(root: str, name: str, extensions: tuple[str, ...] = (".parquet", ".csv")) -> str | None:
     """First path under ``root`` (searched depth-first, in name order) named ``name`` plus an extension."""
-    wanted = {name + e for e in extensions}
-    for folder, dirs, files in os.walk(root):
-        dirs.sort()
-        for entry in sorted(files + dirs):
-            if entry in wanted:
-                return os.path.join(folder, entry)
-    return None
+    spark = SparkSession.active()
+    names = list_folder(spark, root)
+    for entry in names:
+        if entry in {name + e for e in extensions}:
+            return f"{root}/{entry}"
+    inner = (find_table(f"{root}/{entry}", name, extensions) for entry, folder in names.items() if folder)
+    return next((p for p in inner if p), None)
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
@@ -39,7 +48,7 @@ def read_table(spark: SparkSession, root: str, name: str, schema: StructType | N
     Catalyst down to what the query uses.
     """
     schema = schema or RAW_SCHEMAS.get(name)
-    df = spark.read.parquet(_table_path(root, name))
+    df = spark.read.parquet(table_path(spark, root, name) or f"{root}/{name}.parquet")
     if schema is None:
         return df
     missing = [f.name for f in schema.fields if f.name not in df.columns]
@@ -76,7 +85,7 @@ def read_tables(
         if fmt == "csv":
             found[name] = read_csv(spark, p, RAW_SCHEMAS.get(name), multiline=True)
         else:
-            found[name] = read_table(spark, os.path.dirname(p), name)
+            found[name] = read_table(spark, p.rpartition("/")[0], name)
     if not found:
         raise FileNotFoundError(f"no input table among {names} under {root}")
     return found
@@ -151,12 +160,8 @@ def append_new_results(results: DataFrame, path: str, keys: list[str], fmt: str
 
 
 def _read_if_exists(spark: SparkSession, path: str, fmt: str) -> DataFrame | None:
-    if not os.path.exists(path):
-        return None
-    try:
-        return spark.read.format(fmt).load(path)
-    except Exception:
-        return None
+    written = any(n[0] not in "._" for n in list_folder(spark, path))
+    return spark.read.format(fmt).load(path) if written else None
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

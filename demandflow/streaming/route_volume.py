@@ -18,7 +18,6 @@ double-counts lines.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +28,7 @@ from demandflow.functions.text import clean_id, route_id
 from demandflow.operators import panel as P
 from demandflow.operators.geo import entity_regions
 from demandflow.sources.schemas import raw_schema
-from demandflow.sources.tables import MarketplaceTables, checkpoint_dir
+from demandflow.sources.tables import MarketplaceTables, checkpoint_dir, list_folder, table_path
 
 
 def _static_side(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
@@ -70,10 +69,10 @@ def start_route_volume_stream(spark: SparkSession, root: str, lines_path: str, t
     reader = spark.readStream.schema(raw_schema("order_lines"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(lines_path):
+    if lines_path.endswith(".parquet") and not list_folder(spark, lines_path):
         # A single file: stream its folder, keeping only that file name.
-        reader = reader.option("pathGlobFilter", os.path.basename(lines_path))
-        lines_path = os.path.dirname(lines_path)
+        lines_path, _, name = lines_path.rpartition("/")
+        reader = reader.option("pathGlobFilter", name)
     lines = reader.parquet(lines_path)
     orders, sellers, vols, med = _static_side(spark, root)
     agg = route_volume_updates(lines, orders, sellers, vols, med)
@@ -93,12 +92,10 @@ def start_route_volume_stream(spark: SparkSession, root: str, lines_path: str, t
 
 def read_panel(spark: SparkSession, table: str) -> DataFrame:
     """The latest committed version of a streaming panel table."""
-    epochs = sorted((d for d in os.listdir(table) if d.startswith("epoch=")), reverse=True) if os.path.isdir(table) else []
-    for e in epochs:
-        folder = os.path.join(table, e)
-        for a in sorted(os.listdir(folder)):
-            if os.path.exists(os.path.join(folder, a, "_SUCCESS")):
-                return spark.read.parquet(os.path.join(folder, a))
+    for epoch in sorted((d for d in list_folder(spark, table) if d.startswith("epoch=")), reverse=True):
+        for attempt in list_folder(spark, f"{table}/{epoch}"):
+            if "_SUCCESS" in list_folder(spark, f"{table}/{epoch}/{attempt}"):
+                return spark.read.parquet(f"{table}/{epoch}/{attempt}")
     raise FileNotFoundError(f"no committed panel version under {table}")
 
 
@@ -106,27 +103,11 @@ def stream_weekly_route_volume(spark: SparkSession, root: str, work_dir: str | N
     """Run the streaming panel over the order lines under ``root`` to completion and return the panel.
 
     ``work_dir`` holds the panel table and the stream checkpoint; by default a
-    fresh folder under the session's checkpoint folder (a temporary folder
-    only in local mode).
+    fresh folder under the session's checkpoint folder.
     """
-    base = work_dir or _work_folder(spark)
+    base = work_dir or f"{checkpoint_dir(spark)}/route-volume-stream-{uuid.uuid4().hex}"
     table, ck = os.path.join(base, "panel"), os.path.join(base, "checkpoint")
-    src = os.path.join(root, "order_lines.parquet")
-    if not os.path.exists(src):
-        src = os.path.join(root, "order_lines")
+    src = table_path(spark, root, "order_lines") or f"{root}/order_lines.parquet"
     q = start_route_volume_stream(spark, root, src, table, ck)
     q.awaitTermination()
     return read_panel(spark, table)
-
-
-def _work_folder(spark: SparkSession) -> str:
-    shared = checkpoint_dir(spark)
-    if shared:
-        base = shared[len("file:"):] if shared.startswith("file:") else shared
-        if "://" not in base:
-            os.makedirs(base, exist_ok=True)
-            return tempfile.mkdtemp(prefix="route-volume-stream-", dir=base)
-        return os.path.join(shared, f"route-volume-stream-{os.getpid()}-{id(spark)}")
-    if spark.sparkContext.master.startswith("local"):
-        return tempfile.mkdtemp(prefix="route-volume-stream-")
-    raise ValueError("set spark.checkpoint.dir to a shared folder for the stream's state and output")

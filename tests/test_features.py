@@ -66,7 +66,8 @@ def test_sample_windows_laws(spark):
     assert set(rows) == {"a", "b"}
     for sid, n in (("a", 80), ("b", 12)):
         r = rows[sid]
-        assert 10 <= r.horizon_len <= 60 and r.context_len >= 1 and r.context_len + r.horizon_len <= n
+        assert 10 <= r.horizon_len <= 60 and r.context_len + r.horizon_len <= n
+        assert r.context_len >= 30 if n >= 40 else (r.horizon_len, r.context_len) == (10, n - 10)
         assert len(r.target) == r.horizon_len and len(r.history) == r.context_len
         assert r.history[-1] + 1 == r.target[0]
         ks = r.kept_steps
@@ -112,3 +113,13 @@ def test_robust_stats_without_values_is_null(spark):
     st = S.robust_stats(F.col("h"))
     rows = df.select(*[v.alias(k) for k, v in st.items()]).collect()
     assert all(r["center"] is None and r["scale"] is None and r["n_valid"] == 0 for r in rows)
+
+
+def test_sample_windows_keep_both_bounds(spark):
+    long = [weekly(spark, list(range(n)), f"s{n}") for n in range(40, 100, 4)]
+    panel = long[0]
+    for p in long[1:]:
+        panel = panel.unionByName(p)
+    for seed in range(3):
+        rows = X.sample_windows(panel, seed=seed).collect()
+        assert len(rows) == 15 and all(r.context_len >= 30 and 10 <= r.horizon_len <= 60 for r in rows)

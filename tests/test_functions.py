@@ -60,3 +60,13 @@ def test_keyed_uniform_matches_md5_rule(spark):
     got = spark.range(1).select(keyed_uniform(0, "noise", F.lit("01_02"), F.lit("2018-01-01")).alias("u")).first()["u"]
     h = int(hashlib.md5(b"0:noise:01_02:2018-01-01").hexdigest()[:8], 16)
     assert got == (h + 0.5) / 2 ** 32
+
+
+def test_date_texts_keep_their_time_in_any_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")  # clocks there skipped this midnight
+    try:
+        df = spark.createDataFrame([("2017-10-15 00:00:00",)], "t string").select(parse_timestamp_text("t").cast("string"))
+        assert df.first()[0] == "2017-10-15 00:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

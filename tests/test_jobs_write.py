@@ -71,12 +71,13 @@ def test_cleaning_report_matches_written_report(spark, odd, out_dir):
 def test_resume_sweep_after_stop(spark, sf001, out_dir):
     store = os.path.join(out_dir, "scores")
     full = B.backtest_grid(spark, sf001)
-    # A stored partial table as a stopped run would leave it: the first context done.
-    full.filter(F.col("context") == 64).write.parquet(store)
+    # A stopped run can leave one data set of one cell.
+    first = full.filter(F.col("context") == 64).orderBy("dataset", "horizon").limit(1)
+    first.write.parquet(store)
     final = B.run_resume_sweep(spark, sf001, store)
     again = B.run_resume_sweep(spark, sf001, store)
     def key(rows):
-        return sorted((r.dataset, r.context, r.horizon) for r in rows)
+        return sorted((r.dataset, r.context, r.horizon, r.n_series, round(r.mae, 9)) for r in rows)
 
     assert key(final.collect()) == key(full.collect()) == key(again.collect())
 

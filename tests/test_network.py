@@ -6,6 +6,7 @@ import itertools
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from demandflow.operators import network as N
 from demandflow.operators.transport import improve_bound, solve_transport
@@ -112,27 +113,24 @@ def test_lagrangian_bound_is_valid():
         assert improve_bound(cm, d, s, target=opt) <= opt + 1e-7
 
 
-@pytest.mark.parametrize("seed", [0, 3])
-def test_heuristic_search_is_feasible_and_near_exact(spark, seed):
-    rng = np.random.default_rng(seed)
-    names = [f"h{i}" for i in range(7)]
-    dests = [f"d{j}" for j in range(8)]
+
+def test_search_keeps_every_set_within_the_bound(spark):
+    rng = np.random.default_rng(5)
+    names, dests = [f"h{i:02d}" for i in range(9)], [f"d{j}" for j in range(6)]
     costs = {h: list(rng.uniform(0, 50, len(dests))) for h in names}
     demand = list(rng.uniform(0.5, 5, len(dests)))
-    capacity = sum(demand) / 3 * 1.1
-    dm, c, cap = inputs(spark, capacity, costs, demand, dests)
-    exact = N.locate_facilities(dm, c, cap, k=3, fixed_cost=20.0)[0].first()
-    plans, flows, history = N.locate_facilities(dm, c, cap, k=3, fixed_cost=20.0, max_sets=1)
-    p = plans.first()
-    assert p.status == "Heuristic" and p.total_cost >= exact.total_cost - 1e-9
-    fl = flows.collect()
-    for j, d in enumerate(dests):
-        assert abs(sum(r.flow for r in fl if r.destination == d) - demand[j]) < 1e-6
-    for r in history.collect():
-        assert r.lower_bound <= exact.total_cost + 1e-9 <= r.upper_bound + 1e-9
+    dm, c, cap = inputs(spark, sum(demand) / 2, costs, demand, dests)
+    fvec, months = N.facility_vectors(c), N.month_vectors(dm, c, cap)
+    every = N.set_bounds(N.candidate_sets(fvec, 4), months, 20.0).collect()
+    limit = sorted(r.bound for r in every)[40]
+    ub = months.select("month_idx").withColumn("ub", F.lit(float(limit)))
+    got = N.promising_sets(fvec, months, ub, 4, 20.0).collect()
+    assert sorted(r.hubs for r in got) == sorted(r.hubs for r in every if r.bound <= limit + 1e-9)
 
 
-def test_heuristic_on_hand_case(spark):
+def test_compare_plans_reports_the_gap(spark):
     dm, c, cap = inputs(spark, 5.0)
-    p = N.locate_facilities(dm, c, cap, k=2, fixed_cost=10.0, max_sets=1)[0].first()
-    assert p.opened_hubs == ["A", "B"] and abs(p.total_cost - 35.0) < 1e-9
+    plans = N.locate_facilities(dm, c, cap, k=2, fixed_cost=10.0)[0]
+    r = N.compare_plans(plans, N.uncapacitated_plans(dm, c, cap, k=2, fixed_cost=10.0)).first()
+    assert r.plan_hubs == ["A", "B"] and r.plan_cost == 35.0 and r.plan_cost >= r.baseline_cost
+    assert abs(r.gap_pct - 100 * (r.plan_cost - r.baseline_cost) / r.baseline_cost) < 1e-9
