@@ -111,15 +111,16 @@ def find_personal_data(docs: DataFrame, contexts: int = 3, share: float = 0.5, b
     given = given.withColumn("row", F.xxhash64("text"))
     signs = F.contains("text", F.lit("@")) | F.col("text").rlike("[0-9]")
     found = materialize(given.where(signs).select("row", entity_spans(F.col("text")).alias("spans")))
-    found = found.where(F.size("spans") > 0).dropDuplicates(["row"])
+    found = materialize(found.where(F.size("spans") > 0).dropDuplicates(["row"]))
     _, texts = revealing_terms(found, given, contexts, share, bits)
     texts = materialize(texts)
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
     term = F.transform(located(F.col("text"), pattern), lambda s: F.struct(
         s["begin"].alias("begin"), F.lit(4).alias("kind"), s["end"].alias("end"), s["value"].alias("value")))
-    terms = with_table(given, texts, ["row"]).select("row", term.alias("terms")).dropDuplicates(["row"])
+    terms = materialize(with_table(given, texts, ["row"]).select("row", term.alias("terms")).dropDuplicates(["row"]))
     found = found.select("row", F.transform("spans", lambda s: s.dropFields("before")).alias("entities"))
     none = F.array().cast("array<struct<begin: int, kind: int, end: int, value: string>>")
+    # Both tables are written, so a text with very many copies can be split in these joins.
     out = given.select("id", "row").join(found, "row", "left").join(terms, "row", "left")
     return out.select(F.col("id").alias(doc_id), F.coalesce("entities", none).alias("entities"), F.coalesce("terms", none).alias("terms"))
 
