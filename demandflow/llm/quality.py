@@ -78,7 +78,7 @@ def _strength(groups: DataFrame, rate: Column, mean: Column) -> Column:
     """Prior weight in documents from the spread of the rates between groups, after that of chance; 2 to 1000."""
     chance = F.sum(mean * (1 - mean)) / F.sum("n")
     spread = F.sum(F.col("n") * (rate - mean) ** 2) / F.sum("n")
-    real = F.greatest(spread - chance * 1.0, F.lit(1e-6))
+    real = F.greatest(spread - chance, F.lit(1e-6))
     found = groups.agg((F.sum(F.col("n") * mean * (1 - mean)) / F.sum("n") / real - 1).alias("s")).first()["s"]
     return F.lit(float(min(max(found if found is not None else 2.0, 2.0), 1000.0)))
 
@@ -106,7 +106,8 @@ def good_documents(docs: DataFrame, labels: DataFrame, host: Column, path: Colum
     hosts = hosts.select("host", ((weight * mean + F.col("good")) / (weight + F.col("n"))).alias("host_rate"))
     paths = paths.join(hosts, "host")
     weight = _strength(paths, F.col("good") / F.col("n"), F.col("host_rate"))
-    out = scored.join(paths, ["host", "path"])
+    # Written, so that the join deals out its rows anew and can split a host with most of the documents.
+    out = scored.join(materialize(paths), ["host", "path"])
     others = (weight * F.col("host_rate") + F.col("good") - F.col("evidence")) / (weight + F.col("n") - 1)
     clipped = lambda c: F.least(F.greatest(c, F.lit(1e-6)), F.lit(1 - 1e-6))
     odds = lambda c: clipped(c) / (1 - clipped(c))
