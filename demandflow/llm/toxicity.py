@@ -54,8 +54,13 @@ class SentenceModel:
 
 
 def noisy_or(odds: list[float]) -> float:
-    """Probability that at least one of the sentences is toxic."""
-    return 1 - exp(-sum(log1p(exp(x)) if x < 30 else x for x in odds))
+    """Probability that at least one of the sentences is toxic.
+
+    Sentences below log-odds of -3 do not add up, so that length alone makes no document toxic; if all are, the
+    highest one counts.
+    """
+    suspect = [x for x in odds if x > -3] or [max(odds)]
+    return 1 - exp(-sum(log1p(exp(x)) if x < 30 else x for x in suspect))
 
 
 def fit(texts: list[bytes], toxic: np.ndarray, steps: int = 100, rate: float = 0.15, penalty: float = 1e-4) -> SentenceModel:
