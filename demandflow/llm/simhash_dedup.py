@@ -71,22 +71,34 @@ def _signatures(distance: int) -> Column:
     return F.array(*out)
 
 
-def _blanked(distance: int) -> Column:
-    """Every way to leave out ``distance`` of the 64 bits; equal remains are exactly the pairs within the distance."""
+def _signed(bits: int) -> int:
+    """The 64 bits as a signed number."""
+    return bits - ((bits >> 63) << 64)
+
+
+def _surroundings(distance: int) -> Column:
+    """All values around a fingerprint that another one shares exactly if it is within the distance.
+
+    Two fingerprints that differ in 2r bits meet halfway, where each has r bits changed. For an odd distance one of
+    the differing bits is left out first. With a distance of 2 these are the fingerprint and its 64 neighbours.
+    """
     out = []
-    for bits in combinations(range(64), distance):
-        left = -1 - sum(1 << b for b in bits if b < 63) + (1 << 63) * (63 in bits)
-        out.append(f"named_struct('left', {left}L, 'code', {sum(b << (6 * i) for i, b in enumerate(bits))}L)")
+    for blank in range(64) if distance % 2 else [64]:
+        keep = _signed((1 << 64) - 1 - (1 << blank) % (1 << 64))
+        others = [b for b in range(64) if b != blank]
+        for n in range(distance // 2 + 1):
+            changes = (_signed(sum(1 << b for b in bits)) for bits in combinations(others, n))
+            out += [f"named_struct('bit', {blank}, 'keep', {keep}L, 'change', {x}L)" for x in changes]
     masks = F.expr(f"array({', '.join(out)})")
-    return F.transform(masks, lambda m: F.struct(m["code"].alias("bit"), F.col("f").bitwiseAND(m["left"]).alias("rest")))
+    return F.transform(masks, lambda m: F.struct(m["bit"].alias("bit"), F.col("f").bitwiseXOR(m["change"]).bitwiseAND(m["keep"]).alias("rest")))
 
 
 def linked_fingerprints(distinct: DataFrame, distance: int = 2) -> DataFrame:
     """Pairs ``a``, ``b`` of the column ``f`` that differ in at most ``distance`` bits, or links that join them.
 
     A signature with two fingerprints is a pair; one with up to ``GROUP`` is compared within itself. The
-    fingerprints of larger groups are indexed by all their variants with ``distance`` bits left out, whose
-    equality is exact: members of such a group link to its smallest one, so no group gives all its pairs.
+    fingerprints of larger groups are indexed by the values halfway to any partner, whose equality is exact:
+    all that share a value link to the smallest of them, so no group gives all its pairs.
     """
     signed = distinct.select("f", F.explode(_signatures(distance)).alias("s")).select("f", "s.*")
     groups = signed.groupBy("bit", "rest").agg(F.count("*").alias("n"), F.min("f").alias("a"), F.max("f").alias("b"))
@@ -98,7 +110,7 @@ def linked_fingerprints(distinct: DataFrame, distance: int = 2) -> DataFrame:
     middle = middle.select(F.explode("all").alias("a"), "all").select("a", F.explode("all").alias("b"))
     pairs = pairs.union(middle.where(F.col("a") < F.col("b")).where(near))
     crowded = shared.where(F.col("n") > GROUP).select("f").distinct()
-    exact = crowded.select("f", F.explode(_blanked(distance)).alias("s")).select("f", "s.*")
+    exact = crowded.select("f", F.explode(_surroundings(distance)).alias("s")).select("f", "s.*")
     stars = exact.groupBy("bit", "rest").agg(F.min("f").alias("a"), F.collect_set("f").alias("all"))
     stars = stars.select("a", F.explode("all").alias("b")).where("a <> b")
     return pairs.union(stars).distinct()
