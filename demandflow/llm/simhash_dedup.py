@@ -22,7 +22,6 @@ from demandflow.llm.components import connected_components
 from demandflow.sources.tables import materialize
 
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
-GROUP = 64  # signatures shared by more fingerprints are split further before pairs are formed
 
 
 def fingerprint(text: bytes, shingle: int = 3) -> int:
@@ -96,22 +95,18 @@ def _surroundings(distance: int) -> Column:
 def linked_fingerprints(distinct: DataFrame, distance: int = 2) -> DataFrame:
     """Pairs ``a``, ``b`` of the column ``f`` that differ in at most ``distance`` bits, or links that join them.
 
-    A signature with two fingerprints is a pair; one with up to ``GROUP`` is compared within itself. The
-    fingerprints of larger groups are indexed by the values halfway to any partner, whose equality is exact:
-    all that share a value link to the smallest of them, so no group gives all its pairs.
+    A signature with two fingerprints is a pair to verify. The fingerprints of larger groups are indexed by the
+    values halfway to any partner, whose equality is exact: all that share a value link to the smallest of them,
+    so no group gives all its pairs and the work grows with the number of fingerprints.
     """
     signed = distinct.select("f", F.explode(_signatures(distance)).alias("s")).select("f", "s.*")
     groups = signed.groupBy("bit", "rest").agg(F.count("*").alias("n"), F.min("f").alias("a"), F.max("f").alias("b"))
     groups = materialize(groups.where("n > 1"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
     pairs = groups.where("n = 2").select("a", "b").where(near)
-    shared = signed.join(groups.where("n > 2").select("bit", "rest", "n"), ["bit", "rest"])
-    middle = shared.where(F.col("n") <= GROUP).groupBy("bit", "rest").agg(F.collect_list("f").alias("all"))
-    middle = middle.select(F.explode("all").alias("a"), "all").select("a", F.explode("all").alias("b"))
-    pairs = pairs.union(middle.where(F.col("a") < F.col("b")).where(near))
-    crowded = shared.where(F.col("n") > GROUP).select("f").distinct()
+    crowded = signed.join(groups.where("n > 2").select("bit", "rest"), ["bit", "rest"], "left_semi").select("f").distinct()
     exact = crowded.select("f", F.explode(_surroundings(distance)).alias("s")).select("f", "s.*")
-    stars = exact.groupBy("bit", "rest").agg(F.min("f").alias("a"), F.collect_set("f").alias("all"))
+    stars = exact.groupBy("bit", "rest").agg(F.min("f").alias("a"), F.collect_set("f").alias("all")).where(F.size("all") > 1)
     stars = stars.select("a", F.explode("all").alias("b")).where("a <> b")
     return pairs.union(stars).distinct()
 

@@ -3,7 +3,6 @@ import random
 import pytest
 import xxhash
 
-from demandflow.llm import simhash_dedup
 from demandflow.llm.components import connected_components
 from demandflow.llm.simhash_dedup import fingerprint, linked_fingerprints, near_duplicate_groups
 
@@ -32,9 +31,8 @@ def test_fingerprint_bits():
     assert fingerprint(b"A  b") == xxhash.xxh64_intdigest(b"a b", 42) and expected >= 0
 
 
-@pytest.mark.parametrize(("distance", "crowd"), [(2, 64), (2, 2), (3, 2)])
-def test_links_join_all_fingerprints_within_the_distance(spark, monkeypatch, distance, crowd):
-    monkeypatch.setattr(simhash_dedup, "GROUP", crowd)
+@pytest.mark.parametrize("distance", [1, 2, 3])
+def test_links_join_all_fingerprints_within_the_distance(spark, distance):
     rng = random.Random(distance)
     values = {rng.getrandbits(64) for _ in range(4)}
     for _ in range(90):
