@@ -215,8 +215,8 @@ def add_spikes(panel: DataFrame, pattern: str = "regular", period: int | None =
     w = F.lit(width) if width else int_between(keyed_uniform(seed, "spike_width", *kc), 1, 3)
     phase = F.floor(keyed_uniform(seed, "spike_phase", *kc) * per)
     if pattern == "random":
-        # Distance to the nearest drawn peak among the few candidates within the bump width.
-        cand = F.sequence(F.lit(-3), F.lit(3))
+        # Distance to the nearest drawn peak among the candidates within the bump width.
+        cand = F.sequence((-w).cast("int"), w.cast("int"))
 
         def is_peak(at: Column) -> Column:
             return keyed_uniform(seed, "spike_at", *kc, at) < 1.0 / per

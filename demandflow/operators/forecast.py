@@ -244,6 +244,7 @@ def forecast_recursive(history: DataFrame, targets: DataFrame, predictor: Predic
 
     Per series and step: rescale the whole (growing) history by its min and
     max, ask ``predictor`` for one step, map it back and append it unclipped.
+    The history's calendar grows with it; rows without a value are left out of both.
     Runs in the same co-grouped task per series as ``forecast_with``.
     """
     keys = keys or ["unique_id"]
@@ -254,15 +255,17 @@ def forecast_recursive(history: DataFrame, targets: DataFrame, predictor: Predic
         if h.empty or t.empty:
             return pd.DataFrame(columns=keys + ["ds", "step", "yhat"])
         h, t = h.sort_values("ds"), t.sort_values("ds")
-        vals = [float(v) for v in h["y"] if v == v]
+        h = h[h["y"].notna()]
+        vals = [float(v) for v in h["y"]]
         if not vals:
             return pd.DataFrame(columns=keys + ["ds", "step", "yhat"])
-        hist_cal = _calendar(h["ds"])
+        calendar = pd.concat([_calendar(h["ds"]), _calendar(t["ds"])], ignore_index=True)
         out = []
         for i in range(len(t)):
             lo, hi = min(vals) - eps, max(vals) + eps
             z = (np.asarray(vals) - lo) / (hi - lo)
-            p = float(np.asarray(predictor(z, hist_cal, _calendar(t["ds"].iloc[i:i + 1])), dtype=float)[0])
+            n = len(vals)
+            p = float(np.asarray(predictor(z, calendar[:n], calendar[n:n + 1].reset_index(drop=True)), dtype=float)[0])
             v = lo + (hi - lo) * p
             vals.append(v)
             out.append(v if floor is None else max(v, floor))
