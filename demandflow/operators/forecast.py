@@ -3,19 +3,23 @@
 Every forecaster keeps the series as the unit of parallelism: windows are
 partitioned by the series key, per-series arrays are bounded by the number of
 time steps (not by data volume), and only the caller's own model crosses into
-Python, once per Arrow batch of series.
+Python.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import pickle
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandflow.functions.draws import keyed_hash_int
+from demandflow.sources.tables import write_table
 
 
 def _lit_or_col(v) -> Column:
@@ -196,8 +200,8 @@ def forecast_with(history: DataFrame, targets: DataFrame, predictor: Predictor,
     ``identity``), add calendar features, call ``predictor(scaled_history,
     history_calendar, target_calendar)`` once for the whole horizon, unscale and
     clip. Series that lack history or targets are skipped. History and targets
-    meet in one ``cogroup`` by series key, so each series is handled in one task
-    and the model is loaded once per task.
+    meet in one ``cogroup`` by series key, so each series is handled in one task.
+    A large stored model is better run by ``forecast_arrays``, which loads it once per task.
     """
     keys = keys or ["unique_id"]
     key_types = ", ".join(f"{k} {dict(targets.dtypes)[k]}" for k in keys)
@@ -302,6 +306,52 @@ def seasonal_mean_predictor(season: int = 4, cycles: int = 3) -> Predictor:
     return predict
 
 
+# ----------------------------------------------------------------------------------------------
+# Stored models over packed histories.
+
+# Takes equally long histories (rows) and a number of steps; returns one row of forecasts for each history.
+ArrayModel = Callable[[np.ndarray, int], np.ndarray]
+
+
+def exponential_smoothing(a: float = 0.3) -> ArrayModel:
+    """Forecast every step by the last level, which moves towards each new value by the share ``a``."""
+    def forecast(histories: np.ndarray, horizon: int) -> np.ndarray:
+        level = histories[:, 0]
+        for value in histories.T[1:]:
+            level = a * value + (1 - a) * level
+        return np.repeat(level[:, None], horizon, axis=1)
+    return forecast
+
+
+def save_model(spark: SparkSession, model: ArrayModel, path: str) -> None:
+    """Store ``model`` as a new one-row table, which any file system that Spark knows can hold."""
+    write_table(spark.createDataFrame([(cloudpickle.dumps(model),)], "model binary").coalesce(1), path)
+
+
+def forecast_arrays(series: DataFrame, path: str, horizon: int, inputs: str = "inputs") -> DataFrame:
+    """Forecast packed series with the model stored at ``path``, which every task loads once.
+
+    ``inputs`` holds one or more equally long histories per series, the members of an ensemble. They give way to
+    ``yhat``, the mean of the members' forecasts; the other columns stay. Stored models are code: load only your own.
+    """
+    stored = series.sparkSession.sparkContext.broadcast(bytes(series.sparkSession.read.parquet(path).first()["model"]))
+    kept = [c for c in series.columns if c != inputs]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = pickle.loads(stored.value)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            members = batch.column(inputs).flatten()
+            histories = members.flatten().to_numpy(zero_copy_only=False).reshape(len(members), -1)
+            yhat = np.asarray(model(histories, horizon), float).reshape(batch.num_rows, -1, horizon).mean(axis=1)
+            ends = pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * horizon)
+            packed = pa.ListArray.from_arrays(ends, pa.array(yhat.ravel()))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), packed], names=[*kept, "yhat"])
+
+    return series.mapInArrow(run, series.select(*kept).withColumn("yhat", F.array(F.lit(0.0))).schema)
+
+
 # ----------------------------------------------------------------------------------------------
 # Dropout ensembles and sampled paths.
 
@@ -311,6 +361,21 @@ def drop_counts(n: int, members: int = 4, max_drop: float = 0.4) -> list[int]:
     return [int(x) for x in np.linspace(0, n * max_drop, members)]
 
 
+def thinned_arrays(hist: Column, key: Column, length: int, drops: list[int], seed: int = 0) -> Column:
+    """One history per ensemble member: ``hist`` of ``length`` values without the member's keyed-random ones.
+
+    The gap is filled in front with the smallest value left, so that all members are equally long.
+    """
+    def member(number: int, drop: int) -> Column:
+        draw = lambda p: F.md5(F.concat_ws(":", F.lit(f"{seed}:drop"), key.cast("string"), F.lit(str(number)), p.cast("string")))
+        drawn = F.array_sort(F.transform(F.sequence(F.lit(0), F.lit(length - 1)), lambda p: F.struct(draw(p).alias("h"), p.alias("p"))))
+        left = F.array_sort(F.transform(F.slice(drawn, drop + 1, length - drop), lambda d: d["p"]))
+        values = F.transform(left, lambda p: F.element_at(hist, p + 1))
+        return F.concat(F.array_repeat(F.array_min(values), drop), values)
+
+    return F.array(*[member(i, d) for i, d in enumerate(drops)])
+
+
 def thinned_histories(history: DataFrame, members: int = 4, max_drop: float = 0.4, seed: int = 0,
                       keys: list[str] | None = None) -> DataFrame:
     """History rows of every ensemble member after it drops its keyed-random points.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from demandflow.functions.time import calendar_columns
 from demandflow.operators import evaluate as E
+from demandflow.operators import forecast as FC
 from demandflow.operators import series as S
 from demandflow.sources.tables import checkpoint_dir, list_folder, materialize, read_table
 
@@ -132,6 +133,25 @@ def resumed_sweep(spark: SparkSession, root: str, store: str | None = None) -> D
     return run_resume_sweep(spark, root, store or f"{checkpoint_dir(spark)}/sweep-{uuid4().hex}")
 
 
+def score_stored_model(spark: SparkSession, root: str, store: str | None = None, context: int = 64, horizon: int = 24,
+                       members: int = 4, max_drop: float = 0.4) -> DataFrame:
+    """Scores per dataset of the model stored at ``store``, as an ensemble over thinned and padded histories.
+
+    Series with less than the whole context, or a missing value in the window, are skipped. Without a ``store``
+    exponential smoothing is stored in the shared checkpoint folder first. See ``forecast.forecast_arrays`` for models.
+    """
+    if store is None:
+        store = f"{checkpoint_dir(spark)}/model-{uuid4().hex}"
+        FC.save_model(spark, FC.exponential_smoothing(), store)
+    p = S.window_arrays(packs(spark, root).where(F.size("target") >= context + horizon), horizon, context)
+    p = p.where(~F.exists("hist", lambda x: x.isNull()) & ~F.exists("tgt", lambda x: x.isNull()))
+    inputs = FC.thinned_arrays(F.col("hist"), F.col("series_id"), context, FC.drop_counts(context, members, max_drop))
+    p = p.select("dataset", "tgt", S.naive_scale_array(F.col("hist"), S.season_of(F.col("freq"))).alias("scale"), inputs.alias("inputs"))
+    p = FC.forecast_arrays(p, store, horizon).withColumns(S.array_errors(F.col("tgt"), F.col("yhat")))
+    p = p.withColumn("mase", F.when(F.col("scale") >= 1e-10, F.col("mae") / F.col("scale")))
+    return p.groupBy("dataset").agg(F.count("*").alias("n_series"), *[F.avg(m).alias(m) for m in ("mase", "mae", "rmse", "smape")])
+
+
 def robust_scaled_windows(spark: SparkSession, root: str, horizon: int = 24, context: int = 512,
                           eps: float = 1e-3, clamp: float | None = None) -> DataFrame:
     """Holdout window rows scaled by the lower-middle median and IQR of the series' history.

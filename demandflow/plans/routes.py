@@ -272,22 +272,51 @@ def recursive_forecast(spark: SparkSession, root: str) -> DataFrame:
     return recursive_backtest(splits, global_linear_coefficients(splits))
 
 
+FORECASTERS = ["seasonal_naive", "global_linear", "recursive"]
+
+
+def forecasts_by_model(splits: DataFrame) -> DataFrame:
+    """Test-week forecasts of all ``FORECASTERS`` on the routes that each of them covers."""
+    coefs = global_linear_coefficients(splits)
+    preds = [seasonal_naive_backtest(splits), global_linear_backtest(splits, coefs), recursive_backtest(splits, coefs)]
+    preds = [p.select("unique_id", "ds", "y_true", "yhat", F.lit(m).alias("model")) for p, m in zip(preds, FORECASTERS, strict=True)]
+    allp = preds[0].unionByName(preds[1]).unionByName(preds[2])
+    common = allp.groupBy("unique_id").agg(F.count_distinct("model").alias("__m")).filter(F.col("__m") == len(FORECASTERS))
+    return allp.join(common.select("unique_id"), "unique_id", "left_semi")
+
+
 def compare_route_forecasters(spark: SparkSession, root: str) -> DataFrame:
     """Horizon KPIs of seasonal naive, global linear and recursive forecasts on their common routes."""
     splits = model_splits(spark, root)
     hist, _ = history_and_targets(splits)
-    coefs = global_linear_coefficients(splits)
-    preds = [
-        seasonal_naive_backtest(splits).select("unique_id", "ds", "y_true", "yhat", F.lit("seasonal_naive").alias("model")),
-        global_linear_backtest(splits, coefs).select("unique_id", "ds", "y_true", "yhat", F.lit("global_linear").alias("model")),
-        recursive_backtest(splits, coefs).select("unique_id", "ds", "y_true", "yhat", F.lit("recursive").alias("model")),
-    ]
-    allp = preds[0].unionByName(preds[1]).unionByName(preds[2])
-    common = allp.groupBy("unique_id").agg(F.count_distinct("model").alias("__m")).filter(F.col("__m") == 3)
-    allp = allp.join(common.select("unique_id"), "unique_id", "left_semi")
-    hist_m = hist.crossJoin(F.broadcast(spark.createDataFrame(
-        [("seasonal_naive",), ("global_linear",), ("recursive",)], "model string")))
-    return E.horizon_kpis(allp, hist_m, by=["model"]).select("model", *KPI_COLUMNS)
+    hist_m = hist.withColumn("model", F.explode(F.array(*map(F.lit, FORECASTERS))))
+    return E.horizon_kpis(forecasts_by_model(splits), hist_m, by=["model"]).select("model", *KPI_COLUMNS)
+
+
+def select_route_forecaster(spark: SparkSession, root: str) -> DataFrame:
+    """The forecaster with the least validation error per route, and its error on the test weeks."""
+    return choose_forecaster(model_splits(spark, root))
+
+
+def choose_forecaster(splits: DataFrame) -> DataFrame:
+    """Choose per route by the mean absolute error on the validation weeks; near ties go to the simpler forecaster.
+
+    The choice sees the train weeks alone: the models are fitted and scaled on them as if the validation weeks were
+    the test. Returns ``unique_id, chosen, val_mae, test_mae, naive_test_mae``.
+    """
+    def errors(part: DataFrame, name: str) -> DataFrame:
+        off = F.abs(F.col("y_true") - F.col("yhat"))
+        return forecasts_by_model(part).groupBy("unique_id").agg(
+            F.array(*[F.avg(F.when(F.col("model") == m, off)) for m in FORECASTERS]).alias(name))
+
+    rehearsal = splits.where("split <> 'test'").withColumn("split", F.when(F.col("split") == "val", "test").otherwise(F.col("split")))
+    j = errors(rehearsal, "val").join(errors(splits, "test"), "unique_id")
+    limit = F.array_min("val") * (1 + 1e-9)
+    best = F.array_position(F.transform("val", lambda v: v <= limit), True).cast("int")
+    j = j.withColumn("best", best)
+    return j.select("unique_id", F.element_at(F.array(*map(F.lit, FORECASTERS)), F.col("best")).alias("chosen"),
+                    F.element_at("val", F.col("best")).alias("val_mae"), F.element_at("test", F.col("best")).alias("test_mae"),
+                    F.element_at("test", F.lit(1)).alias("naive_test_mae"))
 
 
 def model_backtest(spark: SparkSession, root: str, predictor=None, scaler: str = "min_max") -> DataFrame:
