@@ -350,6 +350,14 @@ def locate_facilities(demand: DataFrame, costs: DataFrame, capacity: DataFrame,
     return plans, flows, history
 
 
+def transport_costs(sets: DataFrame, demand: DataFrame, costs: DataFrame, capacity: DataFrame) -> DataFrame:
+    """Cheapest transport of each month's demand from given ``hubs``: ``month_idx, transport_cost``, null if they fall short."""
+    months = month_vectors(demand, costs, capacity).select("month_idx", "dvec", "capacity")
+    j = sets.select("month_idx", "hubs", F.size("hubs").alias("n_hubs"), F.lit(0.0).alias("bound"), F.lit(0.0).alias("fixed"),
+                    F.lit(None).cast("double").alias("budget")).join(F.broadcast(months), "month_idx")
+    return _with_matrices(j, facility_vectors(costs)).mapInPandas(_price_sets(False, True), _PRICE_SCHEMA).select("month_idx", "transport_cost")
+
+
 def _plans_and_flows(best: DataFrame, costs: DataFrame, capacity: DataFrame, fixed_cost: float):
     plans_ok = best.join(F.broadcast(capacity.select("month_idx", "capacity")), "month_idx").select(
         "month_idx", F.lit("Optimal").alias("status"), F.col("hubs").alias("opened_hubs"), "n_hubs",
