@@ -77,20 +77,20 @@ def entity_spans(text: Column) -> Column:
 def revealing_terms(found: DataFrame, docs: DataFrame, contexts: int, share: float, bits: float) -> tuple[DataFrame, DataFrame]:
     """Terms over the disclosure threshold, and the texts that hold them.
 
-    A term reveals an entity if it stands near it in at least ``contexts`` different contexts, if at least ``share`` of
-    the documents with the term are such contexts, and if that says at least ``bits`` more about the entity than chance.
+    A term reveals an entity if it stands near it in at least ``contexts`` different texts, if these are at least ``share``
+    of the texts with the term, and if that says at least ``bits`` more about the entity than chance. Copies of a text
+    count once everywhere.
     """
     near = found.select("row", F.explode("spans").alias("s")).select(
-        F.xxhash64("s.kind", F.lower("s.value")).alias("entity"), F.lower("s.before").alias("context"))
-    near = near.select("entity", F.xxhash64("context").alias("context"),
-                       F.explode(F.array_distinct(F.regexp_extract_all("context", F.lit(WORD), F.lit(0)))).alias("term"))
-    size = near.groupBy("entity").agg(F.count_distinct("context").alias("n_entity"))
-    pairs = near.groupBy("entity", "term").agg(F.count_distinct("context").alias("n_both")).where(F.col("n_both") >= contexts)
+        "row", F.xxhash64("s.kind", F.lower("s.value")).alias("entity"), F.lower("s.before").alias("before"))
+    size = near.groupBy("entity").agg(F.count_distinct("row").alias("n_entity"))
+    near = near.select("row", "entity", F.explode(F.regexp_extract_all("before", F.lit(WORD), F.lit(0))).alias("term"))
+    pairs = near.groupBy("entity", "term").agg(F.count_distinct("row").alias("n_both")).where(F.col("n_both") >= contexts)
     pairs = materialize(pairs.join(size, "entity"))
     terms = materialize(pairs.select("term").distinct())
     words = docs.select("row", F.explode_outer(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
-    held = materialize(with_table(words, terms, ["term"]))
-    total = docs.count()
+    held = materialize(with_table(words, terms, ["term"]).distinct())
+    total = docs.select("row").distinct().count()
     known = pairs.join(held.groupBy("term").agg(F.count("*").alias("n_term")), "term")
     given = F.col("n_both") / F.col("n_term")
     telling = known.where((given >= share) & (F.log2(given * F.lit(total) / F.col("n_entity")) >= bits)).select("term").distinct()
@@ -103,8 +103,7 @@ def find_personal_data(docs: DataFrame, contexts: int = 3, share: float = 0.5, b
     """Personal data in every whole text and the terms that reveal it.
 
     Returns one row per input row: the id, ``entities`` and ``terms``, arrays of begin, kind (index into ``KINDS``), end and
-    value, ordered by begin; positions count code points, the end is exclusive. A null or empty text has none. Contexts
-    count once however often a text is copied. See ``revealing_terms`` for the thresholds and ``sanitised`` for
+    value, ordered by begin; positions count code points, the end is exclusive. A null or empty text has none. See ``revealing_terms`` for the thresholds and ``sanitised`` for
     texts without the spans.
     """
     given = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))

@@ -39,3 +39,12 @@ def test_personal_data_and_revealing_terms(frame):
     clean = {r.doc_id: r.t for r in docs.join(out, "doc_id").select("doc_id", sanitised(F.col("text"), spans).alias("t")).collect()}
     assert clean[10] == "a 0 ask  <email>" and clean[30] == "plain words number 0"
     assert find_personal_data(frame([])).count() == 0
+
+
+def test_revealing_terms_count_each_text_once(frame):
+    signature = "with kind regards from the whole team at the front desk of the northern office, Quillfeather q@mail.example"
+    rows = [(i, f"{'abcd'[i % 4]} letter {i % 4} to Zanzibarov zan@mail.example") for i in range(12)]
+    rows += [(20 + i, f"message number {i} {signature}") for i in range(4)]
+    rows += [(30 + i, f"plain letter to the team, number {i}") for i in range(80)] + [(200, "Zanzibarov met Quillfeather")]
+    found = {r.doc_id: [s.value for s in r.terms] for r in find_personal_data(frame(rows)).collect()}
+    assert found[200] == ["Zanzibarov", "Quillfeather"] and found[0] == ["Zanzibarov"] and not found[30]
