@@ -1,14 +1,16 @@
 """Find personal data, and the words that give it away.
 
 E-mail addresses, IP addresses, card and phone numbers are found by patterns. A word can reveal such an entity
-without being one, for example a name that stands beside the same address again and again. How strongly it does
-is estimated from the corpus: the information that a document with the word carries about the entity. Words over
+without being one, for example a name that stands in the same texts as an address again and again. How strongly it does
+is estimated from the corpus: the information that a text with the word carries about the entity. Words over
 the disclosure threshold are found in every document and removed like the entities. Everything is built from
 DataFrame functions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,24 +27,22 @@ PATTERNS = {
 }
 # A text without this holds no match that counts.
 SIGNS = {"email": "@", "ip": PATTERNS["ip"], "card": r"[0-9](?:[\x20-]?[0-9]){11}", "phone": r"\+[0-9]"}
-WORD = r"\p{L}{4,}+"
-NEAR = 60  # characters before an entity whose words may reveal it
+WORD = r"\p{L}++"
 
 
 def located(text: Column, pattern: Column) -> Column:
-    """All matches of ``pattern`` from left to right: begin, end, value and the text just before it.
+    """All matches of ``pattern`` from left to right: begin, end and value.
 
     The pieces between the matches give the positions.
     """
     parts = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0)), lambda gap, value: F.struct(
-        F.length(gap).alias("gap"), F.right(gap, F.lit(NEAR)).alias("before"), value.alias("value")))
-    kind = "array<struct<begin: int, end: int, value: string, before: string>>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("spans"))
+        F.length(gap).alias("gap"), value.alias("value")))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<begin: int, end: int, value: string>>").alias("spans"))
 
     def step(done, part):
         begin = done["at"] + part["gap"]
         end = begin + F.coalesce(F.length(part["value"]), F.lit(0))
-        span = F.struct(begin.alias("begin"), end.alias("end"), part["value"].alias("value"), part["before"].alias("before"))
+        span = F.struct(begin.alias("begin"), end.alias("end"), part["value"].alias("value"))
         return F.struct(end.alias("at"), F.when(part["value"].isNull(), done["spans"]).otherwise(F.array_append(done["spans"], span)).alias("spans"))
 
     return F.aggregate(parts, start, step, lambda done: done["spans"])
@@ -61,41 +61,56 @@ def _valid(kind: str, value: Column) -> Column:
     return F.length(digits).between(9, 15) if kind == "phone" else F.lit(True)
 
 
+def _may_hold(text: Column, kind: str) -> Column:
+    return F.contains(text, F.lit("@")) if kind == "email" else text.rlike(SIGNS[kind])
+
+
 def entity_spans(text: Column) -> Column:
     """E-mail addresses, IP addresses, card and phone numbers of a text, ordered by begin and kind."""
     def of(kind: str) -> Column:
         number = F.lit(KINDS.index(kind))
         found = F.filter(located(text, F.lit(PATTERNS[kind])), lambda s: _valid(kind, s["value"]))
         found = F.transform(found, lambda s: F.struct(
-            s["begin"].alias("begin"), number.alias("kind"), s["end"].alias("end"), s["value"].alias("value"), s["before"].alias("before")))
-        may = F.contains(text, F.lit("@")) if kind == "email" else text.rlike(SIGNS[kind])
-        return F.when(may, found).otherwise(F.array())
+            s["begin"].alias("begin"), number.alias("kind"), s["end"].alias("end"), s["value"].alias("value")))
+        return F.when(_may_hold(text, kind), found).otherwise(F.array())
 
     return F.array_sort(F.concat(*map(of, KINDS[:4])))
 
 
+def _words(text: Column) -> Column:
+    """The distinct words of a text in small letters, without those inside e-mail addresses; other entities have no letters."""
+    outside = F.when(_may_hold(text, "email"), F.regexp_replace(text, PATTERNS["email"], " ")).otherwise(text)
+    return F.array_distinct(F.regexp_extract_all(F.lower(outside), F.lit(WORD), F.lit(0)))
+
+
 def revealing_terms(found: DataFrame, docs: DataFrame, contexts: int, share: float, bits: float) -> tuple[DataFrame, DataFrame]:
     """Terms over the disclosure threshold, and the texts that hold them.
 
-    A term reveals an entity if it stands near it in at least ``contexts`` different texts, if these are at least ``share``
-    of the texts with the term, and if that says at least ``bits`` more about the entity than chance. Copies of a text
-    count once everywhere.
+    A term reveals an entity if at least ``contexts`` different texts hold both, if these are at least ``share`` of the
+    texts with the term, and if that says at least ``bits`` more about the entity than chance. Copies of a text count
+    once everywhere, and a word inside an entity does not count as a term.
     """
-    near = found.select("row", F.explode("spans").alias("s")).select(
-        "row", F.xxhash64("s.kind", F.lower("s.value")).alias("entity"), F.lower("s.before").alias("before"))
-    size = near.groupBy("entity").agg(F.count_distinct("row").alias("n_entity"))
-    near = near.select("row", "entity", F.explode(F.regexp_extract_all("before", F.lit(WORD), F.lit(0))).alias("term"))
-    pairs = near.groupBy("entity", "term").agg(F.count_distinct("row").alias("n_both")).where(F.col("n_both") >= contexts)
-    pairs = materialize(pairs.join(size, "entity"))
-    terms = materialize(pairs.select("term").distinct())
-    words = docs.select("row", F.explode_outer(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
-    held = materialize(with_table(words, terms, ["term"]).distinct())
     total = docs.select("row").distinct().count()
+    entities = found.select("row", F.explode("spans").alias("s")).select("row", F.xxhash64("s.kind", F.lower("s.value")).alias("entity")).distinct()
+    # An entity in fewer or in more texts than this has no term over the thresholds.
+    size = entities.groupBy("entity").agg(F.count("*").alias("n_entity"))
+    size = materialize(size.where((F.col("n_entity") >= contexts) & (F.log2(F.lit(total) / F.col("n_entity")) >= bits)))
+    near = found.select("row", F.explode("words").alias("term"))
+    pairs = near.join(with_table(entities, size, ["entity"]), "row").groupBy("entity", "term").agg(
+        F.count("*").alias("n_both"), F.first("n_entity").alias("n_entity")).where(F.col("n_both") >= contexts)
+    # The texts with any entity are some of those with the term: a word too common among them is too common in all.
+    pairs = pairs.join(near.groupBy("term").agg(F.count("*").alias("n_found")), "term")
+    pairs = materialize(pairs.where(F.col("n_both") / F.col("n_found") >= share).drop("n_found"))
+    terms = materialize(pairs.select("term").distinct())
+    held = docs.select("row", F.explode(_words(F.col("text"))).alias("term"))
+    held = materialize(with_table(held, terms, ["term"]).distinct())
     known = pairs.join(held.groupBy("term").agg(F.count("*").alias("n_term")), "term")
     given = F.col("n_both") / F.col("n_term")
     telling = known.where((given >= share) & (F.log2(given * F.lit(total) / F.col("n_entity")) >= bits)).select("term").distinct()
     telling = materialize(telling)
-    return telling, with_table(held, telling, ["term"]).groupBy("row").agg(F.collect_set("term").alias("terms"))
+    inside = found.select("row", F.explode("spans.value").alias("value")).select(
+        "row", F.explode(F.regexp_extract_all(F.lower("value"), F.lit(WORD), F.lit(0))).alias("term"))
+    return telling, with_table(held.unionByName(inside), telling, ["term"]).groupBy("row").agg(F.collect_set("term").alias("terms"))
 
 
 def find_personal_data(docs: DataFrame, contexts: int = 3, share: float = 0.5, bits: float = 3.0, doc_id: str = "doc_id",
@@ -108,8 +123,8 @@ def find_personal_data(docs: DataFrame, contexts: int = 3, share: float = 0.5, b
     """
     given = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     given = given.withColumn("row", F.xxhash64("text"))
-    signs = F.contains("text", F.lit("@")) | F.col("text").rlike("[0-9]")
-    found = materialize(given.where(signs).select("row", entity_spans(F.col("text")).alias("spans")))
+    signs = reduce(Column.__or__, (_may_hold(F.col("text"), kind) for kind in KINDS[:4]))
+    found = materialize(given.where(signs).select("row", entity_spans(F.col("text")).alias("spans"), _words(F.col("text")).alias("words")))
     found = materialize(found.where(F.size("spans") > 0).dropDuplicates(["row"]))
     _, texts = revealing_terms(found, given, contexts, share, bits)
     texts = materialize(texts)
@@ -117,7 +132,7 @@ def find_personal_data(docs: DataFrame, contexts: int = 3, share: float = 0.5, b
     term = F.transform(located(F.col("text"), pattern), lambda s: F.struct(
         s["begin"].alias("begin"), F.lit(4).alias("kind"), s["end"].alias("end"), s["value"].alias("value")))
     terms = materialize(with_table(given, texts, ["row"]).select("row", term.alias("terms")).dropDuplicates(["row"]))
-    found = found.select("row", F.transform("spans", lambda s: s.dropFields("before")).alias("entities"))
+    found = found.select("row", F.col("spans").alias("entities"))
     none = F.array().cast("array<struct<begin: int, kind: int, end: int, value: string>>")
     # Both tables are written, so a text with very many copies can be split in these joins.
     out = given.select("id", "row").join(found, "row", "left").join(terms, "row", "left")

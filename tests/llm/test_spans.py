@@ -26,7 +26,7 @@ def test_personal_data_and_revealing_terms(frame):
     text = "é a.b@c.example.org, 10.0.0.255 and 10.0.0.256; 4111 1111 1111 1111 or 4111111111111112; +1 (555) 010-9999."
     rows = [(1, text), (2, None), (3, ""), (None, "x@y.zz"), (4, "a" * 100_000), (5, "1 " * 50_000), (6, "u@v.w+x@y.zz@q.rr")]
     rows += [(10 + i, f"{'abcdefg'[i]} {i} ask Zanzibarov zan@mail.example") for i in range(5)] + [(20, "ZANZIBAROV was here, zanzibarovs not")]
-    rows += [(30 + i, f"plain words number {i}") for i in range(60)]
+    rows += [(30 + i, f"plain words number {i}") for i in range(60)] + [(100 + i, f"ask for number {i}") for i in range(10)]
     docs = frame(rows)
     out = find_personal_data(docs)
     found = {r.doc_id: r for r in out.collect()}
@@ -48,3 +48,10 @@ def test_revealing_terms_count_each_text_once(frame):
     rows += [(30 + i, f"plain letter to the team, number {i}") for i in range(80)] + [(200, "Zanzibarov met Quillfeather")]
     found = {r.doc_id: [s.value for s in r.terms] for r in find_personal_data(frame(rows)).collect()}
     assert found[200] == ["Zanzibarov", "Quillfeather"] and found[0] == ["Zanzibarov"] and not found[30]
+
+
+def test_terms_come_from_the_whole_text(frame):
+    rows = [(i, f"hello {i} zan@mail.example, q@mail.example (Lee) {'hello number ' * 40} Oyelaran") for i in range(4)]
+    rows += [(30 + i, f"hello number {i}") for i in range(80)] + [(200, "Lee met Oyelaran, not mail")]
+    found = {r.doc_id: [s.value for s in r.terms] for r in find_personal_data(frame(rows)).collect()}
+    assert found[200] == ["Lee", "Oyelaran"] == found[0] and not found[30]
