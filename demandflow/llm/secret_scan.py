@@ -2,22 +2,25 @@
 
 What the patterns find are labelled credentials. For each kind a probabilistic automaton is inferred from them:
 their character formats form a prefix tree whose states merge wherever their outgoing frequencies agree within
-a Hoeffding bound. Every other string of credential characters is then scored by the likelihood of its format.
+a Hoeffding bound. Another automaton is inferred from all other strings of credential characters. Each such string
+counts as a credential if its format is much more likely among the labelled credentials than among the others.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import defaultdict, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 from math import log, sqrt
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandflow.llm.batches import slices, text_bytes
+from demandflow.llm.batches import Remembered, slices, text_bytes
 from demandflow.sources.tables import materialize
 
 KINDS = ("assign", "access", "hex", "format")
@@ -27,8 +30,9 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 MIXED = re.compile(r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]")
 # Digits, hexadecimal letters, other small letters and capitals count as one character each; signs stay.
-FORMAT = str.maketrans({c: k for k, letters in {"0": "0123456789", "a": "abcdef", "g": "ghijklmnopqrstuvwxyz",
-                                                "A": "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}.items() for c in letters})
+CLASSES = {c: k for k, letters in {"0": "0123456789", "a": "abcdef", "g": "ghijklmnopqrstuvwxyz",
+                                   "A": "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}.items() for c in letters}
+FORMAT = str.maketrans(CLASSES)
 SPANS = "array<struct<kind: string, begin: int, end: int, value: string>>"
 
 
@@ -40,39 +44,36 @@ def pattern_spans(text: str) -> list[tuple[str, int, int, str]]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def candidates(text: str, known: list[tuple[str, int, int, str]]) -> list[tuple[str, int, int, str]]:
+def candidates(text: str, known: list[tuple[str, int, int, str]]) -> Iterator[tuple[str, int, int, str]]:
     """Strings of letters and digits long enough for a credential, apart from those already found."""
-    found = [("format", *m.span(), m[0]) for m in CANDIDATE.finditer(text) if MIXED.search(m[0])]
-    borders, kept, k = sorted((b, e) for _, b, e, _ in known), [], 0
-    for s in found:
-        while k < len(borders) and borders[k][1] <= s[1]:
-            k += 1
-        if k == len(borders) or borders[k][0] >= s[2]:
-            kept.append(s)
-    return kept
+    begins, ends = [s[1] for s in known], list(accumulate((s[2] for s in known), max))
+    for m in CANDIDATE.finditer(text):
+        before = bisect_left(begins, m.end())
+        if MIXED.search(m[0]) and not (before and ends[before - 1] > m.start()):
+            yield "format", *m.span(), m[0]
 
 
 class FormatAutomaton:
     """Probabilistic automaton over credential formats, inferred by merging states of a prefix tree."""
 
-    def __init__(self, values: list[str], alpha: float = 0.05):
+    def __init__(self, formats: dict[str, int], alpha: float = 0.05):
         self.next: list[dict[str, int]] = [{}]
         self.seen: list[dict[str, int]] = [defaultdict(int)]  # by state: how often each character followed, "" for the end
-        for value in values:
+        for text, n in formats.items():
             state = 0
-            for c in value.translate(FORMAT):
-                self.seen[state][c] += 1
+            for c in text:
+                self.seen[state][c] += n
                 if c not in self.next[state]:
                     self.next[state][c] = len(self.next)
                     self.next.append({})
                     self.seen.append(defaultdict(int))
                 state = self.next[state][c]
-            self.seen[state][""] += 1
+            self.seen[state][""] += n
         self._bound = sqrt(log(2 / alpha) / 2)
         self._merge_states()
-        scores = sorted(self.score(v) for v in values)
-        #: What nine in ten of the labelled credentials reach or stay below.
-        self.range = (scores[len(scores) // 20], scores[-1 - len(scores) // 20]) if scores else (1.0, 0.0)
+        self.size = sum(formats.values())
+        #: What all given formats reach.
+        self.least = min(map(self.score, formats), default=0.0)
 
     def _merge_states(self) -> None:
         settled, open_edges = [0], deque((0, c) for c in sorted(self.next[0]))
@@ -114,70 +115,98 @@ class FormatAutomaton:
                         gained.append((a, c))
         return gained
 
-    def score(self, value: str) -> float:
+    def score(self, text: str) -> float:
         """Mean log-likelihood per character, the end included; an unseen step costs as much as one in ten thousand."""
         state, total = 0, 0.0
-        for c in [*value.translate(FORMAT), ""]:
+        for c in [*text, ""]:
             seen = self.seen[state]
             total += log(seen[c] / sum(seen.values())) if seen.get(c) else log(1e-4)
             state = self.next[state].get(c, 0)
-        return total / (len(value) + 1)
-
-    def accepts(self, value: str) -> bool:
-        """True if the format is as likely as that of the labelled credentials."""
-        return self.range[0] <= self.score(value) <= self.range[1]
+        return total / (len(text) + 1)
 
 
 @dataclass
 class Formats:
-    """One automaton per kind of credential."""
+    """One automaton per kind of credential, and one for the other strings with their number."""
 
     automata: dict[str, FormatAutomaton]
+    others: FormatAutomaton
+    n_others: int
 
     def accepts(self, value: str) -> bool:
-        return any(a.accepts(value) for a in self.automata.values())
+        """True if the format is as likely as that of some labelled credential, and much less likely among other strings.
 
+        The ratio of the likelihoods must exceed the root of the number of other strings per labelled one: chance
+        finds stay rare, and credentials that stand among the other strings do not hide their own format.
+        """
+        text = value.translate(FORMAT)
+        scores = [(a.score(text), a) for a in self.automata.values()]
+        scores = [(s, a) for s, a in scores if s >= a.least]
+        if not scores:
+            return False
+        other = self.others.score(text) if self.n_others else log(1e-4)
+        return any((s - other) * (len(text) + 1) > log(max(self.n_others, 1) / a.size) / 2 for s, a in scores)
 
-def infer_formats(spans: DataFrame, most: int = 1000, longest: int = 128) -> Formats:
-    """Infer automata from at most ``most`` distinct values of each kind, of at most ``longest`` characters.
-
-    ``spans`` has the columns ``kind`` and ``value``. Values are chosen by their hash.
-    """
-    known = spans.where(F.length("value") <= longest).select("kind", "value").distinct()
-    values = {k: [r.value for r in known.where(F.col("kind") == k).orderBy(F.xxhash64("value"), "value").limit(most).collect()]
-              for k in KINDS[:3]}
-    return Formats({k: FormatAutomaton(v) for k, v in values.items() if v})
 
+def infer_formats(strings: DataFrame, most: int = 1000, longest: int = 128, ordinary: int = 10_000) -> Formats:
+    """Infer automata from at most ``most`` values of each kind, of at most ``longest`` characters.
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kind = pa.list_(pa.struct([("kind", pa.string()), ("begin", pa.int32()), ("end", pa.int32()), ("value", pa.string())]))
-    row = lambda s: dict(zip(("kind", "begin", "end", "value"), s, strict=True))
-    for batch in slices(batches):
-        found, other = [], []
+    ``strings`` has the columns ``kind`` and ``value`` without repeated rows. Values are chosen by their hash. Strings of
+    the kind ``format`` are those without a label; of their formats the ``ordinary`` most frequent ones count.
+    """
+    known = strings.where(F.length("value") <= longest)
+    automata = {}
+    for kind in KINDS[:3]:
+        formats = defaultdict(int)
+        for r in known.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(most).collect():
+            formats[r.value.translate(FORMAT)] += 1
+        if formats:
+            automata[kind] = FormatAutomaton(formats)
+    others = known.where(F.col("kind") == "format") if automata else known.limit(0)
+    others = others.groupBy(F.translate("value", "".join(CLASSES), "".join(CLASSES.values())).alias("format")).agg(F.count("*").alias("n"))
+    top = others.orderBy(F.desc("n"), "format").limit(ordinary).collect()
+    return Formats(automata, FormatAutomaton({r.format: r.n for r in top}), strings.where(F.col("kind") == "format").count())
+
+
+def _strings(batches: Iterator[pa.RecordBatch], most: int = 300_000) -> Iterator[pa.RecordBatch]:
+    """Labelled credentials and all other candidates with their kind; few are repeated."""
+    found = set()
+    pack = lambda: pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*found, strict=True)], names=["kind", "value"])
+    for batch in batches:
         for data in batch.column(1).to_pylist():
             text = data.decode("utf-8", "replace")
             known = pattern_spans(text)
-            found.append([row(s) for s in known])
-            other.append([row(s) for s in candidates(text, known)])
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, kind), pa.array(other, kind)], names=["id", "base", "other"])
+            found.update((s[0], s[3]) for s in known)
+            found.update((s[0], s[3]) for s in candidates(text, known))
+            if len(found) > most:
+                yield pack()
+                found.clear()
+    if found:
+        yield pack()
 
 
 def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Credentials in every whole text.
 
     Returns one row per input row: the id, ``base`` (matches of the fixed patterns) and ``learned`` (further strings whose
-    format the inferred automata accept), both arrays of kind, begin, end and value, ordered by begin. Positions count
+    format is that of a credential), both arrays of kind, begin, end and value, ordered by begin. Positions count
     code points, the end is exclusive. A null or empty text has none; without any labelled credential nothing is learned.
     """
     given = docs.select(F.col(doc_id).alias("id"), text_bytes(text).alias("text"))
     kind = given.schema["id"].dataType.simpleString()
-    found = materialize(given.mapInArrow(_scan, f"id {kind}, base {SPANS}, other {SPANS}"))
-    formats = infer_formats(found.select(F.explode("base").alias("s")).select("s.kind", "s.value"))
-
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 5000):
-            learned = [[s for s in spans if formats.accepts(s["value"])] for spans in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(learned, batch.column(2).type)],
-                                             names=["id", "base", "learned"])
-
-    return found.mapInArrow(judge, f"id {kind}, base {SPANS}, learned {SPANS}").withColumnRenamed("id", doc_id)
+    formats = infer_formats(materialize(given.mapInArrow(_strings, "kind string, value string").distinct()))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spans = pa.list_(pa.struct([("kind", pa.string()), ("begin", pa.int32()), ("end", pa.int32()), ("value", pa.string())]))
+        row = lambda s: dict(zip(("kind", "begin", "end", "value"), s, strict=True))
+        accepted = Remembered(formats.accepts)
+        for batch in slices(batches):
+            base, learned = [], []
+            for data in batch.column(1).to_pylist():
+                text = data.decode("utf-8", "replace")
+                known = pattern_spans(text)
+                base.append([row(s) for s in known])
+                learned.append([row(s) for s in candidates(text, known) if accepted[s[3]]] if formats.automata else [])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(base, spans), pa.array(learned, spans)], names=["id", "base", "learned"])
+
+    return given.mapInArrow(scan, f"id {kind}, base {SPANS}, learned {SPANS}").withColumnRenamed("id", doc_id)

@@ -55,3 +55,11 @@ def test_terms_come_from_the_whole_text(frame):
     rows += [(30 + i, f"hello number {i}") for i in range(80)] + [(200, "Lee met Oyelaran, not mail")]
     found = {r.doc_id: [s.value for s in r.terms] for r in find_personal_data(frame(rows)).collect()}
     assert found[200] == ["Lee", "Oyelaran"] == found[0] and not found[30]
+
+
+def test_every_labelled_format_is_found_without_its_label(frame):
+    codes = ["".join(RNG.choices("0123456789abcdef", k=20)) for _ in range(60)]
+    rows = [(i, f"password={c}") for i, c in enumerate(codes)] + [(100 + i, f"bare {c} here") for i, c in enumerate(codes)]
+    rows += [(1000 + i, f"see chapter-{i}-of-the-manual") for i in range(800)]
+    found = {r.doc_id: [s.value for s in r.learned] for r in find_secrets(frame(rows)).collect()}
+    assert [found[100 + i] for i in range(60)] == [[c] for c in codes] and not any(found[1000 + i] for i in range(800))
