@@ -27,12 +27,13 @@ KINDS = ("assign", "access", "hex", "format")
 ASSIGN = re.compile(r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-MIXED = re.compile(r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{6,}")  # as wide as what follows a label
+PART = re.compile(r"[A-Za-z0-9+/_=-]{6,}")
 # Digits, hexadecimal letters, other small letters and capitals count as one character each; signs stay.
 CLASSES = {c: k for k, letters in {"0": "0123456789", "a": "abcdef", "g": "ghijklmnopqrstuvwxyz",
                                    "A": "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}.items() for c in letters}
 FORMAT = str.maketrans(CLASSES)
+UNSEEN = log(1e-4)
 SPANS = "array<struct<kind: string, begin: int, end: int, value: string>>"
 
 
@@ -45,12 +46,33 @@ def pattern_spans(text: str) -> list[tuple[str, int, int, str]]:
 
 
 def candidates(text: str, known: list[tuple[str, int, int, str]]) -> Iterator[tuple[str, int, int, str]]:
-    """Strings of letters and digits long enough for a credential, apart from those already found."""
+    """Strings that could follow a label, apart from those already found; after one with dots come its parts."""
     begins, ends = [s[1] for s in known], list(accumulate((s[2] for s in known), max))
-    for m in CANDIDATE.finditer(text):
+
+    def free(m: re.Match) -> bool:
         before = bisect_left(begins, m.end())
-        if MIXED.search(m[0]) and not (before and ends[before - 1] > m.start()):
+        return not (before and ends[before - 1] > m.start())
+
+    for m in CANDIDATE.finditer(text):
+        if free(m):
             yield "format", *m.span(), m[0]
+        if "." in m[0]:
+            yield from (("format", *p.span(), p[0]) for p in PART.finditer(text, *m.span()) if free(p))
+
+
+def strings(text: str) -> set[str]:
+    """The distinct values that ``candidates`` gives for a text in which nothing is known."""
+    found = set(CANDIDATE.findall(text))
+    return found.union(*(PART.findall(s) for s in found if "." in s))
+
+
+def chosen(text: str, known: list[tuple[str, int, int, str]], accepted: dict[str, bool]) -> Iterator[tuple[str, int, int, str]]:
+    """The accepted candidates, without parts of one that is accepted as a whole."""
+    end = 0
+    for s in candidates(text, known) if any(map(accepted.__getitem__, strings(text))) else ():
+        if s[1] >= end and accepted[s[3]]:
+            end = s[2]
+            yield s
 
 
 class FormatAutomaton:
@@ -71,6 +93,7 @@ class FormatAutomaton:
             self.seen[state][""] += n
         self._bound = sqrt(log(2 / alpha) / 2)
         self._merge_states()
+        self._steps = [{c: log(n / sum(seen.values())) for c, n in seen.items()} for seen in self.seen]
         self.size = sum(formats.values())
         #: What all given formats reach.
         self.least = min(map(self.score, formats), default=0.0)
@@ -119,8 +142,7 @@ class FormatAutomaton:
         """Mean log-likelihood per character, the end included; an unseen step costs as much as one in ten thousand."""
         state, total = 0, 0.0
         for c in [*text, ""]:
-            seen = self.seen[state]
-            total += log(seen[c] / sum(seen.values())) if seen.get(c) else log(1e-4)
+            total += self._steps[state].get(c, UNSEEN)
             state = self.next[state].get(c, 0)
         return total / (len(text) + 1)
 
@@ -133,18 +155,17 @@ class Formats:
     others: FormatAutomaton
     n_others: int
 
-    def accepts(self, value: str) -> bool:
+    def accepts(self, text: str) -> bool:
         """True if the format is as likely as that of some labelled credential, and much less likely among other strings.
 
         The ratio of the likelihoods must exceed the root of the number of other strings per labelled one: chance
         finds stay rare, and credentials that stand among the other strings do not hide their own format.
         """
-        text = value.translate(FORMAT)
         scores = [(a.score(text), a) for a in self.automata.values()]
         scores = [(s, a) for s, a in scores if s >= a.least]
         if not scores:
             return False
-        other = self.others.score(text) if self.n_others else log(1e-4)
+        other = self.others.score(text) if self.n_others else UNSEEN
         return any((s - other) * (len(text) + 1) > log(max(self.n_others, 1) / a.size) / 2 for s, a in scores)
 
 
@@ -170,19 +191,23 @@ def infer_formats(strings: DataFrame, most: int = 1000, longest: int = 128, ordi
 
 def _strings(batches: Iterator[pa.RecordBatch], most: int = 300_000) -> Iterator[pa.RecordBatch]:
     """Labelled credentials and all other candidates with their kind; few are repeated."""
-    found = set()
-    pack = lambda: pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*found, strict=True)], names=["kind", "value"])
+    labelled, others = set(), set()
+
+    def pack():
+        kinds, values = [k for k, _ in labelled] + ["format"] * len(others), [v for _, v in labelled] + [*others]
+        return pa.RecordBatch.from_arrays([pa.array(kinds, pa.string()), pa.array(values, pa.string())], names=["kind", "value"])
+
     for batch in batches:
         for data in batch.column(1).to_pylist():
             text = data.decode("utf-8", "replace")
             known = pattern_spans(text)
-            found.update((s[0], s[3]) for s in known)
-            found.update((s[0], s[3]) for s in candidates(text, known))
-            if len(found) > most:
+            labelled.update((s[0], s[3]) for s in known)
+            others.update((s[3] for s in candidates(text, known)) if known else strings(text))
+            if len(labelled) + len(others) > most:
                 yield pack()
-                found.clear()
-    if found:
-        yield pack()
+                labelled.clear()
+                others.clear()
+    yield pack()
 
 
 def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -199,14 +224,15 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spans = pa.list_(pa.struct([("kind", pa.string()), ("begin", pa.int32()), ("end", pa.int32()), ("value", pa.string())]))
         row = lambda s: dict(zip(("kind", "begin", "end", "value"), s, strict=True))
-        accepted = Remembered(formats.accepts)
+        by_format = Remembered(formats.accepts)
+        accepted = Remembered(lambda value: by_format[value.translate(FORMAT)])
         for batch in slices(batches):
             base, learned = [], []
             for data in batch.column(1).to_pylist():
                 text = data.decode("utf-8", "replace")
                 known = pattern_spans(text)
                 base.append([row(s) for s in known])
-                learned.append([row(s) for s in candidates(text, known) if accepted[s[3]]] if formats.automata else [])
+                learned.append([row(s) for s in chosen(text, known, accepted)] if formats.automata else [])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(base, spans), pa.array(learned, spans)], names=["id", "base", "learned"])
 
     return given.mapInArrow(scan, f"id {kind}, base {SPANS}, learned {SPANS}").withColumnRenamed("id", doc_id)

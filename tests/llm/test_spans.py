@@ -63,3 +63,13 @@ def test_every_labelled_format_is_found_without_its_label(frame):
     rows += [(1000 + i, f"see chapter-{i}-of-the-manual") for i in range(800)]
     found = {r.doc_id: [s.value for s in r.learned] for r in find_secrets(frame(rows)).collect()}
     assert [found[100 + i] for i in range(60)] == [[c] for c in codes] and not any(found[1000 + i] for i in range(800))
+
+
+def test_short_and_letters_only_credentials_are_found(frame):
+    letters = lambda: "".join(RNG.choices("BCDFGHJKLMNPQRSTVWXZ", k=10))
+    mixed = lambda: "".join(RNG.choices("0123456789", k=6)) + "".join(RNG.choices("BCDFGH", k=6))
+    rows = [(i, f"password={letters()}") for i in range(40)] + [(50 + i, f"password={mixed()}") for i in range(40)]
+    rows += [(100, f"bare {letters()}."), (101, f"bare {mixed()} here")]
+    rows += [(1000 + i, f"ordinary {''.join(RNG.choices('aeioulmnrst', k=6 + i % 7))} sentences follow 4111111111111111.") for i in range(800)]
+    found = {r.doc_id: [(s.begin, s.end) for s in r.learned] for r in find_secrets(frame(rows)).collect()}
+    assert found[100] == [(5, 15)] and found[101] == [(5, 17)] and not any(found[1000 + i] for i in range(800))
