@@ -114,12 +114,13 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int = 10, queries_a_
 
     Both tables hold ``id`` and ``vector`` of whole numbers; products are exact as long as they stay below 2**53. Returns
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; equal scores go by the smaller id. Vectors of different
-    length are compared over their common part. With fewer than ``k`` others, all are returned.
+    length are compared over their common part. Repeated rows count once. With fewer than ``k`` others, all are returned.
     """
     asked = materialize(queries)
     parts = asked.count() // queries_a_block + 1
     asked = _blocks(asked.repartition(parts, "id"), queries_a_block).select(*[F.col(c).alias(f"q_{c}") for c in ("ids", "width", "matrix")])
-    pairs = _blocks(vectors, BLOCK).crossJoin(asked)  # every block of the stated queries meets every block of vectors
+    single = vectors.dropDuplicates(["id", "vector"])  # repeated rows would take the places of others in a block's best
+    pairs = _blocks(single, BLOCK).crossJoin(asked)  # every block of the stated queries meets every block of vectors
     found = pairs.mapInArrow(_search(k), "query_id long, vec_id long, score long").distinct()
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

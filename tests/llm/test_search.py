@@ -17,6 +17,13 @@ def test_top_products_match_brute_force(spark):
     assert top_products(few, few).count() == 6 and top_products(few.limit(0), few).count() == 0
 
 
+def test_repeated_vectors_do_not_push_out_others(spark):
+    rows = [(i, [float(i)]) for i in range(30)] + [(29, [29.0])] * 15 + [(28, [28.0])] * 3
+    table = quantised(spark.createDataFrame(rows, "vec_id long, embedding array<float>").repartition(2))
+    found = top_products(table.where("id = 1"), table).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == list(range(29, 19, -1))
+
+
 def test_benchmark_passages_are_found(spark, frame, babble):
     items = [babble(n, 5000) for n in (12, 30, 31, 60)]
     words = items[1].split()
