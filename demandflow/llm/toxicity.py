@@ -63,9 +63,11 @@ def noisy_or(odds: list[float]) -> float:
     return 1 - exp(-sum(log1p(exp(x)) if x < 30 else x for x in suspect))
 
 
-def fit(texts: list[bytes], toxic: np.ndarray, steps: int = 100, rate: float = 0.15, penalty: float = 1e-4) -> SentenceModel:
+def fit(texts: list[bytes], toxic: np.ndarray, steps: int = 100, rate: float = 0.15, penalty: float = 1e-4,
+        counts: tuple[int, int] | None = None) -> SentenceModel:
     """Fit sentence weights to document labels by gradient descent on the noisy-or likelihood.
 
+    ``counts`` says how many clean and toxic documents the given ones stand for, by default themselves.
     Features of fewer than three documents are left out. Weights start at zero, the bias at log-odds -7.
     """
     spread = [Counter(), Counter()]
@@ -86,11 +88,13 @@ def fit(texts: list[bytes], toxic: np.ndarray, steps: int = 100, rate: float = 0
             owner.append(k)
     sentence, feature, owner = (np.array(x, np.int64) for x in (sentence, feature, owner))
     y, w, bias = toxic.astype(float), np.zeros(len(names)), -7.0
+    share = (np.array(n if counts is None else counts) / n)[toxic.astype(int)]
+    share = share / max(share.sum(), 1e-9)
     mean, square = np.zeros(len(names) + 1), np.zeros(len(names) + 1)
     for step in range(1, steps + 1):
         odds = bias + np.bincount(sentence, w[feature], len(owner))
         total = np.maximum(np.bincount(owner, np.logaddexp(0, odds), len(texts)), 1e-9)
-        pull = ((1 - y) - y / np.expm1(np.minimum(total, 500))) / max(len(y), 1)
+        pull = ((1 - y) - y / np.expm1(np.minimum(total, 500))) * share
         slope = pull[owner] / (1 + np.exp(-odds))
         gradient = np.append(np.bincount(feature, slope[sentence], len(names)) + penalty * w / 10, slope.sum())
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
@@ -103,6 +107,7 @@ def train(docs: DataFrame, labels: DataFrame, most_of_a_class: int = 2000, doc_i
           label: str = "toxic") -> SentenceModel:
     """Fit a sentence model on at most ``most_of_a_class`` documents of each label, chosen by a hash of the id.
 
+    Each class weighs as much as it has labels, so that the probabilities do not depend on the size of the sample.
     ``labels`` holds an id and a 0/1 label; rows with a null in either are ignored, as are ids without a document.
     With no labelled document of some class, the model calls nothing toxic (or everything, if all labels are 1).
     """
@@ -112,7 +117,8 @@ def train(docs: DataFrame, labels: DataFrame, most_of_a_class: int = 2000, doc_i
     sample = given.join(F.broadcast(chosen[0].union(chosen[1])), "id").toPandas().drop_duplicates("id").sort_values("id")
     if sample["y"].nunique() < 2:
         return SentenceModel({}, 30.0 if sample["y"].eq(1).any() else -30.0)
-    return fit([bytes(t) for t in sample["text"]], sample["y"].to_numpy())
+    size = {r.y: r["count"] for r in known.groupBy("y").count().collect()}
+    return fit([bytes(t) for t in sample["text"]], sample["y"].to_numpy(), counts=(size[0], size[1]))
 
 
 def score(docs: DataFrame, model: SentenceModel, text: str = "text") -> DataFrame:

@@ -25,6 +25,14 @@ def test_toxic_sentences_are_learned_from_document_labels(spark, frame):
     assert len(found[300].offending) == 1 and "grobnik" in found[300].text[place.begin : place.end]
 
 
+def test_class_shares_do_not_depend_on_the_sample(spark, frame):
+    # Made-up labels: of 400 documents with the word a quarter is toxic.
+    docs = frame([(i, "plain grobnik text" if i < 400 else "plain text") for i in range(1000)])
+    labels = spark.createDataFrame([(i, int(i < 100)) for i in range(1000)], "doc_id long, toxic int")
+    scored = toxicity.score(docs.where("doc_id = 1"), toxicity.train(docs, labels, most_of_a_class=100)).first()
+    assert 0.1 < scored.score < 0.45
+
+
 def test_no_labels_call_nothing_toxic(spark, frame):
     docs = frame([(1, "any text"), (2, None)])
     model = toxicity.train(docs, spark.createDataFrame([], "doc_id long, toxic int"))
