@@ -29,10 +29,13 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group, once; rows without an id stay."""
-    groups = simhash_dedup.near_duplicate_groups(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id").dropDuplicates(["doc_id"]).select(docs.columns).union(docs.where("doc_id is null"))
+    """Keep the document with the smallest id of every near-duplicate group, once; without any id, that of the smallest text hash."""
+    text_hash = F.when(F.col("doc_id").isNull(), F.xxhash64(F.coalesce("text", F.lit(""))))
+    key = F.struct(F.col("doc_id").isNull().alias("without"), F.col("doc_id").alias("id"), text_hash.alias("text_hash"))
+    keyed = docs.withColumn("key", key)
+    groups = simhash_dedup.near_duplicate_groups(keyed, doc_id="key")
+    first = groups.where("key = component_id").select("key").distinct()
+    return keyed.dropDuplicates(["key"]).join(first, "key").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -50,8 +50,8 @@ def fingerprints(docs: DataFrame, shingle: int = 3, doc_id: str = "doc_id", text
             values = np.array([fingerprint(t, shingle) for t in batch.column(1).to_pylist()], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view(np.int64))], names=["doc", "fingerprint"])
 
-    given = docs.select(F.col(doc_id).cast("long").alias("doc"), text_bytes(text).alias("text"))
-    return given.mapInArrow(run, "doc long, fingerprint long").withColumnRenamed("doc", doc_id)
+    given = docs.select(F.col(doc_id).alias("doc"), text_bytes(text).alias("text"))
+    return given.mapInArrow(run, f"doc {given.schema['doc'].dataType.simpleString()}, fingerprint long").withColumnRenamed("doc", doc_id)
 
 
 def _signatures(distance: int) -> Column:
