@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandflow.llm import (
-    byte_bpe, decontaminate, line_dedup, personal_data, quality, secret_scan, simhash_dedup, substring_dedup, toxicity, vector_search,
+    byte_bpe, context_model, decontaminate, line_dedup, merkle_manifest, personal_data, quality, secret_scan, simhash_dedup,
+    substring_dedup, token_alignment, toxicity, vector_search,
 )
 
 
@@ -19,9 +20,9 @@ def _read(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{table}.parquet")
 
 
-def vocabulary(folder: str | None = None) -> bytes:
-    """The rank file of the byte-level vocabulary in ``folder``, by default the one TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
+def vocabulary(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> bytes:
+    """A vocabulary file in ``folder``, by default the one TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
         return f.read()
 
 
@@ -104,3 +105,31 @@ def common_line_dedup(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold benchmark items, with the place and similarity of the passage."""
     return decontaminate.find_leaks(_read(spark, root, "documents"), _read(spark, root, "benchmark")).drop("text_hash")
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every text by word frequencies and by a byte model, both learned from six sevenths of the texts."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    scored = context_model.score_texts(_read(spark, root, "documents"), learn=~held_out)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def token_alignment_digests(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece vocabulary overlap in every document."""
+    found = token_alignment.Alignment(_read(spark, root, "documents"), vocabulary(name="byte_bpe_50k.json"), vocabulary(name="piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    groups = found.groups().withColumn("groups_sha256", digest).drop("groups")
+    total = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    return groups.join(found.link_strength(found.pair_counts()), "row", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", total("n_best"), total("count_sum"), "groups_sha256")
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Merkle digests and proofs of all documents, and whether the root still fits once some texts lose their capitals."""
+    docs = _read(spark, root, "documents")
+    small = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    tampered = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    out = merkle_manifest.manifest(docs, ["doc_id", "source", "lang", "n_chars", "text"], {"text": small}, tampered)
+    folded = F.coalesce(F.try_element_at("copies", F.lit(-1)), "changed", "leaf")
+    return out.select("doc_id", "leaf", "subroot", "root", F.sha2("siblings", 256).alias("proof_sha256"), folded.alias("folded_root"),
+                      (folded == F.col("root")).alias("verified"))
