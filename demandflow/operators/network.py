@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from demandflow.functions.geo import haversine_km
 from demandflow.functions.text import route_part
-from demandflow.operators.transport import improve_bounds_batch, solve_transport
+from demandflow.operators.transport import can_serve, improve_bounds_batch, solve_transport
 from demandflow.sources.tables import materialize
 
 FIXED_OPEN_COST = 500.0
@@ -68,6 +68,19 @@ def cost_matrix(future: DataFrame, regions: DataFrame, rate: DataFrame) -> DataF
     return pairs.select("facility", "destination", cost.alias("unit_cost"))
 
 
+def within_service(costs: DataFrame, lines: DataFrame, days: float, share: float = 0.9) -> DataFrame:
+    """The cost matrix with an infinite cost for pairs whose deliveries take too long.
+
+    ``lines`` holds one row per delivered line: ``origin, destination, lead_days, volume``. A pair is served well if at
+    least ``share`` of its volume arrived within ``days``, which is to say that the volume-weighted ``share`` percentile of its lead
+    times is at most ``days``. A pair without deliveries is not served.
+    """
+    in_time = F.sum(F.when(F.col("lead_days") <= days, F.col("volume")).otherwise(0.0))
+    served = lines.groupBy(F.col("origin").alias("facility"), "destination").agg((in_time >= (share - 1e-9) * F.sum("volume")).alias("served"))
+    cost = F.when(F.col("served"), F.col("unit_cost")).otherwise(float("inf"))
+    return costs.join(served, ["facility", "destination"], "left").select("facility", "destination", cost.alias("unit_cost"))
+
+
 # ----------------------------------------------------------------------------------------------
 # Dense per-month problem data (all bounded by the number of regions).
 
@@ -113,8 +126,9 @@ def candidate_sets(fvec: DataFrame, max_hubs: int = MAX_HUBS) -> DataFrame:
     return out.select("hubs", F.size("hubs").alias("n_hubs"), "mins")
 
 
-def _dot(a, b):
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, v: s + v)
+def _dot(costs, demand):
+    """Cost of the whole demand; where there is none, even an infinite cost counts nothing."""
+    return F.aggregate(F.zip_with(costs, demand, lambda x, y: F.when(y == 0, 0.0).otherwise(x * y)), F.lit(0.0), lambda s, v: s + v)
 
 
 def set_bounds(sets: DataFrame, months: DataFrame, fixed_cost: float = FIXED_OPEN_COST,
@@ -131,20 +145,6 @@ def set_bounds(sets: DataFrame, months: DataFrame, fixed_cost: float = FIXED_OPE
         "bound", F.col("n_hubs") * fixed_cost + F.col("transport_lb"))
 
 
-def top_k_per_group(df: DataFrame, group: list[str], order: list, k: int, buckets: int = 64) -> DataFrame:
-    """The ``k`` first rows per group by ``order``, in two bounded stages.
-
-    Rows are first ranked within (group, hash bucket), keeping ``k`` per bucket,
-    then the at most ``k * buckets`` survivors per group are ranked again, so no
-    task sorts a whole group.
-    """
-    b = F.abs(F.hash(*[F.col(c) for c in df.columns])) % buckets
-    w1 = Window.partitionBy(*group, "__bucket").orderBy(*order)
-    stage1 = df.withColumn("__bucket", b).withColumn("__r", F.row_number().over(w1)).filter(F.col("__r") <= k)
-    w2 = Window.partitionBy(*group).orderBy(*order)
-    return stage1.withColumn("__r", F.row_number().over(w2)).filter(F.col("__r") <= k).drop("__bucket", "__r")
-
-
 def plan_order_key(total: str = "total_cost"):
     """Ordering for plans: cost (to 1e-6), then fewer hubs, then the smaller ascending hub list."""
     return F.struct(F.round(F.col(total), 6).alias("c"), F.col("n_hubs").alias("n"), F.col("hubs").alias("h"))
@@ -207,6 +207,8 @@ def _price_sets(with_budget: bool, solve: bool):
             for n_hubs, idx in pdf.groupby("n_hubs").indices.items():
                 sub = pdf.iloc[idx]
                 cm = np.stack([np.stack([np.asarray(v, dtype=float) for v in mat]) for mat in sub["cmat"]])
+                # A bound stays valid if pairs that may not be used only cost more than all others.
+                cm = np.where(np.isfinite(cm), cm, 10 * np.abs(cm, where=np.isfinite(cm), out=np.ones_like(cm)).max())
                 d = np.stack([np.asarray(v, dtype=float) for v in sub["dvec"]])
                 cap = sub["capacity"].to_numpy(dtype=float)
                 tgt = sub["budget"].to_numpy(dtype=float) if with_budget else None
@@ -241,21 +243,24 @@ def _with_later(fvec: DataFrame) -> DataFrame:
 
 
 def _greedy_sets(fvec: DataFrame, months: DataFrame, k: int) -> DataFrame:
-    """One set per month and size up to ``k``, each grown from the last by the hub that saves most transport."""
-    cand = F.broadcast(fvec.select(F.col("facility").alias("__f"), F.col("cvec").alias("__c")))
+    """One set per month and size up to ``k``, each grown from the last by the hub that saves most transport.
+
+    Destinations that a set does not reach count as very dear here, so the next hub is one that reaches them.
+    """
+    dear = F.transform("cvec", lambda c: F.when(c == float("inf"), 1e12).otherwise(c))
+    cand = F.broadcast(fvec.select(F.col("facility").alias("__f"), F.col("cvec").alias("__c"), dear.alias("__d")))
     vectors = F.broadcast(months.select("month_idx", "dvec"))
-    grown = months.select("month_idx").crossJoin(cand).select("month_idx", F.array("__f").alias("hubs"), F.col("__c").alias("mins"))
-    found = None
-    for size in range(k):
-        if size:
-            grown = level.crossJoin(cand).where(~F.array_contains("hubs", F.col("__f"))).select(
-                "month_idx", F.array_sort(F.concat("hubs", F.array("__f"))).alias("hubs"),
-                F.zip_with("mins", "__c", lambda a, b: F.least(a, b)).alias("mins"))
-        priced = grown.join(vectors, "month_idx").select("month_idx", "hubs", "mins", _dot(F.col("mins"), F.col("dvec")).alias("cost"))
-        level = materialize(priced.groupBy("month_idx").agg(F.min_by(F.struct("hubs", "mins"), F.struct("cost", "hubs")).alias("s"))
-                            .select("month_idx", "s.hubs", "s.mins"))
-        found = level if found is None else found.unionByName(level)
-    return found.select("month_idx", "hubs", F.size("hubs").alias("n_hubs"), "mins")
+    none = F.lit(None).cast("array<double>")
+    level = months.select("month_idx", F.array().cast("array<string>").alias("hubs"), none.alias("mins"), none.alias("near"),
+                          F.array().cast("array<struct<hubs: array<string>, mins: array<double>>>").alias("found"))
+    least = lambda a, b: F.coalesce(F.zip_with(a, b, lambda x, y: F.least(x, y)), F.col(b))
+    for _ in range(k):
+        grown = level.crossJoin(cand).where(~F.array_contains("hubs", F.col("__f"))).select(
+            "month_idx", "found", F.array_sort(F.concat("hubs", F.array("__f"))).alias("hubs"), least("mins", "__c").alias("mins"), least("near", "__d").alias("near"))
+        priced = grown.join(vectors, "month_idx").withColumn("cost", _dot(F.col("near"), F.col("dvec")))
+        level = priced.groupBy("month_idx").agg(F.min_by(F.struct("hubs", "mins", "near", "found"), F.struct("cost", "hubs")).alias("s"))
+        level = level.select("month_idx", "s.hubs", "s.mins", "s.near", F.array_append("s.found", F.struct("s.hubs", "s.mins")).alias("found"))
+    return level.select("month_idx", F.explode("found").alias("s")).select("month_idx", "s.hubs", F.size("s.hubs").alias("n_hubs"), "s.mins")
 
 
 def promising_sets(fvec: DataFrame, months: DataFrame, ub: DataFrame, k: int, fixed_cost: float, tolerance: float = 1e-9,
@@ -284,19 +289,36 @@ def promising_sets(fvec: DataFrame, months: DataFrame, ub: DataFrame, k: int, fi
             "grows": fixed_cost * (size + 1) + _dot(best, F.col("dvec")) <= limit,
             "fits": (F.lit(not require_capacity) | (size * F.col("capacity") >= F.col("total_demand")))})
         level = level.withColumn("fits", F.col("fits") & (F.col("bound") <= limit)).where(F.col("fits") | F.col("grows"))
-        levels.append(materialize(level.select("month_idx", "hubs", "__last", "mins", "bound", "grows", "fits")))
+        level = level.select("month_idx", "hubs", "__last", "mins", "bound", "grows", "fits")
+        levels.append(materialize(level) if size == k - 1 else level)  # the shorter ones are few and quickly made again
     out = levels[0]
     for level in levels[1:]:
         out = out.unionByName(level)
     return out.where("fits").select("month_idx", "hubs", F.size("hubs").alias("n_hubs"), "bound")
 
 
+def _first_plans(fvec: DataFrame, months: DataFrame, k: int, fixed_cost: float, priceable) -> DataFrame:
+    """The cost of some plan, as ``ub``, for each of ``months`` that has any: that of the least bound among all sets that can serve it."""
+    def feasible(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            fits = [can_serve(np.array([*map(np.asarray, r.cmat)], float), np.asarray(r.dvec, float), r.capacity) for r in pdf.itertuples()]
+            yield pdf.loc[np.array(fits, bool), ["month_idx", "hubs", "n_hubs", "bound"]]
+
+    every = promising_sets(fvec, months, months.select("month_idx", F.lit(1e300).alias("ub")), k, fixed_cost)
+    able = _with_matrices(priceable(every), fvec).mapInPandas(feasible, "month_idx int, hubs array<string>, n_hubs int, bound double")
+    able = able.groupBy("month_idx").agg(F.min_by(F.struct("hubs", "n_hubs", "bound"), F.struct("bound", "hubs")).alias("s"))
+    priced = _with_matrices(priceable(able.select("month_idx", "s.*")), fvec).withColumn("budget", F.lit(None).cast("double"))
+    priced = priced.mapInPandas(_price_sets(False, True), _PRICE_SCHEMA)
+    return priced.select("month_idx", (F.col("transport_cost") + F.col("n_hubs") * fixed_cost).alias("ub")).where("ub is not null")
+
+
 def locate_facilities(demand: DataFrame, costs: DataFrame, capacity: DataFrame, k: int = MAX_HUBS,
                       fixed_cost: float = FIXED_OPEN_COST, tolerance: float = 1e-9):
     """Cheapest set of at most ``k`` capacity-limited hubs per month, with optimal flows.
 
     Greedily grown sets are priced first; their cheapest plan prunes the search over all other sets, which
-    stays exact whatever the number of candidates.
+    stays exact whatever the number of candidates. An infinite unit cost means that the hub may not serve the destination
+    (see ``within_service``); a month is then ``Infeasible`` if no set can meet all demand, even with enough capacity.
 
     Returns ``(plans, flows, history)``:
 
@@ -323,6 +345,9 @@ def locate_facilities(demand: DataFrame, costs: DataFrame, capacity: DataFrame,
         _price_sets(False, True), _PRICE_SCHEMA)
     priced1 = priced1.withColumn("total_cost", F.col("transport_cost") + F.col("n_hubs") * fixed_cost)
     ub = materialize(priced1.groupBy("month_idx").agg(F.min("total_cost").alias("ub")).where("ub is not null"))
+    open_months = months.where(F.col("total_demand") <= k * F.col("capacity")).join(ub, "month_idx", "left_anti")
+    if not open_months.isEmpty():
+        ub = materialize(ub.unionByName(_first_plans(fvec, materialize(open_months), k, fixed_cost, priceable)))
     bounds = promising_sets(fvec, months, ub, k, fixed_cost, tolerance)
     lb1 = bounds.groupBy("month_idx").agg(F.min("bound").alias("lower_bound"), F.count(F.lit(1)).alias("open_sets"))
     hist1 = lb1.join(ub, "month_idx").select("month_idx", F.lit(1).alias("round"), "lower_bound",

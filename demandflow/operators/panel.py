@@ -35,23 +35,25 @@ def _ts(value: str) -> Column:
     return F.lit(dt.datetime.fromisoformat(value)).cast("timestamp_ntz")
 
 
-def filter_orders(orders: DataFrame, statuses: list[str] | None = None, before: str = PANEL_CUTOFF) -> DataFrame:
+def filter_orders(orders: DataFrame, statuses: list[str] | None = None, before: str = PANEL_CUTOFF,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
     """Kept orders ``(order_id, customer_id, ds)``: listed status, purchase time present and before the cutoff.
 
-    Ids are cleaned and exact repeated rows count once.
+    Ids are cleaned and exact repeated rows count once. ``keep`` names further columns of ``orders`` to keep.
     """
     o = orders.select(
         clean_id("order_id").alias("order_id"),
         clean_id("customer_id").alias("customer_id"),
         "order_status",
         F.col("order_purchase_timestamp").alias("ts"),
+        *keep,
     )
     o = o.filter(
         F.col("order_status").isin(statuses or SHIPPED_STATUSES)
         & F.col("ts").isNotNull()
         & (F.col("ts") < _ts(before))
     )
-    return o.dropDuplicates().select("order_id", "customer_id", week_start("ts").alias("ds"))
+    return o.dropDuplicates().select("order_id", "customer_id", week_start("ts").alias("ds"), *keep)
 
 
 def product_volume_cm3(products: DataFrame) -> Column:
@@ -92,11 +94,11 @@ def product_volumes(products: DataFrame, median: DataFrame | None = None) -> Dat
 
 def order_line_facts(
     lines: DataFrame, orders: DataFrame, shoppers: DataFrame, merchants: DataFrame, products: DataFrame,
-    statuses: list[str] | None = None, before: str = PANEL_CUTOFF, approximate_median: bool = False,
+    statuses: list[str] | None = None, before: str = PANEL_CUTOFF, approximate_median: bool = False, keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """One row per distinct line of a kept order whose buyer and seller regions are known.
 
-    Columns: ``order_id, product_id, origin, destination, ds, volume_cm3, filled``.
+    Columns: ``order_id, product_id, origin, destination, ds, volume_cm3, filled`` and those of ``orders`` that ``keep`` names.
     Destination is the buyer's region, origin the seller's; lines whose product
     is missing from the catalogue or has no usable volume take the median.
 
@@ -108,7 +110,7 @@ def order_line_facts(
     broadcast under the planner's size threshold; the catalogue median is one
     broadcast row.
     """
-    kept = filter_orders(orders, statuses, before)
+    kept = filter_orders(orders, statuses, before, keep)
     buyers = entity_regions(shoppers, "customer_id", "customer_zip_code_prefix").withColumnRenamed(
         "region_id", "destination")
     sellers = entity_regions(merchants, "seller_id", "seller_zip_code_prefix").withColumnRenamed(
@@ -119,7 +121,7 @@ def order_line_facts(
     ln = lines.withColumns({c: clean_id(c) for c in ("order_id", "product_id", "seller_id")})
     ln = ln.filter(F.col("order_id").isNotNull()).dropDuplicates()
 
-    kept_orders = kept.join(buyers, "customer_id", "inner").select("order_id", "ds", "destination")
+    kept_orders = kept.join(buyers, "customer_id", "inner").select("order_id", "ds", "destination", *keep)
     facts = (
         ln.select("order_id", "product_id", "seller_id")
         .join(kept_orders, "order_id", "inner")
@@ -131,7 +133,7 @@ def order_line_facts(
     return facts.select(
         "order_id", "product_id", "origin", "destination", "ds",
         F.when(usable, F.col("__v")).otherwise(F.col("median_cm3")).alias("volume_cm3"),
-        (~usable).alias("filled"),
+        (~usable).alias("filled"), *keep,
     )
 
 

@@ -18,8 +18,8 @@ def solve_transport(cost: np.ndarray, demand: np.ndarray, capacity: float, tol:
 
     Successive shortest augmenting paths: each path starts at a hub with spare
     capacity and may re-route earlier flow through other hubs (reverse edges),
-    so the result is optimal for the linear program. Returns ``(cost, flows)``
-    or ``(None, None)`` when total capacity is short.
+    so the result is optimal for the linear program. A pair of infinite cost is never used. Returns ``(cost, flows)``
+    or ``(None, None)`` when the hubs cannot meet all demand.
     """
     cost = np.asarray(cost, dtype=float)
     demand = np.asarray(demand, dtype=float)
@@ -49,7 +49,7 @@ def solve_transport(cost: np.ndarray, demand: np.ndarray, capacity: float, tol:
             imp_d = v < dist_d - 1e-12
             dist_d = np.where(imp_d, v, dist_d)
             pred_d = np.where(imp_d, i_best, pred_d)
-            back = np.where(x > eps, dist_d[None, :] - cost, _INF)
+            back = np.where(x > eps, dist_d[None, :] - np.where(x > eps, cost, 0.0), _INF)
             j_best = np.argmin(back, axis=1)
             b = back[np.arange(h), j_best]
             imp_h = b < dist_h - 1e-12
@@ -85,7 +85,19 @@ def solve_transport(cost: np.ndarray, demand: np.ndarray, capacity: float, tol:
     if rem.max(initial=0.0) > eps:
         raise RuntimeError("transport did not converge")
     x[np.abs(x) < eps] = 0.0
-    return float((cost * x).sum()), x
+    return float((np.where(x > 0, cost, 0.0) * x).sum()), x
+
+
+def can_serve(cost: np.ndarray, demand: np.ndarray, capacity: float, tol: float = 1e-9) -> bool:
+    """Whether hubs (rows of ``cost``) can meet ``demand`` if a pair of infinite cost may not be used.
+
+    They can unless some of them must serve more than they hold: the destinations that no other hub reaches.
+    """
+    h = len(cost)
+    reach = np.isfinite(cost).T @ (1 << np.arange(h))  # by destination: the hubs that reach it, as bits
+    load = np.bincount(reach, weights=demand, minlength=1 << h)
+    some = np.arange(1 << h)
+    return all(load[some & ~s == 0].sum() <= s.bit_count() * capacity + tol * max(demand.sum(), 1.0) for s in range(1 << h))
 
 
 def lagrangian_bound(cost: np.ndarray, demand: np.ndarray, capacity: float, w: np.ndarray) -> float:

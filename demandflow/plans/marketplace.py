@@ -20,11 +20,11 @@ from demandflow.sources.schemas import MARKETPLACE_TABLES
 from demandflow.sources.tables import MarketplaceTables, materialize, read_table, write_table, table_path
 
 
-def line_facts(spark: SparkSession, root: str, approximate_median: bool = False) -> DataFrame:
+def line_facts(spark: SparkSession, root: str, approximate_median: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Distinct lines of kept orders with route regions, week and volume (see ``order_line_facts``)."""
     t = MarketplaceTables(spark, root)
     return P.order_line_facts(t.order_lines, t.purchases, t.shoppers, t.merchants, t.products,
-                              approximate_median=approximate_median)
+                              approximate_median=approximate_median, keep=keep)
 
 
 def weekly_route_panel(spark: SparkSession, root: str) -> DataFrame:
