@@ -241,3 +241,26 @@ def add_spikes(panel: DataFrame, pattern: str = "regular", period: int | None =
     else:
         y_aug = F.col("y") + scale * s
     return p.withColumn("spike", s).withColumn("y_aug", y_aug).drop("n")
+
+
+def level_factors(window: Column, keys: list[Column], seed: int = 0) -> Column:
+    """A factor for each value of an array: three to six equal segments with levels as in ``level_shifts``."""
+    segments = int_between(keyed_uniform(seed, "shift_count", *keys), 3, 6)
+
+    def level(k: Column) -> Column:
+        u = keyed_uniform(seed, "shift_factor", *keys, k)
+        return F.when(k % 2 == 0, uniform_between(u, 0.4, 0.8)).otherwise(uniform_between(u, 1.0, 2.0))
+
+    levels = F.transform(F.sequence(F.lit(0), segments - 1), level)
+    return F.transform(window, lambda _, t: F.element_at(levels, (F.floor(t * segments / F.size(window)) + 1).cast("int")))
+
+
+def peak_factors(window: Column, period: Column, keys: list[Column], seed: int = 0) -> Column:
+    """A factor for each value of an array: one height in 1.5 to 3 at the seasonal peaks, 1 elsewhere.
+
+    The peaks stand wherever the largest of the first ``period`` values does within its period (the first of equals).
+    """
+    height = uniform_between(keyed_uniform(seed, "peak_height", *keys), 1.5, 3.0)
+    season = F.slice(window, F.lit(1), period)
+    peak = F.array_position(season, F.array_max(season)) - 1
+    return F.transform(window, lambda _, t: F.when(t % period == peak, height).otherwise(1.0))

@@ -130,33 +130,41 @@ def training_examples(panel: DataFrame, context: int = 32, horizon: int = 4, key
     tgt = F.slice("vals", -horizon, horizon)
     start = F.greatest(F.col("n") - horizon - context, F.lit(0)) + 1
     hist = F.slice("vals", start, F.col("n") - horizon - start + 1)
-    running = F.transform(tgt, lambda x, i: F.aggregate(F.slice(tgt, 1, i + 1), F.lit(0.0), lambda s, v: s + v) / (i + 1))
+    running = running_means(tgt)
     base = a.select(*keys, hist.alias("history"), tgt.alias("__t0"), running.alias("__t1"))
     t0 = base.select(*keys, F.lit(0).alias("task"), "history", F.col("__t0").alias("target"))
     t1 = base.select(*keys, F.lit(1).alias("task"), "history", F.col("__t1").alias("target"))
     return t0.unionByName(t1)
 
 
+def window_lengths(n: Column, keys: list[Column], context=(30, 323), horizon=(10, 60), seed: int = 0) -> tuple[Column, Column]:
+    """Context and horizon length drawn for a series of ``n`` values, capped so that together they fit.
+
+    The horizon leaves room for the shortest context, or is the shortest one where a series cannot hold both.
+    """
+    h = F.least(int_between(keyed_uniform(seed, "horizon", *keys), horizon[0], horizon[1]), F.greatest(n - context[0], F.lit(horizon[0])))
+    return F.least(int_between(keyed_uniform(seed, "context", *keys), context[0], context[1]), n - h).cast("int"), h.cast("int")
+
+
+def running_means(values: Column) -> Column:
+    """Each value replaced by the mean of all values up to it."""
+    return F.transform(values, lambda _, i: F.aggregate(F.slice(values, 1, i + 1), F.lit(0.0), lambda s, v: s + v) / (i + 1))
+
+
 def sample_windows(panel: DataFrame, context=(30, 323), horizon=(10, 60), mode: str = "slice", seed: int = 0,
                    keys: list[str] | None = None) -> DataFrame:
     """One random training window per series; draws are keyed by series and seed.
 
-    ``horizon_len`` is drawn from ``horizon`` and ``context_len`` from
-    ``context``, then capped so that together they fit the series: the horizon leaves room for
-    the shortest context, or is the shortest one where a series cannot hold both (series
-    shorter than ``horizon[0] + 1`` rows give none). ``kept_steps``: all steps
+    ``window_lengths`` draws ``horizon_len`` and ``context_len``; series
+    shorter than ``horizon[0] + 1`` rows give none. ``kept_steps``: all steps
     (``mode="all"``), one random step (``"one"``) or a random non-empty run of
     consecutive steps (``"slice"``).
     """
     keys = keys or ["unique_id"]
     kc = [F.col(k) for k in keys]
     a = series_arrays(panel, keys).filter(F.col("n") >= horizon[0] + 1)
-    h = F.least(int_between(keyed_uniform(seed, "horizon", *kc), horizon[0], horizon[1]),
-                F.greatest(F.col("n") - context[0], F.lit(horizon[0])))
-    a = a.withColumn("horizon_len", h.cast("int"))
-    c = F.least(int_between(keyed_uniform(seed, "context", *kc), context[0], context[1]),
-                F.col("n") - F.col("horizon_len"))
-    a = a.withColumn("context_len", c.cast("int"))
+    c, h = window_lengths(F.col("n"), kc, context, horizon, seed)
+    a = a.withColumns({"horizon_len": h, "context_len": c})
     first_t = F.col("n") - F.col("horizon_len") + 1
     a = a.withColumns({
         "target": F.slice("vals", first_t, F.col("horizon_len")),
@@ -179,23 +187,20 @@ def mix_sources(a: DataFrame, b: DataFrame, size: int = 64, fraction: float = 0.
                 seed: int = 0, curriculum: bool = False) -> DataFrame:
     """Training batches taking ``int(size * fraction)`` series keys from ``a`` and the rest from ``b``.
 
-    ``a`` and ``b`` hold one ``series_key`` per row. Each batch draws its share
-    of each source by smallest keyed hash (a distributed top-k: every partition
-    keeps at most the share, then one merge), then places all drawn series in
-    random slots. A curriculum ramps the fraction linearly from 0.2. If a
-    source has too few series, the batch takes all of them.
+    ``a`` and ``b`` hold one ``series_key`` per row. Each batch draws its share of each source by smallest keyed hash, all
+    batches in one pass: every task keeps at most the share of each batch before anything is moved. The drawn series
+    take random slots. A curriculum ramps the fraction linearly from 0.2. If a source has too few series, the batch
+    takes all of them.
     """
-    parts = []
-    for bi in range(1, batches + 1):
-        frac = fraction if not curriculum or batches == 1 else 0.2 + (fraction - 0.2) * (bi - 1) / (batches - 1)
-        n_a = int(size * frac)
-        for src, df, n in (("a", a, n_a), ("b", b, size - n_a)):
-            h = keyed_uniform(seed, f"mix:{bi}:{src}", F.col("series_key"))
-            picked = df.select("series_key").withColumn("__h", h).orderBy("__h", "series_key").limit(n)
-            parts.append(picked.select(F.lit(bi).alias("batch"), F.lit(src).alias("source"), "series_key"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    fractions = [fraction if not curriculum or batches == 1 else 0.2 + (fraction - 0.2) * k / (batches - 1) for k in range(batches)]
+    drawn = []
+    for source, df, shares in (("a", a, [int(size * f) for f in fractions]), ("b", b, [size - int(size * f) for f in fractions])):
+        every = df.select("series_key", F.explode(F.sequence(F.lit(1), F.lit(batches))).alias("batch"))
+        draw = keyed_uniform(seed, "mix", F.col("batch"), F.lit(source), F.col("series_key"))
+        place = F.row_number().over(Window.partitionBy("batch").orderBy(draw, "series_key"))
+        share = F.element_at(F.array(*map(F.lit, shares)), F.col("batch"))
+        first = every.withColumn("place", place).where(F.col("place") <= max(shares)).where(F.col("place") <= share)
+        drawn.append(first.select("batch", F.lit(source).alias("source"), "series_key"))
     slot_order = keyed_uniform(seed, "slot", F.col("batch"), F.col("source"), F.col("series_key"))
     slot = F.row_number().over(Window.partitionBy("batch").orderBy(slot_order, "source", "series_key"))
-    return out.withColumn("slot", slot.cast("int")).select("batch", "slot", "source", "series_key")
+    return drawn[0].unionByName(drawn[1]).withColumn("slot", slot.cast("int")).select("batch", "slot", "source", "series_key")

@@ -323,7 +323,7 @@ def exponential_smoothing(a: float = 0.3) -> ArrayModel:
     return forecast
 
 
-def save_model(spark: SparkSession, model: ArrayModel, path: str) -> None:
+def save_model(spark: SparkSession, model: ArrayModel | CalendarModel, path: str) -> None:
     """Store ``model`` as a new one-row table, which any file system that Spark knows can hold."""
     write_table(spark.createDataFrame([(cloudpickle.dumps(model),)], "model binary").coalesce(1), path)
 
@@ -352,6 +352,85 @@ def forecast_arrays(series: DataFrame, path: str, horizon: int, inputs: str = "i
     return series.mapInArrow(run, series.select(*kept).withColumn("yhat", F.array(F.lit(0.0))).schema)
 
 
+# Takes scaled histories (series by weeks) and the calendars of their past and target dates (series by dates by
+# ``CALENDAR``); returns one row of scaled forecasts for each series.
+CalendarModel = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+CALENDAR = ["year", "month", "day", "weekday", "day_of_year"]
+
+
+def calendar_fields(days: np.ndarray) -> np.ndarray:
+    """``CALENDAR`` of each date, given as days since 1970; Monday is weekday 1."""
+    date = days.astype("datetime64[D]")
+    month, year = date.astype("datetime64[M]"), date.astype("datetime64[Y]")
+    return np.stack([year.astype(int) + 1970, month.astype(int) % 12 + 1, (date - month).astype(int) + 1, (days + 3) % 7 + 1,
+                     (date - year).astype(int) + 1], axis=-1)
+
+
+def seasonal_mean_model(season: int = 4, cycles: int = 3) -> CalendarModel:
+    """``seasonal_mean_predictor`` for many series at once."""
+    def forecast(z: np.ndarray, past: np.ndarray, ahead: np.ndarray) -> np.ndarray:
+        whole = min(z.shape[1], season * cycles) // season * season
+        cycle = z[:, z.shape[1] - whole :].reshape(len(z), -1, season).mean(axis=1) if whole else np.repeat(z[:, -1:], season, axis=1)
+        return cycle[:, np.arange(ahead.shape[1]) % season]
+    return forecast
+
+
+def _scale(y: np.ndarray, method: str, eps: float) -> tuple[np.ndarray, np.ndarray]:
+    """Centre and width of each row, missing values left out."""
+    if method == "min_max":
+        low, high = np.nanmin(y, axis=1) - eps, np.nanmax(y, axis=1) + eps
+        return low[:, None], (high - low)[:, None]
+    if method == "robust":
+        q1, q3 = np.nanquantile(y, [0.25, 0.75], axis=1)
+        return np.nanquantile(y, 0.5, axis=1, method="lower")[:, None], (q3 - q1 + eps)[:, None]
+    return np.zeros((len(y), 1)), np.ones((len(y), 1))
+
+
+def forecast_stored(history: DataFrame, targets: DataFrame, path: str, keys: list[str] | None = None, scaler: str = "min_max",
+                    eps: float = 1e-3, floor: float | None = 0.0, recursive: bool = False) -> DataFrame:
+    """Forecast all ``targets`` with the ``CalendarModel`` stored at ``path`` (see ``save_model``), which every task loads once.
+
+    Histories and dates are packed into one row per series. Each Arrow batch is scaled and given to the model by
+    series of equal length, so its calls grow with the lengths that occur, not with the series. Missing values are 0 after
+    scaling. With ``recursive`` the model predicts one step at a time: each prediction joins the histories in original
+    units before they are scaled again. Returns the keys, ``ds``, ``step`` and ``yhat``; series without any value are left out.
+    """
+    keys = keys or ["unique_id"]
+    stored = history.sparkSession.sparkContext.broadcast(bytes(history.sparkSession.read.parquet(path).first()["model"]))
+    packed = lambda df, name, *columns: df.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("ds", *columns))).alias(name))
+    days = lambda rows: F.transform(rows, lambda r: F.unix_date(r["ds"].cast("date")))
+    series = packed(history, "past", F.col("y").cast("double").alias("y")).where(F.exists("past", lambda r: r["y"].isNotNull()))
+    series = series.join(packed(targets, "ahead"), keys).select(
+        *keys, F.transform("ahead", lambda r: r["ds"]).alias("ds"), F.transform("past", lambda r: F.coalesce(r["y"], F.lit(float("nan")))).alias("y"),
+        days(F.col("past")).alias("past"), days(F.col("ahead")).alias("ahead"))
+
+    def predict(model: CalendarModel, y: np.ndarray, past: np.ndarray, ahead: np.ndarray) -> np.ndarray:
+        center, width = _scale(y, scaler, eps)
+        z = np.nan_to_num((y - center) / width)
+        return np.asarray(model(z, calendar_fields(past), calendar_fields(ahead)), float)[:, : ahead.shape[1]] * width + center
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = pickle.loads(stored.value)
+        for batch in batches:
+            columns = [batch.column(c) for c in ("y", "past", "ahead")]
+            sizes = np.stack([np.diff(c.offsets.to_numpy()) for c in columns[1:]], axis=1)
+            out = np.empty(batch.num_rows, object)
+            for n, steps in np.unique(sizes, axis=0):
+                rows = np.flatnonzero((sizes == (n, steps)).all(axis=1))
+                y, past, ahead = (c.take(pa.array(rows)).flatten().to_numpy().reshape(len(rows), -1) for c in columns)
+                for k in range(steps if recursive else 0):
+                    y = np.append(y, predict(model, y, past, ahead[:, k : k + 1]), axis=1)
+                    past = np.append(past, ahead[:, k : k + 1], axis=1)
+                yhat = y[:, n:] if recursive else predict(model, y, past, ahead)
+                out[rows] = list(yhat)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in [*keys, "ds"]), pa.array(out, pa.list_(pa.float64()))], names=[*keys, "ds", "yhat"])
+
+    found = series.mapInArrow(run, series.select(*keys, "ds").withColumn("yhat", F.array(F.lit(0.0))).schema)
+    found = found.select(*keys, F.posexplode(F.arrays_zip("ds", "yhat")).alias("step", "v"))
+    yhat = F.col("v.yhat") if floor is None else F.greatest(F.col("v.yhat"), F.lit(float(floor)))
+    return found.select(*keys, "v.ds", (F.col("step") + 1).alias("step"), yhat.alias("yhat"))
+
+
 # ----------------------------------------------------------------------------------------------
 # Dropout ensembles and sampled paths.
 

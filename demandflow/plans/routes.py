@@ -8,6 +8,7 @@ per-route statistic comes from history rows only.
 from __future__ import annotations
 
 import os
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from demandflow.operators import features as X
 from demandflow.operators import forecast as FC
 from demandflow.plans.benchmark import packs
 from demandflow.plans.marketplace import model_splits
-from demandflow.sources.tables import write_table
+from demandflow.sources.tables import checkpoint_dir, materialize, write_table
 
 KPI_COLUMNS = ["n", "n_nonzero", "zero_pct", "mae_pct", "rmse_pct", "smape", "smape_nonzero", "mase"]
 
@@ -162,6 +163,42 @@ def mixed_batches(spark: SparkSession, root: str, size: int = 64, fraction: floa
     return X.mix_sources(a, b, size, fraction, batches, seed)
 
 
+PERIODS = {"h": 24, "D": 7, "W": 4, "M": 12, "Q": 4}  # values in a season, by frequency
+AUGMENTS = ["none", "shift", "spike"]
+
+
+def training_batches(spark: SparkSession, root: str, size: int = 64, fraction: float = 0.7, batches: int = 4, seed: int = 0) -> DataFrame:
+    """Augmented training batches from routes (source ``a``) and benchmark series (``b``) of at least 11 values, none missing.
+
+    Each batch draws its series as ``mixed_batches`` does. A row is the end of its series, of random length and times
+    ``factor``, cut into ``history`` and ``target``. By its slot it is left as it is, gets shifted levels or gets spikes on
+    its seasonal peaks, and is trained on the targets themselves (task 0) or their running means (task 1).
+    """
+    a = X.series_arrays(model_splits(spark, root)).select(F.col("unique_id").alias("series_key"), F.lit(PERIODS["W"]).alias("period"), F.col("vals").alias("values"))
+    period = F.element_at(F.create_map(*[F.lit(x) for pair in PERIODS.items() for x in pair]), F.col("freq"))
+    b = packs(spark, root).select(F.col("series_id").cast("string").alias("series_key"), period.alias("period"), F.col("target").alias("values"))
+    usable = (F.size("values") >= 11) & ~F.exists("values", lambda v: v.isNull())
+    series = {"a": a.where(usable), "b": b.where(usable)}
+    drawn = materialize(X.mix_sources(series["a"], series["b"], size, fraction, batches, seed))  # at most size * batches rows
+    rows = [df.join(F.broadcast(drawn.where(F.col("source") == name)), "series_key") for name, df in series.items()]
+
+    keys = [F.col(c) for c in ("batch", "source", "series_key")]
+    context_len, horizon_len = X.window_lengths(F.size("values"), keys, seed=seed)
+    rows = rows[0].unionByName(rows[1]).withColumns({"context_len": context_len, "horizon_len": horizon_len})
+    length = F.col("context_len") + F.col("horizon_len")
+    kind = F.col("slot") % len(AUGMENTS)
+    rows = rows.withColumns({"window": F.slice("values", F.size("values") - length + 1, length), "augment": F.element_at(F.array(*map(F.lit, AUGMENTS)), kind + 1),
+                             "task": F.floor(F.col("slot") / len(AUGMENTS)).cast("int") % 2})
+    window = F.col("window")
+    factor = F.when(kind == 1, A.level_factors(window, keys, seed)).when(kind == 2, A.peak_factors(window, F.col("period"), keys, seed))
+    rows = rows.withColumn("factor", F.coalesce(factor, F.transform(window, lambda _: F.lit(1.0))))
+    rows = rows.withColumn("scaled", F.zip_with("window", "factor", lambda x, f: x * f))
+    target = F.slice("scaled", F.col("context_len") + 1, F.col("horizon_len"))
+    return rows.withColumn("target", target).select(
+        "batch", "slot", "source", "series_key", "augment", "period", "factor", F.slice("scaled", F.lit(1), F.col("context_len")).alias("history"),
+        F.when(F.col("task") == 0, F.col("target")).otherwise(X.running_means(F.col("target"))).alias("target"), "task")
+
+
 # ----------------------------------------------------------------------------------------------
 # Augmentations.
 
@@ -319,26 +356,29 @@ def choose_forecaster(splits: DataFrame) -> DataFrame:
                     F.element_at("test", F.lit(1)).alias("naive_test_mae"))
 
 
-def model_backtest(spark: SparkSession, root: str, predictor=None, scaler: str = "min_max") -> DataFrame:
-    """Test weeks forecast by a caller's model on scaled history with calendar features.
+def model_backtest(spark: SparkSession, root: str, store: str | None = None, scaler: str = "min_max") -> DataFrame:
+    """Test weeks forecast by the model stored at ``store`` from scaled histories with calendar features.
 
-    The default ``predictor`` is a closed-form seasonal-mean stand-in; pass any
-    callable ``(scaled_history, history_calendar, target_calendar) -> horizon values``.
+    See ``forecast.forecast_stored`` for models. Without a ``store`` a closed-form stand-in, the mean of the last seasonal
+    cycles, is stored in the shared checkpoint folder first.
     """
-    splits = model_splits(spark, root)
+    return stored_model_backtest(model_splits(spark, root), store, scaler)
+
+
+def stored_model_backtest(splits: DataFrame, store: str | None = None, scaler: str = "min_max") -> DataFrame:
+    """``model_backtest`` of given splits."""
+    if store is None:
+        store = f"{checkpoint_dir(splits.sparkSession)}/model-{uuid4().hex}"
+        FC.save_model(splits.sparkSession, FC.seasonal_mean_model(), store)
     hist, tgt = history_and_targets(splits)
-    pred = FC.forecast_with(hist, tgt.select("unique_id", "ds"), predictor or FC.seasonal_mean_predictor(), scaler=scaler)
-    return pred.join(tgt.select("unique_id", "ds", F.col("y").alias("y_true")), ["unique_id", "ds"]).select(
-        "unique_id", "ds", "step", "y_true", "yhat")
+    pred = FC.forecast_stored(hist, tgt, store, scaler=scaler)
+    return pred.join(tgt.select("unique_id", "ds", F.col("y").alias("y_true")), ["unique_id", "ds"]).select("unique_id", "ds", "step", "y_true", "yhat")
 
 
-def model_backtest_kpis(spark: SparkSession, root: str, predictor=None) -> DataFrame:
-    """Horizon KPIs of a caller's model on the route backtest."""
+def model_backtest_kpis(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Horizon KPIs of a stored model on the route backtest."""
     splits = model_splits(spark, root)
-    hist, tgt = history_and_targets(splits)
-    pred = FC.forecast_with(hist, tgt.select("unique_id", "ds"), predictor or FC.seasonal_mean_predictor())
-    pred = pred.join(tgt.select("unique_id", "ds", F.col("y").alias("y_true")), ["unique_id", "ds"])
-    return E.horizon_kpis(pred, hist).select(*KPI_COLUMNS)
+    return E.horizon_kpis(stored_model_backtest(splits, store), history_and_targets(splits)[0]).select(*KPI_COLUMNS)
 
 
 def dropout_ensemble(spark: SparkSession, root: str, members: int = 4, max_drop: float = 0.4,

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -53,25 +52,3 @@ def odd() -> str:
 @pytest.fixture
 def out_dir():
     return tempfile.mkdtemp(prefix="demandflow-out-")
-
-
-def duck(root: str, sql: str, tables: list[str]) -> list[tuple]:
-    """Run DuckDB ``sql`` with each table registered as a view over its Parquet file."""
-    con = duckdb.connect()
-    for t in tables:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{os.path.join(root, t)}.parquet'")
-    return con.sql(sql).fetchall()
-
-
-def rows_of(df) -> list[tuple]:
-    return [tuple(r) for r in df.collect()]
-
-
-def same_rows(a: list[tuple], b: list[tuple], digits: int = 9) -> bool:
-    """Order-insensitive equality with floats rounded to ``digits`` decimals."""
-    def norm(rows):
-        out = []
-        for r in rows:
-            out.append(tuple(round(v, digits) if isinstance(v, float) else v for v in r))
-        return sorted(out, key=repr)
-    return norm(a) == norm(b)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from demandflow.operators import panel as P
 from demandflow.plans import marketplace as M
 from demandflow.plans.sql import load
-from conftest import duck, rows_of, same_rows
+from oracle_check import duck, rows_of, same_rows
 
 PANEL_TABLES = ["purchases", "order_lines", "shoppers", "merchants", "products"]
 
