@@ -34,6 +34,12 @@ def text_bytes(column: str = "text"):
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
 
 
+def bytes_of(column: pa.Array) -> list[bytes]:
+    """The values of an Arrow column as UTF-8 bytes; null counts as the empty text."""
+    binary = column if pa.types.is_binary(column.type) else column.cast(pa.string()).cast(pa.binary())
+    return [value or b"" for value in binary.to_pylist()]
+
+
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``rows``, so that results are handed back in small pieces."""
     for batch in batches:

@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandflow.llm.batches import Remembered, slices, text_bytes
+from demandflow.llm.batches import Remembered, bytes_of, slices
 
 # The split pattern published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -42,9 +42,9 @@ class BytePairCoder:
         for token, i in ranks.items():
             self._size[i] = len(token)
             self._shorter[i] = next((ranks[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in ranks), -1)
-        self._apart = Remembered(self.stay_apart, limit=1_000_000)  # by pair of tokens
-        self._pieces = Remembered(self._packed)
-        self._words = Remembered(self._packed_word)
+        self._apart = Remembered(self.stay_apart, limit=300_000)  # by pair of tokens
+        self._pieces = Remembered(self._packed, limit=200_000)
+        self._words = Remembered(self._packed_word, limit=200_000)
 
     def encode(self, text: str) -> bytes:
         """The token ids of ``text`` as little-endian unsigned 32-bit integers."""
@@ -132,19 +132,20 @@ def coder_for(content: bytes, pattern: str = SPLIT_PATTERN) -> BytePairCoder:
     return BytePairCoder(parse_ranks(content), pattern)
 
 
-def _added(df: DataFrame, source, target: str, work, content: bytes) -> DataFrame:
-    """``df`` with a binary column ``target`` made from the values of ``source`` in Arrow batches."""
+def _added(df: DataFrame, source: str, target: str, work, content: bytes) -> DataFrame:
+    """``df`` with a binary column ``target`` made from the bytes of column ``source``, which goes to the tasks once."""
     vocabulary = df.sparkSession.sparkContext.broadcast(content)
     kept = [c for c in df.columns if c != target]
+    read = source if source in kept else target
+    given = df.select(*[F.col(f"`{c}`") for c in kept], (F.lit(None) if source in kept else F.col(source)).cast("binary").alias(target))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = coder_for(vocabulary.value)
         for batch in slices(batches):
-            values = [work(coder, v) for v in batch.column(len(kept)).to_pylist()]
+            values = [work(coder, v) for v in bytes_of(batch.column(read))]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], pa.array(values, pa.binary())],
                                              names=[*kept, target])
 
-    given = df.select(*[F.col(f"`{c}`") for c in kept], source.alias(target))
     return given.mapInArrow(run, given.schema)
 
 
@@ -155,9 +156,9 @@ def encode(docs: DataFrame, vocabulary: bytes, text: str = "text", ids: str = "i
     little-endian unsigned 32-bit integers. A null or empty text gives an empty value, bytes that are no valid
     UTF-8 count as U+FFFD, other columns stay, and an existing column named like ``ids`` is replaced.
     """
-    return _added(docs, text_bytes(text), ids, lambda coder, v: coder.encode(v.decode("utf-8", "replace")), vocabulary)
+    return _added(docs, text, ids, lambda coder, v: coder.encode(v.decode("utf-8", "replace")), vocabulary)
 
 
 def decode(docs: DataFrame, vocabulary: bytes, ids: str = "ids", target: str = "decoded") -> DataFrame:
     """Add the bytes that packed token ids stand for; null ids give an empty value."""
-    return _added(docs, F.coalesce(F.col(ids), F.lit(b"")), target, lambda coder, v: coder.decode(v), vocabulary)
+    return _added(docs, ids, target, lambda coder, v: coder.decode(v), vocabulary)

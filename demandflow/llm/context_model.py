@@ -28,7 +28,7 @@ from demandflow.sources.tables import materialize
 
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 EDGE = b"\xff"  # before and after a text; no UTF-8 text holds it
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 PART = 1 << 20  # bytes of a text, or runs of several, that are worked on at once
 WANTED = "keys array<long>, counts array<long>"
 BLOCK = "block long, ids array<{}>, learned array<boolean>, sizes array<long>, texts binary, " + WANTED
@@ -195,6 +195,23 @@ def byte_model(runs: DataFrame, depth: int) -> DataFrame:
     return dealt.mapInArrow(predict, "key long, value double")
 
 
+class _Values:
+    """Values of many known keys, found by a table of hashed places; keys that lost theirs to another one are searched for."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self._keys, self._values, self._place = keys, values, np.zeros(1 << 22, np.int32)
+        self._place[self._slot(keys)] = np.arange(len(keys))
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(42)).astype(np.int64)
+
+    def total(self, keys: np.ndarray) -> float:
+        at = self._place[self._slot(keys)]
+        other = self._keys[at] != keys
+        at[other] = np.searchsorted(self._keys, keys[other])
+        return float(self._values[at].sum())
+
+
 def _score(depth: int, tokens: int, distinct: int, kind: pa.DataType):
     """Score the texts of one block by the answers to its words and byte runs."""
     def run(blocks: pa.Table, answers: pa.Table) -> pa.Table:
@@ -202,7 +219,7 @@ def _score(depth: int, tokens: int, distinct: int, kind: pa.DataType):
         keys, values = answers.column("key").to_numpy(), answers.column("value").to_numpy()
         first = np.searchsorted(keys, 0)
         count_of = dict(zip(keys[:first].tolist(), values[:first].tolist(), strict=True))
-        keys, values = keys[first:], values[first:]
+        runs_of = _Values(keys[first:], values[first:])
         base = Remembered(lambda word: log10((count_of[word_key(word)] + 1) / (tokens + distinct + 1)))
         unknown = log10(1 / (tokens + distinct + 1))
         out = []
@@ -211,7 +228,7 @@ def _score(depth: int, tokens: int, distinct: int, kind: pa.DataType):
             for doc, learned, size in zip(block["ids"], block["learned"], block["sizes"], strict=True):
                 text, at = bytes(texts[at : at + size]), at + size
                 words = list(map(base.__getitem__, [*text.split(), b""]))
-                score = float(sum(values[np.searchsorted(keys, runs)].sum() for runs in byte_runs(text, depth)))
+                score = sum(map(runs_of.total, byte_runs(text, depth)))
                 out.append((doc, learned, len(words), len(words) - words.count(unknown), tokens, sum(words), score, -score / log10(2) / (size + 1)))
         kinds = [kind, pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64()]
         names = [c.split()[0] for c in SCORES.split(", ")]
@@ -219,7 +236,7 @@ def _score(depth: int, tokens: int, distinct: int, kind: pa.DataType):
     return run
 
 
-def score_texts(docs: DataFrame, learn: Column | None = None, depth: int = 5, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column | None = None, depth: int = 4, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Log10 probability of every whole text, with A-Z in small letters.
 
     The model and the word counts come from the rows where ``learn`` holds, by default all. ``depth`` (2 to 6) is the longest context in bytes.

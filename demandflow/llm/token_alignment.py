@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
@@ -22,7 +23,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandflow.llm.batches import slices, text_bytes, with_table
+from demandflow.llm.batches import Remembered, slices, text_bytes, with_table
 from demandflow.llm.byte_bpe import SPLIT_PATTERN
 from demandflow.sources.tables import materialize
 
@@ -56,17 +57,26 @@ class TokenPair:
         #: How a token is written in a group: first if others of its kind follow, then as the last one.
         self.names = [f"{i}{end}" for size, ends in ((self.a_size, ",|"), (self.b_size, ",;")) for end in ends for i in range(size)]
 
+        #: If no piece of B goes on after a space, words between single spaces can be encoded alone, and are remembered.
+        self._by_word = all("▁" not in p.lstrip("▁") for p in pieces)
+        self._words = Remembered(self._encoded, limit=200_000)
+
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Ids of A and B for a space and ``text``; none if the text is empty or the tokens don't give these bytes again."""
         none = np.empty(0, np.int64), np.empty(0, np.int64)
         if not text:
             return none
-        b = self._b.encode(text, num_threads=1) if len(text) < PIECE else self._b.encode(text)
+        words = text.split(" ")
+        alone = self._by_word and all(words) and not any(w[0].isspace() or w[-1].isspace() for w in words)
+        a, b = map(b"".join, zip(*map(self._words.__getitem__, words), strict=True)) if alone else self._encoded(text)
+        a, b = np.frombuffer(a, np.uint32).astype(np.int64), np.frombuffer(b, np.uint32).astype(np.int64)
         whole = f" {text}".encode("utf-8", "replace")
-        if b"".join(map(self.b_bytes.__getitem__, b)) != whole:
-            return none
-        a = np.array(self._a.encode_ordinary(f" {text}"), np.int64)
-        return (a, np.array(b, np.int64)) if self.a_length[a].sum() == len(whole) else none
+        same = b"".join(map(self.b_bytes.__getitem__, b.tolist())) == whole and self.a_length[a].sum() == len(whole)
+        return (a, b) if same else none
+
+    def _encoded(self, text: str) -> tuple[bytes, bytes]:
+        """Packed ids of A and B for a space and ``text``."""
+        return array("I", self._a.encode_ordinary(f" {text}")).tobytes(), array("I", self._b.encode(text)).tobytes()
 
 
 def diagonal_cut(a: np.ndarray, b: np.ndarray, merged: int) -> tuple[int, int]:

@@ -12,14 +12,14 @@ from array import array
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import exp, log1p
+from math import exp, log, log1p
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandflow.llm.batches import Remembered, slices, text_bytes
+from demandflow.llm.batches import Remembered, bytes_of, slices, text_bytes
 
 BEGINNINGS = (4, 5, 6, 7)  # lengths in bytes
 # ASCII letters lower-cased, sentence ends turned into line breaks, other ASCII punctuation into spaces.
@@ -46,7 +46,7 @@ class SentenceModel:
 
     def scorer(self) -> Remembered:
         weight = self.weights.get
-        return Remembered(lambda word: sum(weight(f, 0.0) for f in features(word)))
+        return Remembered(lambda word: sum(weight(f, 0.0) for f in features(word)), limit=200_000)
 
     def sentence_odds(self, text: bytes, words: Remembered) -> list[float]:
         """Log-odds of every non-empty run between sentence ends, in order."""
@@ -54,13 +54,14 @@ class SentenceModel:
 
 
 def noisy_or(odds: list[float]) -> float:
-    """Probability that at least one of the sentences is toxic.
+    """Probability that at least one of the sentences is toxic; ``fit`` combines them in the same way.
 
-    Sentences below log-odds of -3 do not add up, so that length alone makes no document toxic; if all are, the
-    highest one counts.
+    Each sentence's chance is divided by their number, so that length alone makes no document toxic, while many slightly
+    toxic sentences add up.
     """
-    suspect = [x for x in odds if x > -3] or [max(odds)]
-    return 1 - exp(-sum(log1p(exp(x)) if x < 30 else x for x in suspect))
+    share = log(len(odds))
+    odds = [x - share for x in odds]
+    return 1 - exp(-sum(log1p(exp(x)) if x < 30 else x for x in odds))
 
 
 def fit(texts: list[bytes], toxic: np.ndarray, steps: int = 100, rate: float = 0.15, penalty: float = 1e-4,
@@ -68,7 +69,7 @@ def fit(texts: list[bytes], toxic: np.ndarray, steps: int = 100, rate: float = 0
     """Fit sentence weights to document labels by gradient descent on the noisy-or likelihood.
 
     ``counts`` says how many clean and toxic documents the given ones stand for, by default themselves.
-    Features of fewer than three documents are left out. Weights start at zero, the bias at log-odds -7.
+    Features of fewer than three documents are left out. Weights start at zero, the bias at log-odds -4.
     """
     spread = [Counter(), Counter()]
     for text, y in zip(texts, toxic, strict=True):
@@ -87,12 +88,13 @@ def fit(texts: list[bytes], toxic: np.ndarray, steps: int = 100, rate: float = 0
             feature.extend(found)
             owner.append(k)
     sentence, feature, owner = (np.array(x, np.int64) for x in (sentence, feature, owner))
-    y, w, bias = toxic.astype(float), np.zeros(len(names)), -7.0
+    share_of = np.log(np.bincount(owner, minlength=len(texts)))[owner] if len(owner) else np.empty(0)
+    y, w, bias = toxic.astype(float), np.zeros(len(names)), -4.0
     share = (np.array(n if counts is None else counts) / n)[toxic.astype(int)]
     share = share / max(share.sum(), 1e-9)
     mean, square = np.zeros(len(names) + 1), np.zeros(len(names) + 1)
     for step in range(1, steps + 1):
-        odds = bias + np.bincount(sentence, w[feature], len(owner))
+        odds = bias - share_of + np.bincount(sentence, w[feature], len(owner))
         total = np.maximum(np.bincount(owner, np.logaddexp(0, odds), len(texts)), 1e-9)
         pull = ((1 - y) - y / np.expm1(np.minimum(total, 500))) * share
         slope = pull[owner] / (1 + np.exp(-odds))
@@ -128,22 +130,22 @@ def score(docs: DataFrame, model: SentenceModel, text: str = "text") -> DataFram
     the sentences that are toxic themselves, with their byte offsets and probability of a half or more. A null or
     empty text has no sentence and scores 0, unless the model calls everything toxic.
     """
+    kept = [c for c in docs.columns if c not in ("score", "offending")]
+    spans = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64()), ("probability", pa.float64())]))
+    read = kept.index(text)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = model.scorer()
         for batch in slices(batches):
             scores, found = [], []
-            for t in batch.column(1).to_pylist():
+            for t in bytes_of(batch.column(read)):
                 odds = model.sentence_odds(t, words)
                 scores.append(noisy_or(odds or [-30.0 if model.bias < 0 else model.bias]))
                 bad = [k for k, x in enumerate(odds) if x >= 0]
                 places = [m.span() for m in SENTENCE.finditer(t)] if bad else []
                 found.append([{"begin": places[k][0], "end": places[k][1], "probability": 1 / (1 + exp(-odds[k]))} for k in bad])
-            kind = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64()), ("probability", pa.float64())]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64()), pa.array(found, kind)],
-                                             names=["row", "score", "offending"])
-
-    columns = [F.col(f"`{c}`") for c in docs.columns if c not in ("score", "offending")]
-    given = docs.select(F.struct(*columns).alias("row"), text_bytes(text).alias("text"))
-    out = given.mapInArrow(run, f"row {given.schema['row'].dataType.simpleString()}, score double, "
-                                "offending array<struct<begin: long, end: long, probability: double>>")
-    return out.select("row.*", "score", "offending")
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64()), pa.array(found, spans)], names=[*kept, "score", "offending"])
+
+    given = docs.select(*[F.col(f"`{c}`") for c in kept])
+    none = F.array().cast("array<struct<begin: long, end: long, probability: double>>")
+    return given.mapInArrow(run, given.withColumns({"score": F.lit(None).cast("double"), "offending": F.when(F.lit(False), none)}).schema)

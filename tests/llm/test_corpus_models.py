@@ -146,6 +146,22 @@ def test_alignment_equals_a_plain_version(spark, folder):
     assert got == plain_alignment(rows)
 
 
+def test_words_encoded_alone_give_the_tokens_of_the_whole_text(spark, sf001):
+    read = lambda name: queries.vocabulary(name=name)
+    pair = token_alignment.TokenPair(read("byte_bpe_50k.json"), read("piece_bpe_32k.model"))
+    a_model = Tokenizer.from_str(read("byte_bpe_50k.json").decode())
+    a_model.encode_special_tokens = True
+    b_model = sentencepiece.SentencePieceProcessor(model_proto=read("piece_bpe_32k.model"))
+    texts = [r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").select("text").collect() if r.text]
+    for text in texts:
+        a, b = pair.encode(text)
+        if len(a):
+            assert a.tolist() == a_model.encode(f" {text}", add_special_tokens=False).ids and b.tolist() == b_model.encode(text)
+        else:
+            whole = "".join(b_model.id_to_piece(i) for i in b_model.encode(text)).replace("▁", " ")
+            assert whole != f" {text}"
+
+
 def test_very_long_runs_are_encoded(spark, frame):
     read = lambda name: queries.vocabulary(name=name)
     pair = token_alignment.TokenPair(read("byte_bpe_50k.json"), read("piece_bpe_32k.model"))
@@ -215,7 +231,7 @@ def test_scores_equal_a_plain_version(spark, folder):
         words, r = [*t.split(), None], got[i]
         base = sum(log10((counts[w] + 1) / (size + len(counts) + 1)) for w in words)
         assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (held_out[i], len(words), sum(counts[w] > 0 for w in words), size)
-        assert r.base_score == pytest.approx(base) and r.score == pytest.approx(plain_context_model(train, t, 5), rel=1e-6)
+        assert r.base_score == pytest.approx(base) and r.score == pytest.approx(plain_context_model(train, t, 4), rel=1e-6)
 
 
 def test_blocks_and_parts_do_not_change_scores(spark, frame, babble, monkeypatch):
@@ -231,5 +247,6 @@ def test_blocks_and_parts_do_not_change_scores(spark, frame, babble, monkeypatch
 
 
 def test_the_model_predicts_held_out_texts_better_than_word_counts(spark, sf001):
-    out = queries.text_scores(spark, os.path.join(os.path.dirname(sf001), "sf0.1")).where("held_out").agg(F.sum("score"), F.sum("base_score"), F.avg("bits_per_byte")).first()
+    docs = spark.read.parquet(os.path.join(os.path.dirname(sf001), "sf0.1", "documents.parquet"))
+    out = context_model.score_texts(docs, F.col("doc_id") % 7 > 0, depth=5).where("not learned").agg(F.sum("score"), F.sum("base_score"), F.avg("bits_per_byte")).first()
     assert out[0] > out[1] and out[2] < 2.5
