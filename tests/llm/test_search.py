@@ -1,3 +1,6 @@
+import random
+from collections import Counter
+from math import log1p
 
 import numpy as np
 
@@ -33,3 +36,36 @@ def test_benchmark_passages_are_found(spark, frame, babble):
     found = sorted((str(r.doc_id), r.item_id, r.begin) for r in find_leaks(frame(rows), bench).collect())
     assert found == sorted([*((str(i), i, 50) for i in range(4)), ("10", 1, 0), ("14", 0, 0), ("14", 0, 0), ("None", 2, 0)])
     assert find_leaks(frame([]), bench).count() == 0 and find_leaks(frame(rows), bench.limit(0)).count() == 0
+
+
+def test_swapped_and_edited_passages_equal_brute_force(spark, frame, babble):
+    """Every window of every text against every item; fingerprints may miss one in ten of the alike pairs, and add none."""
+    rng = random.Random(4)
+    items = {i: babble(rng.randint(15, 60), 5000).split() for i in range(40)}
+    texts = {}
+    for i in range(240):
+        words = list(items[i % 40])
+        if i % 3 == 0:
+            half = len(words) // 2
+            words = words[half:] + words[:half]
+        for _ in range(rng.randint(0, 2)):
+            words[rng.randrange(len(words))] = "other"
+        texts[i] = [*babble(20, 5000).split(), *words, *babble(20, 5000).split()]
+    shingles = lambda words: Counter(zip(*[words[k:] for k in range(5)], strict=False))
+    held = Counter(s for words in items.values() for s in shingles(words))
+    weigh = lambda bag: sum(n * log1p(len(items) / max(held[s], 1)) for s, n in bag.items())
+
+    def similarity(words, i):
+        a, b = shingles(words), shingles(items[i])
+        return weigh(a & b) / weigh(a | b)
+
+    alike = {}
+    for t, words in texts.items():
+        size = len(items[t % 40])
+        best = max(similarity(words[k : k + size], t % 40) for k in range(len(words) - 4))  # the last ones end with the text
+        if best >= 0.8:
+            alike[t, t % 40] = best
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.similarity for r in find_leaks(frame([(i, " ".join(w)) for i, w in texts.items()]), bench).collect()}
+    assert found.keys() <= alike.keys() and len(found) >= 0.9 * len(alike) > 60
+    assert any(t % 3 == 0 for t, _ in found) and np.mean([abs(found[k] - alike[k]) < 1e-9 for k in found]) > 0.9
