@@ -132,23 +132,36 @@ def coder_for(content: bytes, pattern: str = SPLIT_PATTERN) -> BytePairCoder:
     return BytePairCoder(parse_ranks(content), pattern)
 
 
-def _added(df: DataFrame, source: str, target: str, work, content: bytes) -> DataFrame:
-    """``df`` with a binary column ``target`` made from the bytes of column ``source``, which goes to the tasks once."""
+def _added(df: DataFrame, source: str, works: dict, content: bytes) -> DataFrame:
+    """``df`` with binary columns, each made by its work from the one before, the first from the bytes of ``source``.
+
+    All are made in one pass, and the source goes to the tasks once.
+    """
     vocabulary = df.sparkSession.sparkContext.broadcast(content)
-    kept = [c for c in df.columns if c != target]
-    read = source if source in kept else target
-    given = df.select(*[F.col(f"`{c}`") for c in kept], (F.lit(None) if source in kept else F.col(source)).cast("binary").alias(target))
+    kept = [c for c in df.columns if c not in works]
+    names = [*kept, *works]
+    read = source if source in kept else names[len(kept)]
+    empty = [F.lit(None).cast("binary").alias(c) for c in works]
+    if source not in kept:
+        empty[0] = F.col(source).cast("binary").alias(read)
+    given = df.select(*[F.col(f"`{c}`") for c in kept], *empty)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = coder_for(vocabulary.value)
         for batch in slices(batches):
-            values = [work(coder, v) for v in bytes_of(batch.column(read))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], pa.array(values, pa.binary())],
-                                             names=[*kept, target])
+            values, made = bytes_of(batch.column(read)), []
+            for work in works.values():
+                values = [work(coder, v) for v in values]
+                made.append(pa.array(values, pa.binary()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *made], names=names)
 
     return given.mapInArrow(run, given.schema)
 
 
+def _encoded(coder: BytePairCoder, text: bytes) -> bytes:
+    return coder.encode(text.decode("utf-8", "replace"))
+
+
 def encode(docs: DataFrame, vocabulary: bytes, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add the packed token ids of every whole text.
 
@@ -156,9 +169,14 @@ def encode(docs: DataFrame, vocabulary: bytes, text: str = "text", ids: str = "i
     little-endian unsigned 32-bit integers. A null or empty text gives an empty value, bytes that are no valid
     UTF-8 count as U+FFFD, other columns stay, and an existing column named like ``ids`` is replaced.
     """
-    return _added(docs, text, ids, lambda coder, v: coder.encode(v.decode("utf-8", "replace")), vocabulary)
+    return _added(docs, text, {ids: _encoded}, vocabulary)
 
 
 def decode(docs: DataFrame, vocabulary: bytes, ids: str = "ids", target: str = "decoded") -> DataFrame:
     """Add the bytes that packed token ids stand for; null ids give an empty value."""
-    return _added(docs, ids, target, lambda coder, v: coder.decode(v), vocabulary)
+    return _added(docs, ids, {target: BytePairCoder.decode}, vocabulary)
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: bytes, text: str = "text", ids: str = "ids", target: str = "decoded") -> DataFrame:
+    """``encode`` followed by ``decode``, in one pass."""
+    return _added(docs, text, {ids: _encoded, target: BytePairCoder.decode}, vocabulary)

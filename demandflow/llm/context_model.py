@@ -30,7 +30,7 @@ LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 EDGE = b"\xff"  # before and after a text; no UTF-8 text holds it
 BLOCK_BYTES = 16 << 20
 PART = 1 << 20  # bytes of a text, or runs of several, that are worked on at once
-WANTED = "keys array<long>, counts array<long>"
+WANTED = "keys array<long>, counts array<int>"
 BLOCK = "block long, ids array<{}>, learned array<boolean>, sizes array<long>, texts binary, " + WANTED
 SCORES = "id {}, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"
 
@@ -93,7 +93,7 @@ class _Block:
         keys, n = _summed([(words, counts), *self._runs])
         columns = {"ids": pa.array([self._ids], pa.list_(kind)), "learned": pa.array([self._learned]), "sizes": pa.array([self._sizes]),
                    "texts": pa.array([zstandard.compress(b"".join(self._texts), 1)]),
-                   **{c: pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), pa.array(v)) for c, v in (("keys", keys), ("counts", n))}}
+                   **{c: pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), pa.array(v)) for c, v in (("keys", keys), ("counts", n.astype(np.int32)))}}
         return pa.RecordBatch.from_pydict({"block": [number], **columns})
 
 

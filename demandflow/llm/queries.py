@@ -28,9 +28,7 @@ def vocabulary(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -
 
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded bytes of every document."""
-    ranks = vocabulary()
-    docs = byte_bpe.encode(_read(spark, root, "documents").select("doc_id", "text"), ranks).select("doc_id", "ids")
-    decoded = byte_bpe.decode(docs, ranks)
+    decoded = byte_bpe.encode_and_decode(_read(spark, root, "documents").select("doc_id", "text"), vocabulary())
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 

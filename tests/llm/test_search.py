@@ -63,7 +63,7 @@ def test_swapped_and_edited_passages_equal_brute_force(spark, frame, babble):
     for t, words in texts.items():
         size = len(items[t % 40])
         best = max(similarity(words[k : k + size], t % 40) for k in range(len(words) - 4))  # the last ones end with the text
-        if best >= 0.8:
+        if best >= 0.8 - 1e-9:
             alike[t, t % 40] = best
     bench = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.similarity for r in find_leaks(frame([(i, " ".join(w)) for i, w in texts.items()]), bench).collect()}
