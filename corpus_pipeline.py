@@ -61,8 +61,7 @@ def tokenise(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
     Existing columns named ``ids``, ``n_tokens`` or ``round_trip`` are replaced.
     """
-    ranks = vocabulary()
-    out = byte_bpe.decode(byte_bpe.encode(_packed(docs), ranks), ranks)
+    out = byte_bpe.encode_and_decode(_packed(docs), vocabulary())
     same = F.coalesce("text", F.lit("")).cast("binary") == F.col("decoded")
     names = [c for c in docs.columns if c not in ("ids", "n_tokens", "round_trip")]
     return out.select(*_columns(names), "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), same.alias("round_trip"))
