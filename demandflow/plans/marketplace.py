@@ -65,7 +65,8 @@ def model_splits(
 
     The sparse panel is materialised once (a checkpoint in the shared folder
     when one is configured): it feeds the activity statistics, the global last
-    week and the gap filling. With ``strict`` an empty filter result raises.
+    week and the gap filling. With ``strict`` it is an error if no route passes
+    the filter, or none has weeks in every split.
     """
     sparse = materialize(weekly_route_panel(spark, root).select("unique_id", "ds", "y"))
     end = P.global_last_date(sparse)
@@ -75,7 +76,8 @@ def model_splits(
         P.require_rows(kept, "route sparsity filter kept no route")
     dense = P.fill_gaps(sparse.join(kept.select("unique_id"), "unique_id", "left_semi"), kept, end)
     split = P.split_by_date(dense, end, val_weeks, test_weeks)
-    return materialize(P.keep_common_series(split).select("unique_id", "ds", "y", "split"))
+    common = materialize(P.keep_common_series(split).select("unique_id", "ds", "y", "split"))
+    return P.require_rows(common, "no route has weeks in all of train, validation and test") if strict else common
 
 
 def run_model_splits(spark: SparkSession, root: str, out_dir: str, **kw) -> DataFrame:

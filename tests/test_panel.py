@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from demandflow.operators import panel as P
@@ -63,3 +64,9 @@ def test_product_volume_fallback_hand_case(spark):
         "product_id string, product_length_cm double, product_width_cm double, product_height_cm double")
     got = {r.product_id: round(r.volume_cm3 / 1e6, 6) for r in P.product_volumes(prods).collect()}
     assert got == {"p1": 0.001, "p2": 0.003, "p3": 0.002, "p4": 0.002}
+
+
+def test_routes_without_weeks_in_every_split_are_an_error(spark, sf001):
+    with pytest.raises(ValueError, match="train, validation and test"):
+        M.model_splits(spark, sf001, val_weeks=300)
+    assert M.model_splits(spark, sf001, val_weeks=300, strict=False).count() == 0
