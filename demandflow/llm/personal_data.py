@@ -22,21 +22,18 @@ KINDS = ("email", "ip", "card", "phone", "term")
 PATTERNS = {
     "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
-    "card": r"[0-9]++(?:[\x20-][0-9]++)*+",
+    # Only whole numbers of 12 to 19 digits: others never count, and a text can hold very many of them.
+    "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){11,18}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 # A text without this holds no match that counts.
 SIGNS = {"email": "@", "ip": PATTERNS["ip"], "card": r"[0-9](?:[\x20-]?[0-9]){11}", "phone": r"\+[0-9]"}
 WORD = r"\p{L}++"
+BLOCK = 256
 
 
-def located(text: Column, pattern: Column) -> Column:
-    """All matches of ``pattern`` from left to right: begin, end and value.
-
-    The pieces between the matches give the positions.
-    """
-    parts = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0)), lambda gap, value: F.struct(
-        F.length(gap).alias("gap"), value.alias("value")))
+def _block_spans(parts: Column) -> Column:
+    """Spans of a few matches, counted from the first part's beginning, and the length ``at`` of all parts."""
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<begin: int, end: int, value: string>>").alias("spans"))
 
     def step(done, part):
@@ -45,7 +42,28 @@ def located(text: Column, pattern: Column) -> Column:
         span = F.struct(begin.alias("begin"), end.alias("end"), part["value"].alias("value"))
         return F.struct(end.alias("at"), F.when(part["value"].isNull(), done["spans"]).otherwise(F.array_append(done["spans"], span)).alias("spans"))
 
-    return F.aggregate(parts, start, step, lambda done: done["spans"])
+    return F.aggregate(parts, start, step)
+
+
+def located(text: Column, pattern: Column) -> Column:
+    """All matches of ``pattern`` from left to right: begin, end and value.
+
+    The pieces between the matches give the positions. They are added up in blocks and the blocks then moved to their
+    places, because an array that grows by one element is copied each time.
+    """
+    parts = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0)), lambda gap, value: F.struct(
+        F.length(gap).alias("gap"), value.alias("value")))
+    # A one-element array gives the parts a name, so that they are computed once and not for every block.
+    blocks = F.flatten(F.transform(F.array(parts), lambda all_parts: F.transform(
+        F.sequence(F.lit(1), F.size(all_parts), F.lit(BLOCK)), lambda first: _block_spans(F.slice(all_parts, first, BLOCK)))))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<struct<begin: int, end: int, value: string>>>").alias("blocks"))
+
+    def place(done, block):
+        moved = F.transform(block["spans"], lambda s: F.struct(
+            (s["begin"] + done["at"]).alias("begin"), (s["end"] + done["at"]).alias("end"), s["value"].alias("value")))
+        return F.struct((done["at"] + block["at"]).alias("at"), F.array_append(done["blocks"], moved).alias("blocks"))
+
+    return F.aggregate(blocks, start, place, lambda done: F.flatten(done["blocks"]))
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -57,7 +75,7 @@ def _valid(kind: str, value: Column) -> Column:
         reverse = F.reverse(digits)
         double = lambda d, i: F.when(i % 2 == 0, d).otherwise(d * 2 - F.when(d > 4, 9).otherwise(0))
         number = F.transform(F.sequence(F.lit(0), F.length(digits) - 1), lambda i: double(F.substring(reverse, i + 1, F.lit(1)).cast("int"), i))
-        return F.length(digits).between(12, 19) & (F.aggregate(number, F.lit(0), lambda a, b: a + b) % 10 == 0)
+        return (F.aggregate(number, F.lit(0), lambda a, b: a + b) % 10) == 0
     return F.length(digits).between(9, 15) if kind == "phone" else F.lit(True)
 
 
