@@ -16,13 +16,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandflow.llm.batches import from_planes, planes, slices, text_bytes
+from demandflow.llm.batches import from_planes, planes, slices, text_bytes, with_table
 from demandflow.llm.perfect_hash import PerfectHash
 from demandflow.sources.tables import materialize
 
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 LINES_A_SHARD = 500_000
-SALTS = 4  # copies of each shard, so that a shard with a very common line is read by several tasks
+SALTS = 4  # least number of tasks that read a shard
+LINES_A_TASK = 4_000_000  # a shard whose lines occur more often gets further tasks
 INDEX = "shard int, bits binary, sizes array<long>, marks binary, counts binary"
 
 
@@ -77,7 +78,7 @@ def _packets(shards: int):
             parts = np.split(used, begins[1:])
             if len(found):
                 yield pa.RecordBatch.from_pydict({
-                    "shard": pa.array(found, pa.int32()), "salt": pa.array((found + number) % SALTS, pa.int32()),
+                    "shard": pa.array(found, pa.int32()), "number": pa.array(found + number, pa.int64()),
                     "rows": [planes(rows[p]) for p in parts], "at": [planes(at[p]) for p in parts],
                     "lines": [planes(hashes[p]) for p in parts]})
     return run
@@ -132,10 +133,15 @@ def drop_common_lines(docs: DataFrame, documents: int = 10, shortest: int = 1, d
     hashed = materialize(hashed.dropDuplicates(["row"]))
     counts = hashed.select(F.explode(F.array_distinct("lines")).alias("line")).where("line <> 0").groupBy("line")
     counts = materialize(counts.agg(F.count("*").alias("n")))
-    index = build_index(counts)
-    packets = hashed.mapInArrow(_packets(counts.count() // LINES_A_SHARD + 1),
-                                "shard int, salt int, rows binary, at binary, lines binary")
-    index = index.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    shards = counts.count() // LINES_A_SHARD + 1
+    packets = hashed.mapInArrow(_packets(shards), "shard int, number long, rows binary, at binary, lines binary")
+    # Each shard is read by as many tasks as the occurrences of its lines need, so a very common line is spread.
+    tasks = counts.groupBy(F.pmod("line", F.lit(shards)).cast("int").alias("shard")).agg(
+        (F.lit(SALTS) + F.floor(F.sum("n") / LINES_A_TASK)).cast("int").alias("tasks"))
+    tasks = materialize(tasks)
+    packets = with_table(packets, tasks, ["shard"]).withColumn("salt", F.pmod("number", "tasks").cast("int")).drop("number", "tasks")
+    index = with_table(build_index(counts), tasks, ["shard"])
+    index = index.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1))).drop("tasks")
     sent = index.unionByName(packets, allowMissingColumns=True).repartition("shard", "salt")
     sent = sent.sortWithinPartitions("shard", "salt", F.col("bits").isNull())
     common = sent.mapInArrow(_probe(documents), "row long, at int").groupBy("row").agg(F.collect_list("at").alias("drop"))

@@ -3,6 +3,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from demandflow.llm import line_dedup
 from demandflow.llm.line_dedup import drop_common_lines
 from demandflow.llm.perfect_hash import PerfectHash
 
@@ -25,3 +26,10 @@ def test_matches_brute_force(frame):
     assert sorted((str(r.doc_id), r.n_lines, r.text) for r in got.collect()) == expected
     assert got.columns == ["doc_id", "source", "n_chars", "text", "n_lines", "n_dropped"]
     assert drop_common_lines(frame([])).count() == 0
+
+
+def test_a_shard_with_many_lines_is_read_by_more_tasks(frame, monkeypatch):
+    docs = frame([(i, f"shared\nown {i}\nshared too\nrare {i // 3}") for i in range(200)])
+    expected = sorted(map(str, drop_common_lines(docs).collect()))
+    monkeypatch.setattr(line_dedup, "LINES_A_TASK", 20)
+    assert sorted(map(str, drop_common_lines(docs).collect())) == expected and "shared" not in "".join(expected)
