@@ -2,8 +2,9 @@
 
 What the patterns find are labelled credentials. For each kind a probabilistic automaton is inferred from them:
 their character formats form a prefix tree whose states merge wherever their outgoing frequencies agree within
-a Hoeffding bound. Another automaton is inferred from all other strings of credential characters. Each such string
-counts as a credential if its format is much more likely among the labelled credentials than among the others.
+a Hoeffding bound. How often each character follows the three before it is counted over all other strings of
+credential characters. Each such string counts as a credential if its format is much more likely among the labelled
+credentials than among the others.
 """
 
 from __future__ import annotations
@@ -34,6 +35,9 @@ CLASSES = {c: k for k, letters in {"0": "0123456789", "a": "abcdef", "g": "ghijk
                                    "A": "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}.items() for c in letters}
 FORMAT = str.maketrans(CLASSES)
 UNSEEN = log(1e-4)
+BEFORE = 3
+CHARACTERS = 11  # four classes, six signs and the end
+START, END = "^" * BEFORE, "$"
 SPANS = "array<struct<kind: string, begin: int, end: int, value: string>>"
 
 
@@ -78,7 +82,9 @@ def chosen(text: str, known: list[tuple[str, int, int, str]], accepted: dict[str
 class FormatAutomaton:
     """Probabilistic automaton over credential formats, inferred by merging states of a prefix tree."""
 
-    def __init__(self, formats: dict[str, int], alpha: float = 0.05):
+    def __init__(self, formats: dict[str, int], labelled: int, alpha: float = 0.05):
+        #: How many different credentials of the kind there are, of which ``formats`` may be a sample.
+        self.labelled = labelled
         self.next: list[dict[str, int]] = [{}]
         self.seen: list[dict[str, int]] = [defaultdict(int)]  # by state: how often each character followed, "" for the end
         for text, n in formats.items():
@@ -94,7 +100,6 @@ class FormatAutomaton:
         self._bound = sqrt(log(2 / alpha) / 2)
         self._merge_states()
         self._steps = [{c: log(n / sum(seen.values())) for c, n in seen.items()} for seen in self.seen]
-        self.size = sum(formats.values())
         #: What all given formats reach.
         self.least = min(map(self.score, formats), default=0.0)
 
@@ -147,46 +152,81 @@ class FormatAutomaton:
         return total / (len(text) + 1)
 
 
+class FormatChain:
+    """How often each format character follows the ``BEFORE`` characters before it, over any number of strings."""
+
+    def __init__(self, steps: dict[tuple[str, str], int]):
+        self._steps = {before + c: n for (before, c), n in steps.items()}
+        self._total = defaultdict(int)
+        for (before, _), n in steps.items():
+            self._total[before] += n
+        self.size = self._total.get(START, 0)
+
+    def score(self, text: str) -> float:
+        """Mean log-likelihood per character, the end included.
+
+        Every step counts once more than it was seen, so that a few strings are not learned by heart.
+        """
+        padded, total = START + text + END, 0.0
+        for k in range(len(text) + 1):
+            before, step = padded[k : k + BEFORE], padded[k : k + BEFORE + 1]
+            total += log((self._steps.get(step, 0) + 1) / (self._total.get(before, 0) + CHARACTERS))
+        return total / (len(text) + 1)
+
+
 @dataclass
 class Formats:
-    """One automaton per kind of credential, and one for the other strings with their number."""
+    """One automaton per kind of credential, and the chain of the other strings."""
 
     automata: dict[str, FormatAutomaton]
-    others: FormatAutomaton
-    n_others: int
+    others: FormatChain
 
     def accepts(self, text: str) -> bool:
         """True if the format is as likely as that of some labelled credential, and much less likely among other strings.
 
         The ratio of the likelihoods must exceed the root of the number of other strings per labelled one: chance
-        finds stay rare, and credentials that stand among the other strings do not hide their own format.
+        finds stay rare, and credentials that stand among the other strings do not hide their own format. Both numbers
+        grow with the corpus, so more documents of the same sort leave the bar where it is.
         """
         scores = [(a.score(text), a) for a in self.automata.values()]
         scores = [(s, a) for s, a in scores if s >= a.least]
         if not scores:
             return False
-        other = self.others.score(text) if self.n_others else UNSEEN
-        return any((s - other) * (len(text) + 1) > log(max(self.n_others, 1) / a.size) / 2 for s, a in scores)
+        other = self.others.score(text)
+        return any((s - other) * (len(text) + 1) > log(max(self.others.size, 1) / a.labelled) / 2 for s, a in scores)
+
+
+def count_steps(strings: DataFrame) -> DataFrame:
+    """Over all values of kind ``format``: how often (``n``) the character ``c`` follows the characters ``before`` it.
+
+    Formats have ten different characters, so the result has at most 11 ** (BEFORE + 1) rows.
+    """
+    formats = strings.where(F.col("kind") == "format").groupBy(
+        F.translate("value", "".join(CLASSES), "".join(CLASSES.values())).alias("format")).agg(F.count("*").alias("n"))
+    letters = F.split(F.concat(F.lit(START), "format", F.lit(END)), "")
+    # A one-element array gives the letters a name, so that they are split once and not for every step.
+    steps = F.transform(F.array(letters), lambda x: F.transform(F.sequence(F.lit(BEFORE), F.size(x) - 1), lambda k: F.struct(
+        F.concat(*(x[k - back] for back in range(BEFORE, 0, -1))).alias("before"), x[k].alias("c"))))
+    return formats.select("n", F.explode(steps[0]).alias("s")).groupBy("s.before", "s.c").agg(F.sum("n").alias("n"))
 
 
-def infer_formats(strings: DataFrame, most: int = 1000, longest: int = 128, ordinary: int = 10_000) -> Formats:
+def infer_formats(strings: DataFrame, most: int = 1000, longest: int = 128) -> Formats:
     """Infer automata from at most ``most`` values of each kind, of at most ``longest`` characters.
 
-    ``strings`` has the columns ``kind`` and ``value`` without repeated rows. Values are chosen by their hash. Strings of
-    the kind ``format`` are those without a label; of their formats the ``ordinary`` most frequent ones count.
+    ``strings`` has the columns ``kind`` and ``value`` without repeated rows. Labelled values are chosen by their hash.
+    Strings of the kind ``format`` are those without a label; all of them count.
     """
-    known = strings.where(F.length("value") <= longest)
+    labelled = {r["kind"]: r["n"] for r in strings.where(F.col("kind") != "format").groupBy("kind").agg(F.count("*").alias("n")).collect()}
     automata = {}
-    for kind in KINDS[:3]:
+    for kind in labelled:
         formats = defaultdict(int)
-        for r in known.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(most).collect():
+        known = strings.where((F.col("kind") == kind) & (F.length("value") <= longest))
+        for r in known.orderBy(F.xxhash64("value"), "value").limit(most).collect():
             formats[r.value.translate(FORMAT)] += 1
         if formats:
-            automata[kind] = FormatAutomaton(formats)
-    others = known.where(F.col("kind") == "format") if automata else known.limit(0)
-    others = others.groupBy(F.translate("value", "".join(CLASSES), "".join(CLASSES.values())).alias("format")).agg(F.count("*").alias("n"))
-    top = others.orderBy(F.desc("n"), "format").limit(ordinary).collect()
-    return Formats(automata, FormatAutomaton({r.format: r.n for r in top}), strings.where(F.col("kind") == "format").count())
+            automata[kind] = FormatAutomaton(formats, labelled[kind])
+    steps = count_steps(strings).collect() if automata else []
+    return Formats(automata, FormatChain({(r.before, r.c): r.n for r in steps}))
 
 
 def _strings(batches: Iterator[pa.RecordBatch], most: int = 300_000) -> Iterator[pa.RecordBatch]:

@@ -1,11 +1,13 @@
 """Credentials and personal data; all of them are made up for these tests."""
 
 import random
+import re
+import time
 
 from pyspark.sql import functions as F
 
-from demandflow.llm.personal_data import KINDS, find_personal_data, sanitised
-from demandflow.llm.secret_scan import find_secrets
+from demandflow.llm.personal_data import KINDS, entity_spans, find_personal_data, sanitised
+from demandflow.llm.secret_scan import FORMAT, count_steps, find_secrets
 
 RNG = random.Random(4)
 
@@ -73,3 +75,60 @@ def test_short_and_letters_only_credentials_are_found(frame):
     rows += [(1000 + i, f"ordinary {''.join(RNG.choices('aeioulmnrst', k=6 + i % 7))} sentences follow 4111111111111111.") for i in range(800)]
     found = {r.doc_id: [(s.begin, s.end) for s in r.learned] for r in find_secrets(frame(rows)).collect()}
     assert found[100] == [(5, 15)] and found[101] == [(5, 17)] and not any(found[1000 + i] for i in range(800))
+
+
+def test_what_counts_as_a_secret_does_not_depend_on_the_size_of_the_corpus(frame):
+    code = lambda: "".join(RNG.choices("0123456789abcdef", k=14))
+    bare = code()
+
+    def corpus(times):
+        rows = [(i, f"password={code()}") for i in range(130 * times)]
+        return rows + [(10**6 + i, f"part-{RNG.randrange(10**6)} of Volume.{RNG.randrange(10**6)}") for i in range(300 * times)]
+
+    for times in (1, 10):
+        found = {r.doc_id: [s.value for s in r.learned] for r in find_secrets(frame([*corpus(times), (-1, f"bare {bare} here")])).collect()}
+        assert found.pop(-1) == [bare] and not any(found.values())
+
+
+def test_steps_are_counted_over_all_strings(spark):
+    values = ["abc", "xyz9", "Q", "abcabc", "_._", "dea"]
+    got = count_steps(spark.createDataFrame([("format", v) for v in values] + [("hex", "ffff")], "kind string, value string")).collect()
+    expected = {}
+    for v in values:
+        padded = "^^^" + v.translate(FORMAT) + "$"
+        for k in range(3, len(padded)):
+            step = padded[k - 3 : k], padded[k]
+            expected[step] = expected.get(step, 0) + 1
+    assert {(r.before, r.c): r.n for r in got} == expected and len(got) == len(expected)
+
+
+def _passes_luhn(number: str) -> bool:
+    doubled = [int(d) * (1 + k % 2) for k, d in enumerate(reversed(number))]
+    return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
+
+
+def _entities(text: str) -> list[tuple[int, str, int]]:
+    digits = lambda m: re.sub("[^0-9]", "", m[0])
+    checks = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: max(map(int, m[0].split("."))) <= 255),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda m: 12 <= len(digits(m)) <= 19 and _passes_luhn(digits(m))),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
+    }
+    found = [(m.start(), KINDS.index(kind), m.end()) for kind, (pattern, valid) in checks.items() for m in re.finditer(pattern, text) if valid(m)]
+    return sorted(found)
+
+
+def test_entities_match_brute_force(spark):
+    texts = ["".join(RNG.choices("0123456789  -+.@ab(é", k=RNG.choice([5, 40, 300, 3000]))) for _ in range(400)]
+    texts += [", ".join(str(RNG.randrange(10 ** RNG.choice([3, 12, 13, 16, 19, 20]))) for _ in range(600)) for _ in range(20)]
+    got = spark.createDataFrame([(t,) for t in texts], "text string").select("text", entity_spans(F.col("text")).alias("spans")).collect()
+    assert all([(s.begin, s.kind, s.end) for s in r.spans] == _entities(r.text) for r in got)
+    assert sum(len(r.spans) for r in got) > 1000
+
+
+def test_a_long_text_full_of_numbers_takes_seconds(spark):
+    text = "4111 1111 1111 1111 x " + ", ".join(str(k % 1000) for k in range(300_000))
+    start = time.monotonic()
+    spans = spark.createDataFrame([(text,)], "text string").select(entity_spans(F.col("text")).alias("spans")).first().spans
+    assert [(s.begin, s.end) for s in spans] == [(0, 19)] and time.monotonic() - start < 60
