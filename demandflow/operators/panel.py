@@ -143,24 +143,27 @@ def weekly_panel(facts: DataFrame) -> DataFrame:
     Volumes are summed in cm3 (whole numbers here, so the sum is exact in any
     order) and divided once. Weeks without lines have no row.
     """
-    return (
-        facts.groupBy(route_id("origin", "destination").alias("unique_id"), "ds")
-        .agg((F.sum("volume_cm3") / 1e6).alias("y"), F.count(F.lit(1)).alias("total_items"))
-    )
+    return counted_panel(facts).drop("n_filled")
+
+
+def counted_panel(facts: DataFrame) -> DataFrame:
+    """``weekly_panel`` with ``n_filled``, the number of lines that took the median volume."""
+    return facts.groupBy(route_id("origin", "destination").alias("unique_id"), "ds").agg(
+        (F.sum("volume_cm3") / 1e6).alias("y"), F.count(F.lit(1)).alias("total_items"), F.count_if("filled").alias("n_filled"))
 
 
-def panel_summary(panel: DataFrame, facts: DataFrame, median: DataFrame) -> DataFrame:
-    """Headline metrics as ``(metric, value)`` rows: rows, routes, m3, filled lines, fallback cm3."""
+def panel_summary(panel: DataFrame, median: DataFrame) -> DataFrame:
+    """Headline metrics of a ``counted_panel`` as ``(metric, value)`` rows: rows, routes, m3, filled lines, fallback cm3."""
     p = panel.agg(
         F.count(F.lit(1)).cast("double").alias("rows_panel"),
         F.count_distinct("unique_id").cast("double").alias("active_routes"),
         F.coalesce(F.sum("y"), F.lit(0.0)).alias("total_volume_m3"),
+        F.coalesce(F.sum("n_filled"), F.lit(0)).cast("double").alias("rows_missing_product_volume_filled"),
     )
-    f = facts.agg(F.count_if("filled").cast("double").alias("rows_missing_product_volume_filled"))
     m = median.select(F.col("median_cm3").alias("median_product_volume_cm3_fallback"))
     names = ["rows_panel", "active_routes", "total_volume_m3", "rows_missing_product_volume_filled",
              "median_product_volume_cm3_fallback"]
-    return p.crossJoin(f).crossJoin(m).unpivot([], names, "metric", "value")
+    return p.crossJoin(m).unpivot([], names, "metric", "value")
 
 
 def global_last_date(panel: DataFrame, col: str = "ds") -> DataFrame:

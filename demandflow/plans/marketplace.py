@@ -35,20 +35,16 @@ def weekly_route_panel(spark: SparkSession, root: str) -> DataFrame:
 def panel_summary_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Panel rows, routes, total m3, lines that took the fallback volume and the fallback in cm3."""
     t = MarketplaceTables(spark, root)
-    facts = materialize(line_facts(spark, root))
-    med = P.volume_median(t.products)
-    return P.panel_summary(P.weekly_panel(facts), facts, med)
+    return P.panel_summary(P.counted_panel(line_facts(spark, root)), P.volume_median(t.products))
 
 
 def run_weekly_route_panel(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Write the sparse panel and its summary metrics under ``out_dir``; return the written panel."""
     t = MarketplaceTables(spark, root)
-    facts = materialize(line_facts(spark, root))
-    panel = P.weekly_panel(facts)
-    write_table(panel, os.path.join(out_dir, "weekly_panel"), order_by=["unique_id", "ds"])
+    panel = materialize(P.counted_panel(line_facts(spark, root)))
+    write_table(panel.drop("n_filled"), os.path.join(out_dir, "weekly_panel"), order_by=["unique_id", "ds"])
     written = spark.read.parquet(os.path.join(out_dir, "weekly_panel"))
-    med = P.volume_median(t.products)
-    write_table(P.panel_summary(written, facts, med).coalesce(1), os.path.join(out_dir, "panel_summary"), fmt="csv")
+    write_table(P.panel_summary(panel, P.volume_median(t.products)).coalesce(1), os.path.join(out_dir, "panel_summary"), fmt="csv")
     return written
 
 
@@ -69,6 +65,12 @@ def model_splits(
     the filter, or none has weeks in every split.
     """
     sparse = materialize(weekly_route_panel(spark, root).select("unique_id", "ds", "y"))
+    return splits_of_panel(sparse, min_active, min_density, min_recent, val_weeks, test_weeks, strict)
+
+
+def splits_of_panel(sparse: DataFrame, min_active: int = 32, min_density: float = 0.5, min_recent: int = 4,
+                    val_weeks: int = 4, test_weeks: int = 4, strict: bool = True) -> DataFrame:
+    """``model_splits`` of a written sparse panel ``(unique_id, ds, y)``."""
     end = P.global_last_date(sparse)
     activity = P.series_activity(sparse, recent=12)
     kept = P.filter_sparse_series(activity, min_active, min_density, min_recent)

@@ -20,7 +20,7 @@ from demandflow.operators import evaluate as E
 from demandflow.operators import features as X
 from demandflow.operators import forecast as FC
 from demandflow.plans.benchmark import packs
-from demandflow.plans.marketplace import model_splits
+from demandflow.plans.marketplace import model_splits, splits_of_panel, weekly_route_panel
 from demandflow.sources.tables import checkpoint_dir, materialize, write_table
 
 KPI_COLUMNS = ["n", "n_nonzero", "zero_pct", "mae_pct", "rmse_pct", "smape", "smape_nonzero", "mase"]
@@ -83,13 +83,50 @@ def inspection_sample(spark: SparkSession, root: str, n_series: int = 6, seed: i
 
 def future_route_demand(spark: SparkSession, root: str, periods: int = 24) -> DataFrame:
     """Seasonal naive forecast of ``periods`` future weeks from each route's full history."""
-    splits = model_splits(spark, root).select("unique_id", "ds", "y")
+    return _future_demand(model_splits(spark, root), periods)
+
+
+def _future_demand(splits: DataFrame, periods: int) -> DataFrame:
+    splits = splits.select("unique_id", "ds", "y")
     future = FC.future_index(splits, periods)
     pred = FC.seasonal_naive(splits, future.withColumn("step", F.col("week_idx")), season=4)
     pred = FC.forecast_table(pred, step_col="week_idx")
     return pred.select("unique_id", "ds", "week_idx", "month_idx", "yhat")
 
 
+def all_route_demand(spark: SparkSession, root: str, periods: int = 24) -> DataFrame:
+    """Forecast of ``periods`` future weeks for every active route, so that a plan sees the whole network.
+
+    Routes with enough history have ``source`` 'own' and the forecast of ``future_route_demand``. The others are too
+    sparse for one: their volumes are pooled per destination, the pool is forecast by repeating its last four weeks, and
+    each route gets its share of the pool's volume in the last twelve weeks (``source`` 'pooled'). Routes without
+    lines in these weeks are left out.
+    """
+    panel = materialize(weekly_route_panel(spark, root).select("unique_id", "ds", "y"))
+    splits = splits_of_panel(panel, strict=False)
+    own = _future_demand(splits, periods).withColumn("source", F.lit("own"))
+    back = F.floor(F.datediff("last", "ds") / 7).cast("int")
+    recent = panel.join(splits.select("unique_id").distinct(), "unique_id", "left_anti").crossJoin(
+        F.broadcast(panel.agg(F.max("ds").alias("last")))).withColumn("back", back).where("back < 12")
+    last_weeks = [F.sum(F.when(F.col("back") == week, F.col("y")).otherwise(0.0)) for week in (3, 2, 1, 0)]
+    members = recent.groupBy("unique_id", route_part("unique_id", "destination").alias("destination"), "last").agg(F.sum("y").alias("y"))
+    pools = recent.groupBy(route_part("unique_id", "destination").alias("destination")).agg(
+        F.sum("y").alias("total"), F.array(*last_weeks).alias("weeks"))
+    steps = members.join(pools, "destination").withColumn("week_idx", F.explode(F.sequence(F.lit(1), F.lit(periods))))
+    share = F.coalesce(F.try_divide("y", "total"), F.lit(0.0))
+    pooled = steps.select("unique_id", F.date_add("last", F.col("week_idx") * 7).alias("ds"), "week_idx",
+                          (F.col("weeks")[(F.col("week_idx") - 1) % 4] * share).alias("yhat"), F.lit("pooled").alias("source"))
+    pooled = FC.forecast_table(pooled, step_col="week_idx")
+    return own.unionByName(pooled).select("unique_id", "ds", "week_idx", "month_idx", "source", "yhat")
+
+
+def run_all_route_demand(spark: SparkSession, root: str, out_dir: str, periods: int = 24) -> DataFrame:
+    """Write the forecast of the whole network sorted by route and date; return it as written."""
+    path = os.path.join(out_dir, "future_forecast")
+    write_table(all_route_demand(spark, root, periods), path, order_by=["unique_id", "ds"])
+    return spark.read.parquet(path)
+
+
 def run_future_route_demand(spark: SparkSession, root: str, out_dir: str, periods: int = 24) -> DataFrame:
     """Write the future forecast table sorted by route and date; return it as written."""
     path = os.path.join(out_dir, "future_forecast")

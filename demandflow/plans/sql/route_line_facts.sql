@@ -74,7 +74,7 @@ lines AS (
 facts AS (
   SELECT s.origin, b.destination, o.ds,
     CASE WHEN c.v > 0 THEN c.v ELSE f.median_cm3 END AS volume_cm3,
-    NOT coalesce(c.v > 0, false) AS filled, f.median_cm3
+    NOT coalesce(c.v > 0, false) AS filled, f.median_cm3, l.product_id
   FROM lines l
   JOIN kept_orders o ON l.order_id = o.order_id
   JOIN buyers b ON o.customer_id = b.customer_id
