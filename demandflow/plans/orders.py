@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from demandflow.functions.text import clean_id, route_id
 from demandflow.functions.time import week_start
 from demandflow.operators.geo import entity_regions
+from demandflow.operators.lateness import late_risk
 from demandflow.operators.panel import PANEL_CUTOFF, SHIPPED_STATUSES
 from demandflow.sources.tables import MarketplaceTables, materialize, write_table
 
@@ -151,3 +152,29 @@ def run_reconcile_order_lines(spark: SparkSession, root: str, out_dir: str) -> D
     write_table(judged.where("outcome <> 'kept'").drop("copies"), f"{out_dir}/quarantine")
     write_table(_line_totals(judged).coalesce(1), f"{out_dir}/line_account")
     return spark.read.parquet(f"{out_dir}/line_account")
+
+
+def late_order_risks(spark: SparkSession, root: str, planned_at: str = PANEL_CUTOFF) -> DataFrame:
+    """Open orders on the planning date: promised date, routes, and the probability of no delivery by the promised date.
+
+    Only what was known at ``planned_at`` is used: later approvals, handovers and deliveries count as not yet made. An order id
+    with several rows takes the earliest of each time. ``routes`` are those on which the order's lines count in the weekly
+    panel; the lines are joined to the open orders alone, a small share of all.
+    """
+    t = MarketplaceTables(spark, root)
+    now = F.lit(planned_at).cast("timestamp_ntz")
+    times = {"bought": "order_purchase_timestamp", "shipped": "order_delivered_carrier_date",
+             "delivered": "order_delivered_customer_date", "promised": "order_estimated_delivery_date"}
+    kept = t.purchases.where(F.col("order_status").isin(SHIPPED_STATUSES) & (F.col("order_purchase_timestamp") < now))
+    orders = kept.groupBy(clean_id("order_id").alias("order_id")).agg(
+        *(F.min(c).alias(name) for name, c in times.items()), F.collect_set(clean_id("customer_id")).alias("customers"))
+    risks = materialize(late_risk(materialize(orders.where("order_id is not null")), now))
+
+    buyers = entity_regions(t.shoppers, "customer_id", "customer_zip_code_prefix").withColumnRenamed("region_id", "destination")
+    sellers = entity_regions(t.merchants, "seller_id", "seller_zip_code_prefix").withColumnRenamed("region_id", "origin")
+    bound = risks.select("order_id", F.explode("customers").alias("customer_id")).join(buyers, "customer_id")
+    lines = t.order_lines.select(clean_id("order_id").alias("order_id"), clean_id("seller_id").alias("seller_id"))
+    routes = lines.join(bound, "order_id").join(sellers, "seller_id").groupBy("order_id").agg(
+        F.sort_array(F.collect_set(route_id("origin", "destination"))).alias("routes"))
+    no_routes = F.array().cast("array<string>")
+    return risks.join(routes, "order_id", "left").select("order_id", "promised", F.coalesce("routes", no_routes).alias("routes"), "p_late")
