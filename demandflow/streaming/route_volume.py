@@ -5,13 +5,14 @@ static. Each micro-batch cleans ids, drops exact repeated lines (a stateful
 deduplication over the whole stream, so a repeat arriving much later still
 counts once), joins the static kept-order, region and volume tables, and
 updates a running aggregate per (route, week). No watermark closes a week:
-late lines for old weeks still update them. The aggregate has at most
-``regions^2 x weeks`` groups, so each trigger rewrites the whole panel table
-as a new version: ``<table>/epoch=<n>/attempt=<id>``, so the table's
-content is replaced without deleting anything and a retried trigger simply
-writes another identical attempt. ``read_panel`` returns the latest committed
-version. Progress, the deduplication state and the aggregate live in the
-query's checkpoint folder, so a restart after a stop neither loses nor
+late lines for old weeks still update them.
+
+Each trigger appends only the weeks that it changed to the panel table, with
+their new totals and the trigger's number, and ``read_panel`` takes the newest
+row of each route and week. So nothing is ever deleted or copied, readers always
+see whole triggers, and a trigger that is run again after a failure only
+repeats its own rows. Progress, the deduplication state and the aggregate live
+in the query's checkpoint folder, so a restart after a stop neither loses nor
 double-counts lines.
 """
 
@@ -28,7 +29,7 @@ from demandflow.functions.text import clean_id, route_id
 from demandflow.operators import panel as P
 from demandflow.operators.geo import entity_regions
 from demandflow.sources.schemas import raw_schema
-from demandflow.sources.tables import MarketplaceTables, checkpoint_dir, list_folder, table_path
+from demandflow.sources.tables import MarketplaceTables, checkpoint_dir, list_folder, materialize, table_path
 
 
 def _static_side(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
@@ -36,7 +37,7 @@ def _static_side(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame,
     kept = P.filter_orders(t.purchases)
     buyers = entity_regions(t.shoppers, "customer_id", "customer_zip_code_prefix").withColumnRenamed(
         "region_id", "destination")
-    orders = kept.join(buyers, "customer_id").select("order_id", "ds", "destination")
+    orders = materialize(kept.join(buyers, "customer_id").select("order_id", "ds", "destination"))  # read by every trigger
     sellers = entity_regions(t.merchants, "seller_id", "seller_zip_code_prefix").withColumnRenamed("region_id", "origin")
     med = P.volume_median(t.products)
     vols = P.product_volumes(t.products, med).select("product_id", "volume_cm3")
@@ -77,26 +78,23 @@ def start_route_volume_stream(spark: SparkSession, root: str, lines_path: str, t
     orders, sellers, vols, med = _static_side(spark, root)
     agg = route_volume_updates(lines, orders, sellers, vols, med)
 
-    def write_panel(batch: DataFrame, epoch: int) -> None:
-        panel = batch.select("unique_id", "ds", (F.col("volume_cm3") / 1e6).alias("y"), "total_items")
-        panel.write.parquet(os.path.join(table, f"epoch={epoch:012d}", f"attempt={uuid.uuid4().hex}"))
+    def write_changes(batch: DataFrame, epoch: int) -> None:
+        changed = batch.select("unique_id", "ds", (F.col("volume_cm3") / 1e6).alias("y"), "total_items", F.lit(epoch).cast("bigint").alias("epoch"))
+        changed.write.mode("append").parquet(table)
 
     return (
-        agg.writeStream.outputMode("complete")
+        agg.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_panel)
+        .foreachBatch(write_changes)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
 
 def read_panel(spark: SparkSession, table: str) -> DataFrame:
-    """The latest committed version of a streaming panel table."""
-    for epoch in sorted((d for d in list_folder(spark, table) if d.startswith("epoch=")), reverse=True):
-        for attempt in list_folder(spark, f"{table}/{epoch}"):
-            if "_SUCCESS" in list_folder(spark, f"{table}/{epoch}/{attempt}"):
-                return spark.read.parquet(f"{table}/{epoch}/{attempt}")
-    raise FileNotFoundError(f"no committed panel version under {table}")
+    """The current state of a streaming panel table: the newest totals of each route and week."""
+    newest = F.max_by(F.struct("y", "total_items"), "epoch").alias("now")
+    return spark.read.parquet(table).groupBy("unique_id", "ds").agg(newest).select("unique_id", "ds", "now.y", "now.total_items")
 
 
 def stream_weekly_route_volume(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:

@@ -28,14 +28,26 @@ def test_stream_with_restart_matches_batch(spark, sf001, out_dir):
     files = sorted(os.path.join(dp, f) for dp, _, fs in os.walk(src) for f in fs if f.endswith(".parquet"))
     flat = os.path.join(out_dir, "flat")
     os.makedirs(flat)
-    for i, f in enumerate(files):
-        os.link(f, os.path.join(flat, f"part-{i}.parquet"))
-    # First run stops after one file; the second run resumes from the checkpoint.
-    q = start_route_volume_stream(spark, sf001, flat, table, ck, trigger={"availableNow": True}, max_files_per_trigger=1)
-    q.processAllAvailable()
-    q.stop()
-    q = start_route_volume_stream(spark, sf001, flat, table, ck, trigger={"availableNow": True}, max_files_per_trigger=1)
-    q.awaitTermination()
-    got = norm(read_panel(spark, table).collect())
+
+    def run(*numbers):
+        for i in numbers:
+            os.link(files[i], os.path.join(flat, f"part-{i}.parquet"))
+        start_route_volume_stream(spark, sf001, flat, table, ck, max_files_per_trigger=1).awaitTermination()
+        return norm(read_panel(spark, table).collect())
+
     want = norm(weekly_route_panel(spark, sf001).collect())
-    assert got == want
+    # The first run ends after one file; the second one goes on from the checkpoint with the two others.
+    first = run(0)
+    assert 0 < sum(r[3] for r in first) < sum(r[3] for r in want)
+    assert run(1, 2) == want
+    # A third run finds nothing new.
+    assert run() == want
+    assert spark.read.parquet(table).select("epoch").distinct().count() == 3
+
+
+def test_a_repeated_trigger_changes_nothing(spark, out_dir):
+    table = os.path.join(out_dir, "panel")
+    rows = "select * from values ('01_02', date'2018-01-01', {y}D, {n}L, {epoch}L) t(unique_id, ds, y, total_items, epoch)"
+    for y, n, epoch in [(1.0, 1, 0), (3.0, 2, 1), (3.0, 2, 1)]:
+        spark.sql(rows.format(y=y, n=n, epoch=epoch)).write.mode("append").parquet(table)
+    assert [(r.y, r.total_items) for r in read_panel(spark, table).collect()] == [(3.0, 2)]
