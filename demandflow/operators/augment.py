@@ -75,25 +75,27 @@ def add_seasonality(panel: DataFrame, amplitudes: dict[str, float] | None = None
     periods by ``period_factor``. Adds ``factor`` and ``y_aug``.
     """
     keys = keys or ["unique_id"]
-    kc = [F.col(c) for c in keys]
     amplitudes = amplitudes or {"month": 0.3, "day": 0.1, "weekday": 0.2}
     values = {"month": F.month("ds"), "day": F.dayofmonth("ds"), "weekday": F.weekday("ds"),
               "hour": F.hour("ds"), "minute": F.minute("ds")}
+    used = [(name, period * period_factor, math.ceil(harmonics * harmonic_rate))
+            for name, period, harmonics in components or SEASONAL_COMPONENTS if amplitudes.get(name, 0.0) != 0.0]
+
+    def draws(name: str, n: int) -> Column:
+        return F.array(*(keyed_normal(seed, f"season:{name}:{side}{h}", *(F.col(c) for c in keys)) * (1.0 if unit_deviation else 1.0 / h)
+                         for side in "ab" for h in range(1, n + 1)))
+
+    # Drawn once per series, not on each of its rows.
+    drawn = panel.select(*keys).distinct().withColumns({f"__{name}": draws(name, n) for name, _, n in used})
     factor = F.lit(1.0)
-    for name, period, harmonics in components or SEASONAL_COMPONENTS:
-        amp = amplitudes.get(name, 0.0)
-        if amp == 0.0:
-            continue
-        n_h = math.ceil(harmonics * harmonic_rate)
-        p = period * period_factor
-        a = [keyed_normal(seed, f"season:{name}:a{h}", *kc) * (1.0 if unit_deviation else 1.0 / h) for h in range(1, n_h + 1)]
-        b = [keyed_normal(seed, f"season:{name}:b{h}", *kc) * (1.0 if unit_deviation else 1.0 / h) for h in range(1, n_h + 1)]
-        norm = F.sqrt(sum((x * x for x in a + b), F.lit(0.0)))
-        v = values[name]
-        wave = sum((a[h - 1] * F.sin(2 * math.pi * h * v / p) + b[h - 1] * F.cos(2 * math.pi * h * v / p)
-                    for h in range(1, n_h + 1)), F.lit(0.0))
-        factor = factor * (1 + amp * wave / norm)
-    return panel.withColumn("factor", factor).withColumn("y_aug", F.col("y") * F.col("factor"))
+    for name, period, n in used:
+        c, v = F.col(f"__{name}"), values[name]
+        norm = F.sqrt(F.aggregate(c, F.lit(0.0), lambda s, x: s + x * x))
+        wave = sum((c[h - 1] * F.sin(2 * math.pi * h * v / period) + c[n + h - 1] * F.cos(2 * math.pi * h * v / period)
+                    for h in range(1, n + 1)), F.lit(0.0))
+        factor = factor * (1 + amplitudes[name] * wave / norm)
+    return panel.join(drawn, keys).withColumn("factor", factor).withColumn("y_aug", F.col("y") * F.col("factor")).select(
+        *panel.columns, "factor", "y_aug")
 
 
 def positions(panel: DataFrame, keys: list[str] | None = None, order: str = "ds") -> DataFrame:

@@ -110,15 +110,18 @@ def candidate_sets(fvec: DataFrame, max_hubs: int = MAX_HUBS) -> DataFrame:
 
     ``hubs`` is ascending; ``mins`` is the element-wise minimum of the members'
     cost vectors. Sets grow by ordered joins with the (at most 100-row,
-    broadcast) candidate table, one level per hub.
+    broadcast) candidate table, one level per hub. The pairs are dealt to all
+    cores before they grow further.
     """
+    cores = fvec.sparkSession.sparkContext.defaultParallelism
     cand = F.broadcast(fvec.select(F.col("facility").alias("__f"), F.col("cvec").alias("__c")))
     level = fvec.select(F.array("facility").alias("hubs"), F.col("facility").alias("__last"), F.col("cvec").alias("mins"))
     levels = [level]
-    for _ in range(max_hubs - 1):
+    for size in range(2, max_hubs + 1):
         level = level.join(cand, F.col("__f") > F.col("__last")).select(
             F.concat("hubs", F.array("__f")).alias("hubs"), F.col("__f").alias("__last"),
             F.zip_with("mins", "__c", lambda a, b: F.least(a, b)).alias("mins"))
+        level = level.repartition(cores, "hubs") if size == 2 else level
         levels.append(level)
     out = levels[0]
     for lv in levels[1:]:

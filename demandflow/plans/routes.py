@@ -424,7 +424,7 @@ def dropout_ensemble(spark: SparkSession, root: str, members: int = 4, max_drop:
     splits = model_splits(spark, root)
     hist, tgt = history_and_targets(splits)
     thinned = FC.thinned_histories(hist, members, max_drop, seed)
-    tgt_m = tgt.crossJoin(F.broadcast(thinned.select("member").distinct()))
+    tgt_m = tgt.withColumn("member", F.explode(F.sequence(F.lit(0), F.lit(members - 1))))
     pred = FC.seasonal_naive(thinned, tgt_m, season=season, keys=["unique_id", "member"])
     comb = FC.combine_members(pred, ["unique_id"], combine)
     return comb.join(tgt.select("unique_id", "ds", F.col("y").alias("y_true")), ["unique_id", "ds"]).select(

@@ -36,8 +36,8 @@ def test_approx_freight_rate_close_to_exact(spark):
     e = W.freight_rate(spark, root).first()
     lo, hi = np.quantile(ratios, [0.05, 0.95])
     kept = ratios[(ratios >= lo) & (ratios <= hi)]
-    assert abs(a.n_lines - e.n_lines) <= 0.02 * len(ratios) + 2
-    assert rank_error_ok(kept, a.rate, 0.5, 0.03)
+    assert abs(a.n_lines - e.n_lines) <= 0.01 * len(ratios) + 2
+    assert rank_error_ok(kept, a.rate, 0.5)
 
 
 def test_mixed_batches_on_real_tables(spark, sf001):
