@@ -40,6 +40,14 @@ def test_approx_freight_rate_close_to_exact(spark):
     assert rank_error_ok(kept, a.rate, 0.5)
 
 
+def test_approx_freight_rate_of_few_lines_and_of_none(spark, odd, out_dir):
+    a, e = W.approx_freight_rate(spark, odd).first(), W.freight_rate(spark, odd).first()
+    assert abs(a.n_lines - e.n_lines) <= 0.01 * e.n_lines + 2 and abs(a.rate - e.rate) <= 0.05 * e.rate
+    for name in ["order_lines", "purchases", "shoppers", "merchants", "products", "geo_points"]:
+        spark.read.parquet(os.path.join(odd, f"{name}.parquet")).limit(0).write.parquet(os.path.join(out_dir, f"{name}.parquet"))
+    assert tuple(W.approx_freight_rate(spark, out_dir).first()) == (6.0, 0)
+
+
 def test_mixed_batches_on_real_tables(spark, sf001):
     rows = R.mixed_batches(spark, sf001).collect()
     n_routes = M.model_splits(spark, sf001).select("unique_id").distinct().count()
