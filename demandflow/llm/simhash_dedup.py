@@ -99,16 +99,17 @@ def linked_fingerprints(distinct: DataFrame, distance: int = 2) -> DataFrame:
     values halfway to any partner, whose equality is exact: all that share a value link to the smallest of them,
     so no group gives all its pairs and the work grows with the number of fingerprints.
     """
-    # A given number of partitions stays as it is: few small ones would each be multiplied by the signatures.
+    # Few small partitions would each be multiplied by the signatures. A given number of them stays as it is, but Spark leaves out a
+    # step that deals rows by a column they are already dealt by, so they are dealt by its hash.
     tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    distinct = distinct.repartition(tasks, "f")
+    distinct = distinct.repartition(tasks, F.xxhash64("f"))
     signed = distinct.select("f", F.explode(_signatures(distance)).alias("s")).select("f", "s.*")
     groups = signed.groupBy("bit", "rest").agg(F.count("*").alias("n"), F.min("f").alias("a"), F.max("f").alias("b"))
     groups = materialize(groups.where("n > 1"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
     pairs = groups.where("n = 2").select("a", "b").where(near)
     crowded = signed.join(groups.where("n > 2").select("bit", "rest"), ["bit", "rest"], "left_semi").select("f").distinct()
-    exact = crowded.repartition(tasks, "f").select("f", F.explode(_surroundings(distance)).alias("s")).select("f", "s.*")
+    exact = crowded.repartition(tasks, F.xxhash64("f")).select("f", F.explode(_surroundings(distance)).alias("s")).select("f", "s.*")
     stars = exact.groupBy("bit", "rest").agg(F.min("f").alias("a"), F.collect_set("f").alias("all")).where(F.size("all") > 1)
     stars = stars.select("a", F.explode("all").alias("b")).where("a <> b")
     return pairs.union(stars).distinct()
